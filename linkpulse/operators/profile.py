@@ -28,6 +28,13 @@ from ..functions.rates import MEGA, class_weight, rate_cap
 TOTAL_MODES = ("sum", "first")
 
 
+def with_class_pos(classes: Column) -> Column:
+    """Classes with their 0-based position in the link entry as ``class_pos``."""
+    return F.transform(classes, lambda c, i: F.struct(
+        c["name"].alias("name"), c["cir"].alias("cir"), c["mir"].alias("mir"),
+        c["expression"].alias("expression"), i.alias("class_pos")))
+
+
 def kept_classes(classes: Column, dscps: Column) -> Column:
     """Classes, in order, whose expression ends with 'dscp ' + a routed code."""
     return F.filter(classes, lambda c: F.exists(

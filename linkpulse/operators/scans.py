@@ -101,3 +101,23 @@ def asof_latest(left: DataFrame, right: DataFrame, by: Sequence[str], order: Seq
                           bucket_of(both), how="last", inclusive=True)
     return (scanned.where(F.col("__asof_left"))
             .drop("__asof_left", rank_col, _VALUE + "_r"))
+
+
+def next_row(df: DataFrame, by: Sequence[str], order: Sequence[str], fields: Sequence[str],
+             out: str, ts: str, bucket_seconds: int) -> DataFrame:
+    """Add struct column ``out`` holding ``fields`` of the row just after each
+    row of its group in ``order`` (NULL for the group's last row).
+
+    ``order`` must start with the timestamp column ``ts``; the other order
+    columns must be numeric. The scan runs on the negated order.
+    """
+    neg = []
+    for i, c in enumerate(order):
+        name = f"__neg{i}"
+        expr = -F.unix_micros(F.col(c)) if c == ts else -F.col(c)
+        df = df.withColumn(name, expr)
+        neg.append(name)
+    bucket = -F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000))
+    res = scan_before(df, by, neg, F.struct(*[F.col(c) for c in fields]), out, bucket,
+                      how="last", inclusive=False)
+    return res.drop(*neg)

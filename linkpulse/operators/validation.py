@@ -96,7 +96,7 @@ def with_validation(df: DataFrame, feed: str) -> DataFrame:
                           reject_reason(feed, F.col("key"), F.col("value"), F.col("payload"))))
 
 
-def _keep_where(df: DataFrame, cond: Column) -> DataFrame:
+def keep_where(df: DataFrame, cond: Column) -> DataFrame:
     """Keep rows where ``cond`` holds, evaluated after ``df``'s projection.
 
     A plain filter would be pushed below the projection that parses the
@@ -109,9 +109,9 @@ def _keep_where(df: DataFrame, cond: Column) -> DataFrame:
 
 def accepted(df: DataFrame, feed: str) -> DataFrame:
     """Records of a feed that its job can use, with their parsed ``payload``."""
-    return _keep_where(with_validation(df, feed), F.col("reject_reason").isNull()).drop("reject_reason")
+    return keep_where(with_validation(df, feed), F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def rejected(df: DataFrame, feed: str) -> DataFrame:
     """Records of a feed that its job cannot use, with ``reject_reason``."""
-    return _keep_where(with_validation(df, feed), F.col("reject_reason").isNotNull()).drop("payload")
+    return keep_where(with_validation(df, feed), F.col("reject_reason").isNotNull()).drop("payload")

@@ -105,7 +105,7 @@ def profile_links(spark: SparkSession, data_dir: str, total: str = "sum",
     with_routes = attach_routes(exploded, routes, bucket_seconds)
 
     entries = F.coalesce(F.col("snapshot.entries"), F.array().cast("array<struct<linkname:string,rate:double>>"))
-    kept = P.kept_classes(F.col("classes"), F.col("dscps"))
+    kept = P.kept_classes(P.with_class_pos(F.col("classes")), F.col("dscps"))
     return (with_routes
             .withColumn("has_capacity", F.col("snapshot").isNotNull())
             .withColumn("entries", entries)
@@ -156,3 +156,262 @@ def profile_wire(profiles: DataFrame) -> DataFrame:
 
 def profile_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_wire(channel_profile(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Tables derived from the profile inputs and results.
+
+def capacity_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per entry of each distinct accepted capacity snapshot."""
+    from ..operators.decode import capacity_entry_rows
+    caps = decode_capacity(accepted(distinct_within_feed(read_feed(spark, data_dir, "capacity_feed")),
+                                    "capacity_feed"))
+    return capacity_entry_rows(caps)
+
+
+def route_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per links entry of each distinct accepted route message."""
+    routes = decode_routes(accepted(distinct_within_feed(read_feed(spark, data_dir, "route_feed")),
+                                    "route_feed"))
+    return route_entry_rows(routes)
+
+
+def traffic_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per class of each link entry of each distinct traffic message."""
+    from ..operators.decode import traffic_class_rows
+    return traffic_class_rows(traffic_messages(spark, data_dir))
+
+
+def latest_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spoke's newest snapshot; a newer message replaces it whole."""
+    latest = F.max_by(F.struct("partition", "offset", "ts", "entries"), F.struct("ts", "partition", "offset"))
+    return (capacity_messages(spark, data_dir).groupBy("spoke").agg(latest.alias("s"))
+            .select("spoke", "s.partition", "s.offset", "s.ts", "s.entries"))
+
+
+def latest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current codes per spoke and link: the entry naming the link with the
+    greatest (ts, partition, offset, pos)."""
+    entries = route_entry_rows(route_messages(spark, data_dir))
+    latest = F.max_by(F.struct("dscps", "partition", "offset", "ts"),
+                      F.struct("ts", "partition", "offset", "pos"))
+    return (entries.groupBy("spoke", "link").agg(latest.alias("r"))
+            .select("spoke", "link", "r.dscps", "r.partition", "r.offset", "r.ts"))
+
+
+def capacity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entry count and both totals of every distinct accepted snapshot."""
+    caps = decode_capacity(accepted(distinct_within_feed(read_feed(spark, data_dir, "capacity_feed")),
+                                    "capacity_feed"))
+    return caps.select("spoke", "partition", "offset", "ts", F.size("entries").alias("entries"),
+                       P.snapshot_total(F.col("entries"), "sum").alias("total_sum"),
+                       P.snapshot_total(F.col("entries"), "first").alias("total_first"))
+
+
+def traffic_capacity_asof(spark: SparkSession, data_dir: str,
+                          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """The capacity message in force for each traffic message."""
+    t = attach_snapshot(traffic_messages(spark, data_dir).drop("links"),
+                        capacity_messages(spark, data_dir), bucket_seconds)
+    return t.select("spoke", "partition", "offset", "ts",
+                    F.col("snapshot.partition").alias("cap_partition"),
+                    F.col("snapshot.offset").alias("cap_offset"),
+                    F.col("snapshot").isNotNull().alias("has_capacity"))
+
+
+def traffic_routes_asof(spark: SparkSession, data_dir: str,
+                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """The service codes routed to each link entry of each traffic message."""
+    return routed_links(spark, data_dir, bucket_seconds).select(
+        "spoke", "partition", "offset", "ts", "link_pos", "link", "routed", "dscps")
+
+
+def _routed_class_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    links = routed_links(spark, data_dir)
+    return (links.select("spoke", "partition", "offset", "link_pos", "link", "dscps",
+                         F.posexplode("classes").alias("class_pos", "c"))
+            .select("spoke", "partition", "offset", "link_pos", "class_pos", "link", "dscps",
+                    F.col("c.name").alias("name"), F.col("c.expression").alias("expression"),
+                    F.col("c.cir").alias("cir"), F.col("c.mir").alias("mir"))
+            .withColumn("kept", P.is_kept(F.col("expression"), F.col("dscps"))))
+
+
+def kept_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic classes whose expression matches a code routed to their link."""
+    return _routed_class_rows(spark, data_dir).where(F.col("kept")).select(
+        "spoke", "partition", "offset", "link_pos", "class_pos", "link", "name", "expression", "cir", "mir")
+
+
+def unrouted_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes left out of profiles and why: the link has no codes
+    (``no_route``) or none of its codes matches (``no_code_match``)."""
+    rows = _routed_class_rows(spark, data_dir).where(~F.col("kept"))
+    reason = F.when(F.size("dscps") == 0, "no_route").otherwise("no_code_match")
+    return rows.select("spoke", "partition", "offset", "link_pos", "class_pos", "link", "name",
+                       "expression", reason.alias("reason"))
+
+
+def link_cir_mir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uncapped committed and maximum rates of each link entry's kept classes."""
+    links = routed_links(spark, data_dir)
+    kept = P.kept_classes(F.col("classes"), F.col("dscps"))
+    return links.select("spoke", "partition", "offset", "link_pos", "link",
+                        F.size(kept).alias("kept"), P.link_cir(kept).alias("link_cir"),
+                        P.link_mir(kept).alias("link_mir"))
+
+
+def profile_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per link entry of each traffic message: the channel group's rates."""
+    return (profile_links(spark, data_dir).where(F.col("link_pos").isNotNull())
+            .select("spoke", "partition", "offset", "link_pos", "ts", "has_capacity",
+                    F.col("link").alias("groupname"), "link_cir", "link_mir", "rate", "cir", "mir",
+                    F.size("kept").alias("kept")))
+
+
+def profile_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kept class of each traffic message: weight and maximum rate."""
+    links = profile_links(spark, data_dir).where(F.col("link_pos").isNotNull())
+    pairs = F.arrays_zip(F.col("kept").alias("k"), F.col("members").alias("m"))
+    return (links.select("spoke", "partition", "offset", "link_pos", "total", "rate", "link_cir",
+                         F.explode(pairs).alias("x"))
+            .select("spoke", "partition", "offset", "link_pos", F.col("x.k.class_pos").alias("class_pos"),
+                    F.col("x.m.chan_name").alias("chan_name"), F.col("x.m.mir").alias("mir"),
+                    "total", "rate", "link_cir", F.col("x.m.weight").alias("weight")))
+
+
+def profile_weight_totals(spark: SparkSession, data_dir: str, rel_tol: float = 1e-9) -> DataFrame:
+    """Check that each group's weights add up to 100 * total / rate."""
+    links = profile_links(spark, data_dir).where(
+        F.col("link_pos").isNotNull() & (F.col("rate") > 0) & (F.col("link_cir") > 0))
+    weight_sum = F.aggregate(F.col("members"), F.lit(0.0), lambda s, m: s + m["weight"])
+    expected = F.lit(100.0) * F.col("total") / F.col("rate")
+    return (links.select("spoke", "partition", "offset", "link_pos", "link",
+                         weight_sum.alias("weight_sum"), expected.alias("expected"))
+            .withColumn("ok", F.abs(F.col("weight_sum") - F.col("expected"))
+                        <= F.lit(rel_tol) * F.abs(F.col("expected"))))
+
+
+def oversubscribed_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel groups whose committed rate exceeds the link's available rate."""
+    links = profile_links(spark, data_dir).where(
+        F.col("link_pos").isNotNull() & (F.col("rate") > 0) & (F.col("link_cir") > F.col("rate")))
+    return links.select("spoke", "partition", "offset", "link_pos", "ts", "link", "link_cir", "rate",
+                        (F.col("link_cir") / F.col("rate")).alias("ratio"))
+
+
+def latest_profile(profiles: DataFrame) -> DataFrame:
+    """Newest profile with a snapshot per spoke."""
+    latest = F.max_by(F.struct("partition", "offset", "ts", "channel_groups"),
+                      F.struct("ts", "partition", "offset"))
+    return (profiles.where(F.col("has_capacity")).groupBy("spoke").agg(latest.alias("p"))
+            .select("spoke", "p.partition", "p.offset", "p.ts", "p.channel_groups"))
+
+
+def current_profile_by_spoke(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_profile(channel_profile(spark, data_dir))
+
+
+def _close(a, b, rel_tol: float):
+    return (a.isNull() & b.isNull()) | (
+        F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.lit(1.0), F.abs(a), F.abs(b)))
+
+
+def profiles_equal(a, b, rel_tol: float = 1e-9):
+    """Two ``channel_groups`` arrays are equal: same names, lengths and order,
+    numbers equal within ``rel_tol``, NULL matching NULL."""
+    def members_equal(x, y):
+        return (F.size(x) == F.size(y)) & F.forall(
+            F.zip_with(x, y, lambda m, n: m["chan_name"].eqNullSafe(n["chan_name"])
+                       & _close(m["weight"], n["weight"], rel_tol) & _close(m["mir"], n["mir"], rel_tol)),
+            lambda ok: ok)
+
+    return (F.size(a) == F.size(b)) & F.forall(
+        F.zip_with(a, b, lambda g, h: g["groupname"].eqNullSafe(h["groupname"])
+                   & _close(g["cir"], h["cir"], rel_tol) & _close(g["mir"], h["mir"], rel_tol)
+                   & members_equal(g["channel_group"], h["channel_group"])),
+        lambda ok: ok)
+
+
+def profile_changes(spark: SparkSession, data_dir: str,
+                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Profiles that differ from the spoke's previous profile."""
+    from ..operators.scans import previous_row
+    profiles = channel_profile(spark, data_dir).where(F.col("has_capacity"))
+    with_prev = previous_row(profiles, ["spoke"], ["ts", "partition", "offset"], ["channel_groups"],
+                             "prev", time_bucket(F.col("ts"), bucket_seconds))
+    changed = F.col("prev").isNull() | ~F.coalesce(
+        profiles_equal(F.col("channel_groups"), F.col("prev.channel_groups")), F.lit(False))
+    return with_prev.where(changed).select(*PROFILE_COLUMNS[:4], "channel_groups")
+
+
+def route_seq_breaks(spark: SparkSession, data_dir: str,
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Route messages whose seq does not follow the spoke's previous one."""
+    from ..operators.scans import previous_row
+    routes = (decode_routes(accepted(distinct_within_feed(read_feed(spark, data_dir, "route_feed")),
+                                     "route_feed"))
+              .where(F.col("seq").isNotNull()))
+    with_prev = previous_row(routes, ["spoke"], ["ts", "partition", "offset"], ["seq"], "prev",
+                             time_bucket(F.col("ts"), bucket_seconds))
+    prev_seq = F.col("prev.seq")
+    kind = (F.when(F.col("seq") == 1, "restart").when(F.col("seq") == prev_seq, "repeat")
+            .when(F.col("seq") < prev_seq, "backward").otherwise("gap"))
+    return (with_prev.where(F.col("prev").isNotNull() & (F.col("seq") != prev_seq + 1))
+            .select("spoke", "partition", "offset", "ts", prev_seq.alias("prev_seq"), "seq",
+                    kind.alias("kind")))
+
+
+def route_change_log(spark: SparkSession, data_dir: str,
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """History of each link's codes: one row per change, with validity."""
+    from ..operators.scans import next_row, previous_row
+    order = ["ts", "partition", "offset", "pos"]
+    entries = route_entries(spark, data_dir)
+    with_prev = previous_row(entries, ["spoke", "link"], order, ["dscps"], "prev",
+                             time_bucket(F.col("ts"), bucket_seconds))
+    changes = with_prev.where(F.col("prev").isNull() | (F.col("dscps") != F.col("prev.dscps")))
+    with_next = next_row(changes, ["spoke", "link"], order, ["ts"], "next", "ts", bucket_seconds)
+    return with_next.select("spoke", "link", "partition", "offset", "pos", "dscps",
+                            F.col("ts").alias("valid_from"), F.col("next.ts").alias("valid_to"))
+
+
+def capacity_rate_history(spark: SparkSession, data_dir: str,
+                          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Runs of constant available rate per spoke and link.
+
+    A link's rate changes only at messages that name it or whose previous
+    message named it, so only those (message, link) pairs are examined; a
+    link absent from both keeps its rate of 0.
+    """
+    from ..operators.scans import next_row, previous_row
+    order = ["ts", "partition", "offset"]
+    caps = decode_capacity(accepted(distinct_within_feed(read_feed(spark, data_dir, "capacity_feed")),
+                                    "capacity_feed"))
+    with_prev = previous_row(caps, ["spoke"], order, ["entries"], "prev",
+                             time_bucket(F.col("ts"), bucket_seconds))
+    prev_entries = F.coalesce(F.col("prev.entries"), F.array().cast("array<struct<linkname:string,rate:double>>"))
+    names = F.array_distinct(F.concat(F.transform("entries", lambda e: e["linkname"]),
+                                      F.transform(prev_entries, lambda e: e["linkname"])))
+    cand = with_prev.select("spoke", "partition", "offset", "ts", "entries",
+                            prev_entries.alias("prev_entries"), F.col("prev").isNotNull().alias("has_prev"),
+                            F.explode(names).alias("linkname"))
+    named_now = F.exists("entries", lambda e: e["linkname"] == F.col("linkname"))
+    cand = (cand.withColumn("rate", P.link_rate(F.col("entries"), F.col("linkname")))
+            .withColumn("prev_rate", P.link_rate(F.col("prev_entries"), F.col("linkname")))
+            .withColumn("named_now", named_now))
+    first_named = (caps.select("spoke", "ts", "partition", "offset",
+                               F.explode(F.array_distinct(F.transform("entries", lambda e: e["linkname"])))
+                               .alias("linkname"))
+                   .groupBy("spoke", "linkname")
+                   .agg(F.min(F.struct("ts", "partition", "offset")).alias("first")))
+    cand = cand.join(first_named, [cand.spoke.eqNullSafe(first_named.spoke),
+                                   cand.linkname == first_named.linkname], "inner") \
+        .drop(first_named.spoke).drop(first_named.linkname)
+    is_first = (F.col("first.ts") == F.col("ts")) & (F.col("first.partition") == F.col("partition")) \
+        & (F.col("first.offset") == F.col("offset"))
+    tracked = F.struct("ts", "partition", "offset") > F.col("first")
+    starts = cand.where(is_first | (tracked & (F.col("rate") != F.col("prev_rate"))))
+    with_next = next_row(starts, ["spoke", "linkname"], order, ["ts"], "next", "ts", bucket_seconds)
+    return with_next.select("spoke", "linkname", F.col("partition").alias("from_partition"),
+                            F.col("offset").alias("from_offset"), "rate",
+                            F.col("ts").alias("valid_from"), F.col("next.ts").alias("valid_to"))

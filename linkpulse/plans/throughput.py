@@ -90,3 +90,157 @@ def throughput_wire(throughput: DataFrame) -> DataFrame:
 
 def throughput_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return throughput_wire(link_throughput(spark, data_dir))
+
+
+def counter_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window aggregates a throughput value is built from."""
+    samples = counter_samples_with_copies(spark, data_dir).where(F.col("key").isNotNull())
+    w = window_aggregates(samples, count_samples=True)
+    return w.select("key", "window_start", "window_end", "samples", "min_bytes", "max_bytes",
+                    "first_ts", "last_ts", "labels.trafficClass", "labels.link", "labels.direction")
+
+
+def sliding_window_throughput(spark: SparkSession, data_dir: str,
+                              width: int = 60, slide: int = 10) -> DataFrame:
+    """Throughput per key over ``width``-second windows sliding by ``slide``."""
+    return throughput_from_samples(counter_samples_with_copies(spark, data_dir), width, slide)
+
+
+def label_keyed_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Throughput grouped by the payload's own labels instead of the record key."""
+    from .counters import samples_with_labels_key
+    s = samples_with_labels_key(spark, data_dir).withColumn(
+        "series", series_key(F.col("link"), F.col("trafficClass"), F.col("direction")))
+    w = (s.withColumn("window_start", floor_time(F.col("ts"), WINDOW_SECONDS))
+         .groupBy("series", "window_start")
+         .agg(F.count("*").alias("samples"), F.min("bytes").alias("min_bytes"),
+              F.max("bytes").alias("max_bytes")))
+    return w.select("series", "window_start", add_seconds(F.col("window_start"), WINDOW_SECONDS).alias("window_end"),
+                    "samples", bit_rate(F.col("min_bytes"), F.col("max_bytes"), WINDOW_SECONDS).alias("throughput_bps"))
+
+
+def direction_totals(throughput: DataFrame) -> DataFrame:
+    """Throughput per link, direction and window, summed over classes."""
+    return (throughput.where(F.col("link").isNotNull() & F.col("direction").isNotNull())
+            .groupBy("link", "direction", "window_start")
+            .agg(F.count("*").alias("series"), F.sum("throughput_bps").alias("throughput_bps")))
+
+
+def link_direction_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    return direction_totals(link_throughput(spark, data_dir))
+
+
+def top_series_hourly(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` series with the largest summed throughput in every UTC hour.
+
+    ``row_number() <= k`` lets Spark keep only a partial top-k per task before
+    the shuffle.
+    """
+    from pyspark.sql import Window
+    per_key = (link_throughput(spark, data_dir)
+               .groupBy(floor_time(F.col("window_start"), 3600).alias("hour"), "key")
+               .agg(F.sum("throughput_bps").alias("bps_sum")))
+    w = Window.partitionBy("hour").orderBy(F.col("bps_sum").desc(), F.col("key").asc())
+    return (per_key.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("hour", "rank", "key", "bps_sum"))
+
+
+def link_utilization(spark: SparkSession, data_dir: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Share of a link's available rate used per direction and window.
+
+    The rate is an as-of look-up by link name into the capacity entries at or
+    before the window start, whichever site sent them.
+    """
+    from ..operators.scans import asof_latest
+    from ..plans.profile import capacity_messages
+    from ..functions.rates import time_bucket
+    totals = direction_totals(link_throughput(spark, data_dir))
+    caps = capacity_messages(spark, data_dir)
+    # Last entry per link name within each message, found inside the array.
+    entries = caps.select("partition", "offset", "ts", F.posexplode("entries").alias("pos", "e"),
+                          "entries")
+    last_entry = entries.where(~F.exists(
+        F.slice("entries", F.col("pos") + 2, F.size("entries")),
+        lambda x: x["linkname"] == F.col("e.linkname")))
+    right = last_entry.select(F.col("e.linkname").alias("link"), "ts", F.lit(0).alias("rank"),
+                              "partition", "offset", F.col("e.rate").alias("__rate"))
+    left = totals.withColumn("ts", F.col("window_start")).withColumn("rank", F.lit(1))
+    joined = asof_latest(left, right, ["link"], ["ts", "rank", "partition", "offset"],
+                         F.col("__rate"), "rate", lambda df: time_bucket(F.col("ts"), bucket_seconds))
+    return joined.select("link", "direction", "window_start", "throughput_bps", "rate",
+                         F.when(F.col("rate") != 0, F.col("throughput_bps") / F.col("rate")).alias("utilization"))
+
+
+def spoke_window_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Throughput per site, direction and window via the link registry.
+
+    The registry has one row per link, so the left join never duplicates a
+    row; AQE broadcasts it when its measured size is small.
+    """
+    from ..sources.feeds import read_table
+    totals = direction_totals(link_throughput(spark, data_dir))
+    registry = read_table(spark, data_dir, "site_links").select("link", "spoke")
+    return (totals.join(registry, "link", "left")
+            .groupBy("spoke", "direction", "window_start")
+            .agg(F.count_distinct("link").alias("links"), F.sum("throughput_bps").alias("throughput_bps")))
+
+
+def class_mir_breaches(spark: SparkSession, data_dir: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Windows where a class carried more than the MIR of the profile in force.
+
+    The profile is an as-of look-up by (link, class name) into the traffic
+    messages at or before the window start; within a message the first class
+    of that name on that link counts.
+    """
+    from ..operators.scans import asof_latest
+    from ..functions.rates import time_bucket
+    from ..operators.decode import traffic_class_rows
+    from ..plans.profile import traffic_messages
+    classes = traffic_class_rows(traffic_messages(spark, data_dir)).where(F.col("name").isNotNull())
+    first = (classes.groupBy("partition", "offset", "ts", "link", "name")
+             .agg(F.min_by("mir", F.struct("link_pos", "class_pos")).alias("mir")))
+    right = first.select("link", F.col("name").alias("trafficClass"), "ts", F.lit(0).alias("rank"),
+                         "partition", "offset", (F.col("mir") * F.lit(1e6)).alias("__mir"))
+    rows = link_throughput(spark, data_dir).where(F.col("link").isNotNull() & F.col("trafficClass").isNotNull())
+    left = rows.withColumn("ts", F.col("window_start")).withColumn("rank", F.lit(1))
+    joined = asof_latest(left, right, ["link", "trafficClass"], ["ts", "rank", "partition", "offset"],
+                         F.col("__mir"), "mir_bps", lambda df: time_bucket(F.col("ts"), bucket_seconds))
+    return (joined.where(F.col("mir_bps").isNotNull() & (F.col("throughput_bps") > F.col("mir_bps")))
+            .select("key", "window_start", "link", "trafficClass", "direction", "throughput_bps", "mir_bps"))
+
+
+def throughput_percentiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median, 95th and 99th percentile of window throughput per
+    link and UTC hour (rank error at most 1/accuracy of the group)."""
+    t = link_throughput(spark, data_dir).where(F.col("link").isNotNull())
+    q = F.percentile_approx("throughput_bps", [0.5, 0.95, 0.99], accuracy)
+    return (t.groupBy("link", floor_time(F.col("window_start"), 3600).alias("hour"))
+            .agg(F.count("*").alias("n"), q.alias("q"))
+            .select("link", "hour", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
+                    F.col("q")[2].alias("p99")))
+
+
+def throughput_anomalies(spark: SparkSession, data_dir: str, threshold: float = 4.0,
+                         min_windows: int = 30, accuracy: int = 1000) -> DataFrame:
+    """Score every window of a series against that series' normal level.
+
+    The normal level is learned per series as the median throughput and the
+    median absolute deviation from it (both approximate, computed by partial
+    aggregation); ``score`` is the deviation in robust standard units
+    (1.4826 * MAD). A window is flagged when the series has at least
+    ``min_windows`` windows and ``|score|`` exceeds ``threshold``.
+    """
+    t = link_throughput(spark, data_dir)
+    med = t.groupBy("key").agg(F.percentile_approx("throughput_bps", 0.5, accuracy).alias("median_bps"),
+                               F.count("*").alias("windows"))
+    dev = t.join(med, "key").withColumn("abs_dev", F.abs(F.col("throughput_bps") - F.col("median_bps")))
+    mad = dev.groupBy("key").agg(F.percentile_approx("abs_dev", 0.5, accuracy).alias("mad_bps"))
+    scored = dev.join(mad, "key")
+    scale = F.col("mad_bps") * F.lit(1.4826)
+    score = F.when(scale > 0, (F.col("throughput_bps") - F.col("median_bps")) / scale)
+    return scored.select(
+        "key", "window_start", "throughput_bps", "median_bps", "mad_bps", "windows",
+        score.alias("score"),
+        ((F.col("windows") >= min_windows) & F.coalesce(F.abs(score) > threshold,
+                                                        (scale == 0) & (F.col("throughput_bps") != F.col("median_bps"))))
+        .alias("is_anomaly"))
