@@ -58,7 +58,10 @@ def read_feed_stream(spark: SparkSession, path: str, feed: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     local = path.removeprefix("file:")
     if "://" not in path and os.path.isfile(local):
+        # A file stream treats a plain path as its folder; a one-file glob
+        # lets a single Parquet file serve as the stream's whole input.
         reader = reader.option("basePath", os.path.dirname(local))
+        path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 
 
