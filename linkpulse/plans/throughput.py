@@ -244,3 +244,49 @@ def throughput_anomalies(spark: SparkSession, data_dir: str, threshold: float =
         ((F.col("windows") >= min_windows) & F.coalesce(F.abs(score) > threshold,
                                                         (scale == 0) & (F.col("throughput_bps") != F.col("median_bps"))))
         .alias("is_anomaly"))
+
+
+BACKFILL_FROM = "2026-03-02T06:00:00Z"
+BACKFILL_TO = "2026-03-02T12:00:00Z"
+
+
+def _hour_aligned(ts: str) -> "datetime":
+    from datetime import datetime, timezone
+    t = datetime.fromisoformat(ts.replace("Z", "+00:00"))
+    t = t.replace(tzinfo=t.tzinfo or timezone.utc)
+    if t.minute or t.second or t.microsecond:
+        raise ValueError(f"backfill bounds must be whole UTC hours: {ts}")
+    return t
+
+
+def backfill_throughput(spark: SparkSession, data_dir: str, table_path: str,
+                        start: str = BACKFILL_FROM, end: str = BACKFILL_TO) -> None:
+    """Recompute throughput for windows starting in ``[start, end)`` and
+    replace exactly those rows of the result table.
+
+    The table is partitioned by the UTC hour of ``window_start``; dynamic
+    partition overwrite rewrites only the hours in the range, so the job is
+    idempotent and leaves every other hour untouched. A window's records all
+    lie inside it, so the range becomes a record-time filter that reaches the
+    Parquet scan.
+    """
+    lo, hi = _hour_aligned(start), _hour_aligned(end)
+    samples = counter_samples_with_copies(spark, data_dir).where(
+        (F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
+    rows = throughput_from_samples(samples).withColumn(
+        "window_hour", F.date_format(floor_time(F.col("window_start"), 3600), "yyyy-MM-dd'T'HH"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("window_hour").parquet(table_path))
+
+
+def throughput_backfill(spark: SparkSession, data_dir: str, table_path: str | None = None,
+                        start: str = BACKFILL_FROM, end: str = BACKFILL_TO) -> DataFrame:
+    """Backfill the range into the result table and return the table's rows
+    in that range."""
+    from ..session import new_run_dir
+    path = table_path or new_run_dir(spark, "throughput_backfill") + "/table"
+    backfill_throughput(spark, data_dir, path, start, end)
+    lo, hi = _hour_aligned(start), _hour_aligned(end)
+    return (spark.read.parquet(path)
+            .where((F.col("window_start") >= F.lit(lo)) & (F.col("window_start") < F.lit(hi)))
+            .select(*THROUGHPUT_COLUMNS))
