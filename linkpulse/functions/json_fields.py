@@ -19,12 +19,11 @@ JSON_WHITESPACE = " \t\n\r"
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
-# First two letters of a VARIANT type name -> JSON kind.
-_KIND_BY_PREFIX = {
-    "VO": "null", "ST": "string", "BO": "boolean", "OB": "object", "AR": "array",
-    "TI": "number", "SM": "number", "IN": "number", "BI": "number",
-    "FL": "number", "DO": "number", "DE": "number",
-}
+# First two letters of VARIANT type names and the JSON kind they stand for.
+_KIND_BY_CODE = {"VO": "null", "ST": "string", "BO": "boolean", "OB": "object", "AR": "array"}
+_CODE_BY_KIND = {k: c for c, k in _KIND_BY_CODE.items()}
+# TINYINT, SMALLINT, INT, BIGINT, FLOAT, DOUBLE, DECIMAL: all JSON numbers.
+_NUMBER_CODES = ["TI", "SM", "IN", "BI", "FL", "DO", "DE"]
 
 
 def parse_payload(value: Column) -> Column:
@@ -42,15 +41,19 @@ def parse_payload(value: Column) -> Column:
     return F.when(trailing_ok, parsed)
 
 
+def type_code(v: Column) -> Column:
+    """First two letters of a VARIANT value's type name (NULL when absent)."""
+    return F.substring(F.schema_of_variant(v), 1, 2)
+
+
 def kind(v: Column) -> Column:
     """JSON kind of a VARIANT value: 'object', 'array', 'string', 'number',
-    'boolean' or 'null'; SQL NULL when the value is absent.
-
-    Looks at the first two letters of the value's type name, so the type is
-    inspected once per value.
-    """
-    kinds = F.create_map(*[F.lit(x) for pair in _KIND_BY_PREFIX.items() for x in pair])
-    return F.try_element_at(kinds, F.substring(F.schema_of_variant(v), 1, 2))
+    'boolean' or 'null'; SQL NULL when the value is absent."""
+    code = type_code(v)
+    expr = F.when(code.isin(*_NUMBER_CODES), F.lit("number"))
+    for c, k in _KIND_BY_CODE.items():
+        expr = expr.when(code == c, F.lit(k))
+    return expr
 
 
 def field(v: Column, name: str) -> Column:
@@ -68,7 +71,8 @@ def has_field(v: Column, name: str) -> Column:
 
 def is_kind(v: Column, *kinds: str) -> Column:
     """True when the value is present and of one of the given kinds."""
-    return F.coalesce(kind(v).isin(*kinds), F.lit(False))
+    codes = [c for k in kinds for c in (_NUMBER_CODES if k == "number" else [_CODE_BY_KIND[k]])]
+    return F.coalesce(type_code(v).isin(*codes), F.lit(False))
 
 
 def as_array(v: Column) -> Column:
@@ -99,13 +103,11 @@ def lenient_double(v: Column) -> Column:
     allowed, white space around ignored) gives that number; ``true`` gives 1;
     anything else (other text, ``false``, null, absent) gives 0.
     """
-    k = kind(v)
+    code = type_code(v)
     text = F.regexp_extract(F.variant_get(v, "$", "string"), NUMBER_TEXT, 1)
-    return (F.when(k == "number", F.variant_get(v, "$", "double"))
-            .when(k == "string",
-                  F.when(text != "", text.try_cast("double")).otherwise(F.lit(0.0)))
-            .when(k == "boolean",
-                  F.when(F.variant_get(v, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
+    return (F.when(code.isin(*_NUMBER_CODES), F.variant_get(v, "$", "double"))
+            .when(code == "ST", F.when(text != "", text.try_cast("double")).otherwise(F.lit(0.0)))
+            .when(code == "BO", F.when(F.variant_get(v, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
             .otherwise(F.lit(0.0)))
 
 

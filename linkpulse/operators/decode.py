@@ -95,26 +95,39 @@ def decode_traffic(df: DataFrame) -> DataFrame:
                      .alias("links"))
 
 
+def _explode_positions(df: DataFrame, array_col: str, pos: str, elem: str) -> DataFrame:
+    """One row per element of ``array_col`` with its 0-based position.
+
+    The outer explode plus a filter on the generated position selects the
+    same rows as a plain explode, but keeps Spark from inferring a filter on
+    the array and pushing it below the projection that parses the payload,
+    which would parse every payload twice.
+    """
+    others = [c for c in df.columns if c != array_col]
+    return (df.select(*others, F.posexplode_outer(array_col).alias(pos, elem))
+            .where(F.col(pos).isNotNull()))
+
+
 def capacity_entry_rows(capacity: DataFrame) -> DataFrame:
     """One row per entry of each snapshot; an empty snapshot gives no row."""
-    return capacity.select("spoke", "partition", "offset", "ts",
-                           F.posexplode("entries").alias("pos", "entry")) \
+    return _explode_positions(capacity.select("spoke", "partition", "offset", "ts", "entries"),
+                              "entries", "pos", "entry") \
         .select("spoke", "partition", "offset", "ts", "pos",
                 F.col("entry.linkname").alias("linkname"), F.col("entry.rate").alias("rate"))
 
 
 def route_entry_rows(routes: DataFrame) -> DataFrame:
     """One row per links entry of each route message, codes kept in order."""
-    return routes.select("spoke", "partition", "offset", "ts", "seq",
-                         F.posexplode("links").alias("pos", "entry")) \
+    return _explode_positions(routes.select("spoke", "partition", "offset", "ts", "seq", "links"),
+                              "links", "pos", "entry") \
         .select("spoke", "partition", "offset", "ts", "seq", "pos",
                 F.col("entry.link").alias("link"), F.col("entry.dscps").alias("dscps"))
 
 
 def traffic_link_rows(traffic: DataFrame) -> DataFrame:
     """One row per link entry of each traffic message, with its classes."""
-    return traffic.select("spoke", "partition", "offset", "ts",
-                          F.posexplode("links").alias("link_pos", "entry")) \
+    return _explode_positions(traffic.select("spoke", "partition", "offset", "ts", "links"),
+                              "links", "link_pos", "entry") \
         .select("spoke", "partition", "offset", "ts", "link_pos",
                 F.col("entry.link").alias("link"), F.col("entry.classes").alias("classes"))
 

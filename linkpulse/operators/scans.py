@@ -9,15 +9,19 @@ counter series can hold a third of all rows.
 ``scan_before`` therefore splits every group into buckets that follow the
 order (a time bucket of the leading timestamp, or an offset range):
 
-1. a small summary holds, per (group, bucket), the last (or greatest) value
-   of the bucket;
-2. a window over that summary, one row per bucket, carries the value of all
-   earlier buckets forward ("seed");
-3. each bucket's rows are scanned by a window partitioned by (group, bucket),
-   with the bucket's seed placed in front of its rows.
-
-Only step 3 moves the full rows, and its partitions are as small as the
-buckets. The result is exactly the unbucketed scan.
+1. the rows are hash-partitioned once by (group, bucket);
+2. a window partitioned by (group, bucket) scans each bucket on its own;
+3. a small summary holds, per (group, bucket), the bucket's last (or
+   greatest) value, and a window over that summary (one row per bucket)
+   carries the value of all earlier buckets forward as the bucket's seed;
+4. each row combines its in-bucket result with its bucket's seed, through
+   an equi-join on (group, bucket) that AQE broadcasts when the summary is
+   small.
+
+Steps 2 and 3 read the same shuffle output, so the input is computed and
+moved once, in partitions as small as the buckets. The result is exactly
+the unbucketed scan. The group is carried as one struct column, which
+compares NULL fields as equal, so a NULL group is a group like any other.
 """
 
 from __future__ import annotations
@@ -26,9 +30,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+_GROUP = "__scan_group"
 _BUCKET = "__scan_bucket"
-_SEED = "__scan_seed"
 _VALUE = "__scan_value"
+_LOCAL = "__scan_local"
+_SEED = "__scan_seed"
 
 
 def scan_before(df: DataFrame, by: Sequence[str], order: Sequence[str], value: Column,
@@ -41,39 +47,44 @@ def scan_before(df: DataFrame, by: Sequence[str], order: Sequence[str], value: C
     ``bucket`` must never decrease along ``order`` within a group; rows with
     equal ``order`` must share a bucket. NULLs in ``by`` form one group.
     """
-    by = list(by)
     order_cols = [F.col(c) for c in order]
-    base = df.withColumn(_BUCKET, bucket).withColumn(_VALUE, value)
+    base = (df.withColumn(_GROUP, F.struct(*[F.col(c) for c in by]))
+            .withColumn(_BUCKET, bucket)
+            .withColumn(_VALUE, value)
+            .repartition(_GROUP, _BUCKET))
 
     if how == "last":
         bucket_value = F.max_by(F.col(_VALUE),
                                 F.when(F.col(_VALUE).isNotNull(), F.struct(*order_cols)))
 
-        def carry(frame):
-            return F.last(F.col(_VALUE), ignorenulls=True).over(frame)
+        def carry(col, frame):
+            return F.last(col, ignorenulls=True).over(frame)
+
+        def combine(local, seed):
+            return F.coalesce(local, seed)
     elif how == "max":
         bucket_value = F.max(F.col(_VALUE))
 
-        def carry(frame):
-            return F.max(F.col(_VALUE)).over(frame)
+        def carry(col, frame):
+            return F.max(col).over(frame)
+
+        def combine(local, seed):
+            return F.greatest(local, seed)
     else:
         raise ValueError(f"unknown scan {how!r}")
 
-    earlier_buckets = (Window.partitionBy(*by).orderBy(_BUCKET)
+    earlier_buckets = (Window.partitionBy(_GROUP).orderBy(_BUCKET)
                        .rowsBetween(Window.unboundedPreceding, -1))
-    seeds = (base.groupBy(*by, _BUCKET).agg(bucket_value.alias(_VALUE))
-             .select(*by, _BUCKET, carry(earlier_buckets).alias(_VALUE))
-             .where(F.col(_VALUE).isNotNull())
-             .withColumn(_SEED, F.lit(True)))
-
-    rows = base.withColumn(_SEED, F.lit(False))
-    both = rows.unionByName(seeds, allowMissingColumns=True)
-    frame = (Window.partitionBy(*by, _BUCKET)
-             .orderBy(F.col(_SEED).desc(), *order_cols)
+    seeds = (base.groupBy(_GROUP, _BUCKET).agg(bucket_value.alias(_VALUE))
+             .select(_GROUP, _BUCKET, carry(F.col(_VALUE), earlier_buckets).alias(_SEED))
+             .where(F.col(_SEED).isNotNull()))
+
+    frame = (Window.partitionBy(_GROUP, _BUCKET).orderBy(*order_cols)
              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-    return (both.withColumn(out, carry(frame))
-            .where(~F.col(_SEED))
-            .drop(_SEED, _BUCKET, _VALUE))
+    local = base.withColumn(_LOCAL, carry(F.col(_VALUE), frame))
+    return (local.join(seeds, [_GROUP, _BUCKET], "left")
+            .withColumn(out, combine(F.col(_LOCAL), F.col(_SEED)))
+            .drop(_GROUP, _BUCKET, _VALUE, _LOCAL, _SEED))
 
 
 def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[str],

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ..functions.json_fields import as_array, field, has_field, is_kind, kind, parse_payload
+from ..functions.json_fields import as_array, field, has_field, is_kind, parse_payload
 
 NUMERIC_KINDS = ("number", "string", "boolean")
 
@@ -82,7 +82,7 @@ def reject_reason(feed: str, key: Column, value: Column, payload: Column) -> Col
     """The first reason the record is unusable, or NULL when it is accepted."""
     reason = (F.when(value.isNull(), "null_value")
               .when(payload.isNull(), "not_json")
-              .when(kind(payload) != PAYLOAD_SHAPE[feed], "wrong_shape")
+              .when(~is_kind(payload, PAYLOAD_SHAPE[feed]), "wrong_shape")
               .when(~fields_present(feed, payload), "missing_field"))
     if feed == "counter_feed":
         reason = reason.when(key.isNull(), "null_key")

@@ -270,13 +270,14 @@ def profile_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per kept class of each traffic message: weight and maximum rate."""
+    from ..functions.rates import class_weight
     links = profile_links(spark, data_dir).where(F.col("link_pos").isNotNull())
-    pairs = F.arrays_zip(F.col("kept").alias("k"), F.col("members").alias("m"))
-    return (links.select("spoke", "partition", "offset", "link_pos", "total", "rate", "link_cir",
-                         F.explode(pairs).alias("x"))
-            .select("spoke", "partition", "offset", "link_pos", F.col("x.k.class_pos").alias("class_pos"),
-                    F.col("x.m.chan_name").alias("chan_name"), F.col("x.m.mir").alias("mir"),
-                    "total", "rate", "link_cir", F.col("x.m.weight").alias("weight")))
+    rows = (links.select("spoke", "partition", "offset", "link_pos", "total", "rate", "link_cir",
+                         F.explode("kept").alias("k")))
+    weight = class_weight(F.col("k.cir") * F.lit(1e6), F.col("link_cir"), F.col("total"), F.col("rate"))
+    return rows.select("spoke", "partition", "offset", "link_pos", F.col("k.class_pos").alias("class_pos"),
+                       F.col("k.name").alias("chan_name"), F.col("k.mir").alias("mir"),
+                       "total", "rate", "link_cir", weight.alias("weight"))
 
 
 def profile_weight_totals(spark: SparkSession, data_dir: str, rel_tol: float = 1e-9) -> DataFrame:
