@@ -100,3 +100,13 @@ def samples_with_labels_key(spark: SparkSession, data_dir: str) -> DataFrame:
     env = with_validation(distinct_within_feed(read_feed(spark, data_dir, "counter_feed")), "counter_feed")
     ok = keep_where(env, F.col("reject_reason").isNull() | (F.col("reject_reason") == "null_key"))
     return decode_counters(ok.drop("reject_reason"))
+
+
+def latest_counter_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the newest reading of every series into a table keyed by series
+    and return the table's current rows."""
+    from ..session import new_run_dir
+    from ..sources.tables import read_latest, upsert
+    path = table_path or new_run_dir(spark, "latest_counter_per_series") + "/table"
+    upsert(latest_counter_per_series(spark, data_dir), path)
+    return read_latest(spark, path, ["key"], SAMPLE_ORDER)

@@ -416,3 +416,50 @@ def capacity_rate_history(spark: SparkSession, data_dir: str,
     return with_next.select("spoke", "linkname", F.col("partition").alias("from_partition"),
                             F.col("offset").alias("from_offset"), "rate",
                             F.col("ts").alias("valid_from"), F.col("next.ts").alias("valid_to"))
+
+
+def _upserted(spark: SparkSession, df: DataFrame, job: str, keys: list[str], order: list[str],
+              table_path: str | None) -> DataFrame:
+    from ..session import new_run_dir
+    from ..sources.tables import read_latest, upsert
+    path = table_path or new_run_dir(spark, job) + "/table"
+    upsert(df, path)
+    return read_latest(spark, path, keys, order).select(*df.columns)
+
+
+def latest_capacity_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Keep each spoke's newest snapshot in a table keyed by spoke."""
+    return _upserted(spark, latest_capacity(spark, data_dir), "latest_capacity", ["spoke"],
+                     ["ts", "partition", "offset"], table_path)
+
+
+def latest_routes_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Keep the current codes per spoke and link in a table upserted per link."""
+    entries = route_entry_rows(route_messages(spark, data_dir)).select(
+        "spoke", "link", "dscps", "partition", "offset", "ts", "pos")
+    from ..session import new_run_dir
+    from ..sources.tables import read_latest, upsert
+    path = table_path or new_run_dir(spark, "latest_routes") + "/table"
+    upsert(entries.groupBy("spoke", "link").agg(
+        F.max_by(F.struct("dscps", "partition", "offset", "ts", "pos"),
+                 F.struct("ts", "partition", "offset", "pos")).alias("r")).select("spoke", "link", "r.*"), path)
+    return read_latest(spark, path, ["spoke", "link"], ["ts", "partition", "offset", "pos"]).select(
+        "spoke", "link", "dscps", "partition", "offset", "ts")
+
+
+def current_profile_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge each spoke's newest profile into a table keyed by spoke."""
+    return _upserted(spark, current_profile_by_spoke(spark, data_dir), "current_profile_by_spoke", ["spoke"],
+                     ["ts", "partition", "offset"], table_path)
+
+
+def route_change_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the route history with validity intervals as a table."""
+    from ..sources.tables import materialize
+    return materialize(spark, route_change_log(spark, data_dir), "route_change_log")
+
+
+def capacity_rate_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the capacity rate history with validity intervals as a table."""
+    from ..sources.tables import materialize
+    return materialize(spark, capacity_rate_history(spark, data_dir), "capacity_rate_history")
