@@ -116,3 +116,37 @@ def stream_dedup_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_dedup_counters")
     run_counter_dedup_stream(spark, table_path(data_dir, "counter_feed"), f"{run}/out", f"{run}/checkpoint")
     return read_batches(spark, f"{run}/out").drop("batch_id")
+
+
+SESSION_GAP = "5 minutes"
+
+
+def alarm_sessions(stream: DataFrame, gap: str = SESSION_GAP, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Running alarm bursts per source: session windows that close after
+    ``gap`` of quiet, updated as alarms arrive."""
+    checked = keep_where(with_validation(dedup_stream(stream, lateness), "alarm_feed"),
+                         F.col("reject_reason").isNull()).drop("reject_reason")
+    alarms = (decode_alarms(checked).where(F.col("source").isNotNull())
+              .withColumn("is_severe", (out_topic(F.col("severity")) == SEVERE_TOPIC).cast("long")))
+    return (alarms.groupBy("source", F.session_window("ts", gap).alias("s"))
+            .agg(F.count("*").alias("alarms"), F.sum("is_severe").alias("severe"))
+            .select("source", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+                    "alarms", "severe"))
+
+
+def run_alarm_sessions_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                              lateness: str = DEFAULT_LATENESS,
+                              max_files_per_trigger: int | None = None) -> None:
+    """Write each alarm burst once, when the lateness bound has closed it.
+
+    Session windows are emitted in append mode: a burst appears after no
+    alarm of its source can still extend it, i.e. ``lateness`` after it ends.
+    """
+    stream = read_feed_stream(spark, source, "alarm_feed", max_files_per_trigger)
+    run_to_end(start(alarm_sessions(stream, lateness=lateness), batch_writer(out_dir), checkpoint,
+                     output_mode="append"))
+
+
+def alarm_sessions_written(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every closed burst written so far."""
+    return read_batches(spark, out_dir).select("source", "session_start", "session_end", "alarms", "severe")
