@@ -70,8 +70,8 @@ def alarm_routing_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alarm_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed payload fields of every distinct routable alarm."""
-    return decode_alarms(accepted(distinct_within_feed(read_feed(spark, data_dir, "alarm_feed")),
-                                  "alarm_feed")).drop("key", "value")
+    alarms = decode_alarms(accepted(read_feed(spark, data_dir, "alarm_feed"), "alarm_feed"))
+    return distinct_within_feed(alarms.drop("key", "value"))
 
 
 def alarm_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,8 @@ def alarm_severity_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def alarm_source_sessions(spark: SparkSession, data_dir: str,
                           gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Bursts of each source's alarms, split by ``gap_seconds`` of quiet."""
-    alarms = (decoded_alarms(distinct_within_feed(read_feed(spark, data_dir, "alarm_feed")))
+    alarms = (distinct_within_feed(decoded_alarms(read_feed(spark, data_dir, "alarm_feed"))
+                                   .select("source", "partition", "offset", "ts", "out_topic"))
               .where(F.col("source").isNotNull())
               .withColumn("is_severe", (F.col("out_topic") == SEVERE_TOPIC).cast("int")))
     sessions = sessionize(alarms, ["source"], ["ts", "partition", "offset"], "ts", gap_seconds)

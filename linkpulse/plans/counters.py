@@ -22,8 +22,8 @@ DEFAULT_BUCKET_SECONDS = 3600
 
 def counter_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct accepted counter record as a typed sample."""
-    return decode_counters(accepted(distinct_within_feed(read_feed(spark, data_dir, "counter_feed")),
-                                    "counter_feed"))
+    return distinct_within_feed(decode_counters(accepted(read_feed(spark, data_dir, "counter_feed"),
+                                                         "counter_feed")))
 
 
 def _with_previous(samples: DataFrame, bucket_seconds: int) -> DataFrame:
@@ -97,9 +97,9 @@ def heavy_series_approx(spark: SparkSession, data_dir: str, share: float = 0.01)
 def samples_with_labels_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct counter records that hold a JSON object with bytes, null keys
     included, decoded as samples."""
-    env = with_validation(distinct_within_feed(read_feed(spark, data_dir, "counter_feed")), "counter_feed")
+    env = with_validation(read_feed(spark, data_dir, "counter_feed"), "counter_feed")
     ok = keep_where(env, F.col("reject_reason").isNull() | (F.col("reject_reason") == "null_key"))
-    return decode_counters(ok.drop("reject_reason"))
+    return distinct_within_feed(decode_counters(ok.drop("reject_reason")))
 
 
 def latest_counter_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:

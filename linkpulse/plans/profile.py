@@ -48,8 +48,8 @@ def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct accepted traffic messages."""
-    return decode_traffic(accepted(distinct_within_feed(read_feed(spark, data_dir, "traffic_feed")),
-                                   "traffic_feed"))
+    return distinct_within_feed(decode_traffic(accepted(read_feed(spark, data_dir, "traffic_feed"),
+                                                        "traffic_feed")))
 
 
 def _bucketer(seconds: int):
@@ -164,15 +164,13 @@ def profile_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def capacity_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per entry of each distinct accepted capacity snapshot."""
     from ..operators.decode import capacity_entry_rows
-    caps = decode_capacity(accepted(distinct_within_feed(read_feed(spark, data_dir, "capacity_feed")),
-                                    "capacity_feed"))
+    caps = distinct_within_feed(decode_capacity(accepted(read_feed(spark, data_dir, "capacity_feed"), "capacity_feed")))
     return capacity_entry_rows(caps)
 
 
 def route_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per links entry of each distinct accepted route message."""
-    routes = decode_routes(accepted(distinct_within_feed(read_feed(spark, data_dir, "route_feed")),
-                                    "route_feed"))
+    routes = distinct_within_feed(decode_routes(accepted(read_feed(spark, data_dir, "route_feed"), "route_feed")))
     return route_entry_rows(routes)
 
 
@@ -201,8 +199,7 @@ def latest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capacity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry count and both totals of every distinct accepted snapshot."""
-    caps = decode_capacity(accepted(distinct_within_feed(read_feed(spark, data_dir, "capacity_feed")),
-                                    "capacity_feed"))
+    caps = distinct_within_feed(decode_capacity(accepted(read_feed(spark, data_dir, "capacity_feed"), "capacity_feed")))
     return caps.select("spoke", "partition", "offset", "ts", F.size("entries").alias("entries"),
                        P.snapshot_total(F.col("entries"), "sum").alias("total_sum"),
                        P.snapshot_total(F.col("entries"), "first").alias("total_first"))
@@ -349,8 +346,7 @@ def route_seq_breaks(spark: SparkSession, data_dir: str,
                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Route messages whose seq does not follow the spoke's previous one."""
     from ..operators.scans import previous_row
-    routes = (decode_routes(accepted(distinct_within_feed(read_feed(spark, data_dir, "route_feed")),
-                                     "route_feed"))
+    routes = (distinct_within_feed(decode_routes(accepted(read_feed(spark, data_dir, "route_feed"), "route_feed")))
               .where(F.col("seq").isNotNull()))
     with_prev = previous_row(routes, ["spoke"], ["ts", "partition", "offset"], ["seq"], "prev",
                              time_bucket(F.col("ts"), bucket_seconds))
@@ -386,8 +382,7 @@ def capacity_rate_history(spark: SparkSession, data_dir: str,
     """
     from ..operators.scans import next_row, previous_row
     order = ["ts", "partition", "offset"]
-    caps = decode_capacity(accepted(distinct_within_feed(read_feed(spark, data_dir, "capacity_feed")),
-                                    "capacity_feed"))
+    caps = distinct_within_feed(decode_capacity(accepted(read_feed(spark, data_dir, "capacity_feed"), "capacity_feed")))
     with_prev = previous_row(caps, ["spoke"], order, ["entries"], "prev",
                              time_bucket(F.col("ts"), bucket_seconds))
     prev_entries = F.coalesce(F.col("prev.entries"), F.array().cast("array<struct<linkname:string,rate:double>>"))
