@@ -68,26 +68,35 @@ def read_feed_stream(spark: SparkSession, path: str, feed: str,
 def read_kafka_feed_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
                            starting_offsets: str = "latest",
                            max_offsets_per_trigger: int | None = None,
+                           spoke_header: str | None = "spoke",
                            options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to feed topics on Kafka and expose the common envelope.
 
     A new job starts at the latest offsets, as the devices' consumers do.
-    Needs the Spark Kafka connector on the classpath.
+    The sending site is taken from the record header ``spoke_header`` (NULL
+    when absent). Needs the Spark Kafka connector on the classpath.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topics)
-              .option("startingOffsets", starting_offsets))
+              .option("startingOffsets", starting_offsets)
+              .option("includeHeaders", str(spoke_header is not None).lower()))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     raw = reader.load()
+    if spoke_header is not None:
+        named = F.filter("headers", lambda h: h["key"] == F.lit(spoke_header))
+        spoke = F.try_element_at(named, F.lit(-1))["value"].cast("string")
+    else:
+        spoke = F.lit(None).cast("string")
     return raw.select(
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
         "topic", "partition", "offset",
-        F.col("timestamp").alias("ts"))
+        F.col("timestamp").alias("ts"),
+        spoke.alias("spoke"))
 
 
 def with_spoke(df: DataFrame) -> DataFrame:

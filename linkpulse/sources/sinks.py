@@ -34,3 +34,13 @@ def kafka_sink_options(bootstrap_servers: str, topic: str | None = None) -> dict
     if topic:
         opts["topic"] = topic
     return opts
+
+
+def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str | None = None,
+                key: str = "wire_key", value: str = "wire_value") -> None:
+    """Send keyed records to Kafka. Without ``topic`` each row's ``topic``
+    column chooses its topic (as routed alarms do)."""
+    cols = [F.col(key).alias("key"), F.col(value).alias("value")]
+    if topic is None:
+        cols.append(F.col("topic"))
+    df.select(*cols).write.format("kafka").options(**kafka_sink_options(bootstrap_servers, topic)).save()
