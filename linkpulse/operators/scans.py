@@ -132,3 +132,25 @@ def next_row(df: DataFrame, by: Sequence[str], order: Sequence[str], fields: Seq
     res = scan_before(df, by, neg, F.struct(*[F.col(c) for c in fields]), out, bucket,
                       how="last", inclusive=False)
     return res.drop(*neg)
+
+
+# Bucket widths to choose from: divisors of a day, so buckets align with hours and days.
+BUCKET_WIDTHS = (86400, 43200, 21600, 10800, 7200, 3600, 1800, 900, 600, 300, 120, 60, 30, 10, 5, 2, 1)
+DEFAULT_TARGET_ROWS = 1_000_000
+
+
+def auto_bucket_seconds(df: DataFrame, by: Sequence[str], ts: str,
+                        target_rows: int = DEFAULT_TARGET_ROWS) -> int:
+    """Time-bucket width that puts about ``target_rows`` rows of the busiest
+    group into one bucket.
+
+    One partial aggregate over the group and time columns finds the peak rows
+    per minute of any group; only that single number reaches the driver.
+    """
+    minute = F.floor(F.unix_micros(F.col(ts)) / F.lit(60_000_000))
+    peak = (df.groupBy(*[F.col(c) for c in by], minute.alias("__minute")).count()
+            .agg(F.max("count")).first()[0])
+    if not peak:
+        return BUCKET_WIDTHS[0]
+    seconds = target_rows * 60.0 / peak
+    return next((w for w in BUCKET_WIDTHS if w <= seconds), BUCKET_WIDTHS[-1])

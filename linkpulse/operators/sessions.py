@@ -13,14 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.rates import time_bucket
-from .scans import previous_row, scan_before
-
-DEFAULT_BUCKET_SECONDS = 3600
+from .scans import auto_bucket_seconds, previous_row, scan_before
 
 
 def sessionize(df: DataFrame, by: Sequence[str], order: Sequence[str], ts: str,
-               gap_seconds: int, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add ``session_start``: the time of the first event of each event's session."""
+               gap_seconds: int, bucket_seconds: int | None = None) -> DataFrame:
+    """Add ``session_start``: the time of the first event of each event's session.
+
+    ``bucket_seconds`` defaults to a width sized from the busiest group.
+    """
+    if bucket_seconds is None:
+        bucket_seconds = auto_bucket_seconds(df, by, ts)
     bucket = time_bucket(F.col(ts), bucket_seconds)
     with_prev = previous_row(df, by, order, [ts], "__prev", bucket)
     gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("__prev")[ts])

@@ -98,13 +98,21 @@ def alarm_severity_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alarm_source_sessions(spark: SparkSession, data_dir: str,
-                          gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Bursts of each source's alarms, split by ``gap_seconds`` of quiet."""
+                          gap_seconds: int = SESSION_GAP_SECONDS,
+                          bucket_seconds: int | None = None) -> DataFrame:
+    """Bursts of each source's alarms, split by ``gap_seconds`` of quiet.
+
+    The scan buckets are sized from the feed's peak alarm rate, which bounds
+    the rate of any one source, so sizing needs no payload parsing.
+    """
+    if bucket_seconds is None:
+        from ..operators.scans import auto_bucket_seconds
+        bucket_seconds = auto_bucket_seconds(read_feed(spark, data_dir, "alarm_feed"), [], "ts")
     alarms = (distinct_within_feed(decoded_alarms(read_feed(spark, data_dir, "alarm_feed"))
                                    .select("source", "partition", "offset", "ts", "out_topic"))
               .where(F.col("source").isNotNull())
               .withColumn("is_severe", (F.col("out_topic") == SEVERE_TOPIC).cast("int")))
-    sessions = sessionize(alarms, ["source"], ["ts", "partition", "offset"], "ts", gap_seconds)
+    sessions = sessionize(alarms, ["source"], ["ts", "partition", "offset"], "ts", gap_seconds, bucket_seconds)
     return (sessions.groupBy("source", "session_start")
             .agg(F.max("ts").alias("last_ts"), F.count("*").alias("alarms"),
                  F.sum("is_severe").cast("bigint").alias("severe"))

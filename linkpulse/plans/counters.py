@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions.rates import floor_time, time_bucket
 from ..operators.decode import decode_counters
 from ..operators.records import distinct_within_feed
-from ..operators.scans import previous_row
+from ..operators.scans import auto_bucket_seconds, previous_row
 from ..operators.validation import accepted, keep_where, with_validation
 from ..sources.feeds import read_feed
 
 SAMPLE_ORDER = ["ts", "partition", "offset"]
-DEFAULT_BUCKET_SECONDS = 3600
 
 
 def counter_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,23 +25,35 @@ def counter_samples(spark: SparkSession, data_dir: str) -> DataFrame:
                                                          "counter_feed")))
 
 
+def counter_bucket_seconds(spark: SparkSession, data_dir: str) -> int:
+    """Bucket width for per-series scans, sized from the busiest series.
+
+    Key and time are envelope columns, so sizing reads two columns and
+    parses no payload.
+    """
+    return auto_bucket_seconds(read_feed(spark, data_dir, "counter_feed").where(F.col("key").isNotNull()),
+                               ["key"], "ts")
+
+
 def _with_previous(samples: DataFrame, bucket_seconds: int) -> DataFrame:
     return previous_row(samples, ["key"], SAMPLE_ORDER, ["ts", "bytes"], "prev",
                         time_bucket(F.col("ts"), bucket_seconds))
 
 
 def counter_resets(spark: SparkSession, data_dir: str,
-                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                   bucket_seconds: int | None = None) -> DataFrame:
     """Samples whose byte count is below the series' previous sample."""
+    bucket_seconds = bucket_seconds or counter_bucket_seconds(spark, data_dir)
     s = _with_previous(counter_samples(spark, data_dir), bucket_seconds)
     return (s.where(F.col("bytes") < F.col("prev.bytes"))
             .select("key", "partition", "offset", "ts", F.col("prev.bytes").alias("prev_bytes"), "bytes"))
 
 
 def counter_delta_rates(spark: SparkSession, data_dir: str,
-                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                        bucket_seconds: int | None = None) -> DataFrame:
     """Bit rate between consecutive samples of a series; a falling count is a
     restart from zero, so the new count is the growth."""
+    bucket_seconds = bucket_seconds or counter_bucket_seconds(spark, data_dir)
     s = _with_previous(counter_samples(spark, data_dir), bucket_seconds)
     delta = F.when(F.col("bytes") - F.col("prev.bytes") >= 0,
                    F.col("bytes") - F.col("prev.bytes")).otherwise(F.col("bytes"))

@@ -31,7 +31,6 @@ from ..sources.feeds import read_feed
 
 # Tie order between feeds at equal timestamps: capacity, then routes, then traffic.
 CAPACITY_RANK, ROUTES_RANK, TRAFFIC_RANK = 0, 1, 2
-DEFAULT_BUCKET_SECONDS = 3600
 
 GROUP_TYPE = ("array<struct<groupname:string,cir:double,mir:double,"
               "channel_group:array<struct<chan_name:string,weight:double,mir:double>>>>")
@@ -56,10 +55,32 @@ def _bucketer(seconds: int):
     return lambda df: time_bucket(F.col("ts"), seconds)
 
 
+def _frame_bucket_seconds(left: DataFrame, right: DataFrame) -> int:
+    from ..operators.scans import auto_bucket_seconds
+    both = left.select("spoke", "ts").unionByName(right.select("spoke", "ts"))
+    return auto_bucket_seconds(both, ["spoke"], "ts")
+
+
+def _resolve_bucket(spark: SparkSession, data_dir: str, bucket_seconds: int | None) -> int:
+    return bucket_seconds if bucket_seconds is not None else site_bucket_seconds(spark, data_dir)
+
+
+def site_bucket_seconds(spark: SparkSession, data_dir: str) -> int:
+    """Bucket width for the per-site look-ups, sized from the busiest site of
+    the three profile feeds (envelope columns only, no payload parsing)."""
+    from functools import reduce
+    from ..operators.scans import auto_bucket_seconds
+    feeds = [read_feed(spark, data_dir, f).select("spoke", "ts")
+             for f in ("capacity_feed", "route_feed", "traffic_feed")]
+    return auto_bucket_seconds(reduce(DataFrame.unionByName, feeds), ["spoke"], "ts")
+
+
 def attach_snapshot(traffic: DataFrame, capacity: DataFrame,
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                    bucket_seconds: int | None = None) -> DataFrame:
     """Add ``snapshot`` (partition, offset, entries of the capacity message in
     force, NULL when none precedes) to each traffic row of the same spoke."""
+    if bucket_seconds is None:
+        bucket_seconds = _frame_bucket_seconds(traffic, capacity)
     right = capacity.select("spoke", "ts", F.lit(CAPACITY_RANK).alias("rank"), "partition", "offset",
                             F.struct("partition", "offset", "entries").alias("__snap"))
     left = traffic.withColumn("rank", F.lit(TRAFFIC_RANK))
@@ -68,9 +89,11 @@ def attach_snapshot(traffic: DataFrame, capacity: DataFrame,
 
 
 def attach_routes(links: DataFrame, route_entries: DataFrame,
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                  bucket_seconds: int | None = None) -> DataFrame:
     """Add ``routed`` and ``dscps`` (codes of the latest route entry naming the
     link for the same spoke at or before the row's time; empty when none)."""
+    if bucket_seconds is None:
+        bucket_seconds = _frame_bucket_seconds(links, route_entries)
     right = route_entries.select("spoke", "link", "ts", F.lit(ROUTES_RANK).alias("rank"),
                                  "partition", "offset", "pos",
                                  F.struct("dscps").alias("__route"))
@@ -83,18 +106,20 @@ def attach_routes(links: DataFrame, route_entries: DataFrame,
 
 
 def routed_links(spark: SparkSession, data_dir: str,
-                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                 bucket_seconds: int | None = None) -> DataFrame:
     """Link entries of distinct traffic messages with their routed codes."""
+    bucket_seconds = _resolve_bucket(spark, data_dir, bucket_seconds)
     links = traffic_link_rows(traffic_messages(spark, data_dir))
     routes = route_entry_rows(route_messages(spark, data_dir))
     return attach_routes(links, routes, bucket_seconds)
 
 
 def profile_links(spark: SparkSession, data_dir: str, total: str = "sum",
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                  bucket_seconds: int | None = None) -> DataFrame:
     """One row per link entry of each distinct traffic message with every
     quantity of its channel group; messages without links keep one row with
     NULL ``link_pos`` so that they still yield a profile."""
+    bucket_seconds = _resolve_bucket(spark, data_dir, bucket_seconds)
     traffic = attach_snapshot(traffic_messages(spark, data_dir), capacity_messages(spark, data_dir),
                               bucket_seconds)
     exploded = traffic.select("spoke", "partition", "offset", "ts", "snapshot",
@@ -134,7 +159,7 @@ def nest_profiles(links: DataFrame) -> DataFrame:
 
 
 def channel_profile(spark: SparkSession, data_dir: str, total: str = "sum",
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                    bucket_seconds: int | None = None) -> DataFrame:
     """One channel-group profile per distinct accepted traffic message."""
     return nest_profiles(profile_links(spark, data_dir, total, bucket_seconds))
 
@@ -206,8 +231,9 @@ def capacity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_capacity_asof(spark: SparkSession, data_dir: str,
-                          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                          bucket_seconds: int | None = None) -> DataFrame:
     """The capacity message in force for each traffic message."""
+    bucket_seconds = _resolve_bucket(spark, data_dir, bucket_seconds)
     t = attach_snapshot(traffic_messages(spark, data_dir).drop("links"),
                         capacity_messages(spark, data_dir), bucket_seconds)
     return t.select("spoke", "partition", "offset", "ts",
@@ -217,8 +243,9 @@ def traffic_capacity_asof(spark: SparkSession, data_dir: str,
 
 
 def traffic_routes_asof(spark: SparkSession, data_dir: str,
-                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                        bucket_seconds: int | None = None) -> DataFrame:
     """The service codes routed to each link entry of each traffic message."""
+    bucket_seconds = _resolve_bucket(spark, data_dir, bucket_seconds)
     return routed_links(spark, data_dir, bucket_seconds).select(
         "spoke", "partition", "offset", "ts", "link_pos", "link", "routed", "dscps")
 
@@ -331,8 +358,9 @@ def profiles_equal(a, b, rel_tol: float = 1e-9):
 
 
 def profile_changes(spark: SparkSession, data_dir: str,
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                    bucket_seconds: int | None = None) -> DataFrame:
     """Profiles that differ from the spoke's previous profile."""
+    bucket_seconds = _resolve_bucket(spark, data_dir, bucket_seconds)
     from ..operators.scans import previous_row
     profiles = channel_profile(spark, data_dir).where(F.col("has_capacity"))
     with_prev = previous_row(profiles, ["spoke"], ["ts", "partition", "offset"], ["channel_groups"],
@@ -343,8 +371,9 @@ def profile_changes(spark: SparkSession, data_dir: str,
 
 
 def route_seq_breaks(spark: SparkSession, data_dir: str,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                     bucket_seconds: int | None = None) -> DataFrame:
     """Route messages whose seq does not follow the spoke's previous one."""
+    bucket_seconds = _resolve_bucket(spark, data_dir, bucket_seconds)
     from ..operators.scans import previous_row
     routes = (distinct_within_feed(decode_routes(accepted(read_feed(spark, data_dir, "route_feed"), "route_feed")))
               .where(F.col("seq").isNotNull()))
@@ -359,8 +388,9 @@ def route_seq_breaks(spark: SparkSession, data_dir: str,
 
 
 def route_change_log(spark: SparkSession, data_dir: str,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                     bucket_seconds: int | None = None) -> DataFrame:
     """History of each link's codes: one row per change, with validity."""
+    bucket_seconds = _resolve_bucket(spark, data_dir, bucket_seconds)
     from ..operators.scans import next_row, previous_row
     order = ["ts", "partition", "offset", "pos"]
     entries = route_entries(spark, data_dir)
@@ -373,13 +403,14 @@ def route_change_log(spark: SparkSession, data_dir: str,
 
 
 def capacity_rate_history(spark: SparkSession, data_dir: str,
-                          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                          bucket_seconds: int | None = None) -> DataFrame:
     """Runs of constant available rate per spoke and link.
 
     A link's rate changes only at messages that name it or whose previous
     message named it, so only those (message, link) pairs are examined; a
     link absent from both keeps its rate of 0.
     """
+    bucket_seconds = _resolve_bucket(spark, data_dir, bucket_seconds)
     from ..operators.scans import next_row, previous_row
     order = ["ts", "partition", "offset"]
     caps = distinct_within_feed(decode_capacity(accepted(read_feed(spark, data_dir, "capacity_feed"), "capacity_feed")))
