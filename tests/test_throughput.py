@@ -39,6 +39,7 @@ def test_window_edges(spark, table_dir):
     (['true', '" 1e2 "'], 79.2),            # true is 1, padded exponent text its number
 ])
 def test_odd_values(spark, table_dir, values, expected):
+    # Made-up counter readings, some deliberately malformed.
     rows = [_sample(i + 1, i + 1, v) for i, v in enumerate(values)]
     assert _rates(spark, table_dir, rows) == [(KEY, 0, pytest.approx(expected))]
 
