@@ -362,7 +362,9 @@ def profile_changes(spark: SparkSession, data_dir: str,
     """Profiles that differ from the spoke's previous profile."""
     bucket_seconds = _resolve_bucket(spark, data_dir, bucket_seconds)
     from ..operators.scans import previous_row
-    profiles = channel_profile(spark, data_dir).where(F.col("has_capacity"))
+    from ..sources.tables import materialize
+    profiles = materialize(spark, channel_profile(spark, data_dir, bucket_seconds=bucket_seconds)
+                           .where(F.col("has_capacity")), "profile_changes")
     with_prev = previous_row(profiles, ["spoke"], ["ts", "partition", "offset"], ["channel_groups"],
                              "prev", time_bucket(F.col("ts"), bucket_seconds))
     changed = F.col("prev").isNull() | ~F.coalesce(

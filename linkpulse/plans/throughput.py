@@ -229,8 +229,12 @@ def throughput_anomalies(spark: SparkSession, data_dir: str, threshold: float =
     aggregation); ``score`` is the deviation in robust standard units
     (1.4826 * MAD). A window is flagged when the series has at least
     ``min_windows`` windows and ``|score|`` exceeds ``threshold``.
+
+    The window table is written once and read by the three passes that
+    need it, instead of being recomputed from the raw counters by each.
     """
-    t = link_throughput(spark, data_dir)
+    from ..sources.tables import materialize
+    t = materialize(spark, link_throughput(spark, data_dir), "throughput_anomalies")
     med = t.groupBy("key").agg(F.percentile_approx("throughput_bps", 0.5, accuracy).alias("median_bps"),
                                F.count("*").alias("windows"))
     dev = t.join(med, "key").withColumn("abs_dev", F.abs(F.col("throughput_bps") - F.col("median_bps")))
