@@ -25,6 +25,9 @@ def build_session(master: str | None = None, app_name: str = "linkpulse",
 
     UTC session time keeps hour truncation and window bounds aligned to the
     epoch; AQE coalesces small shuffle partitions and splits skewed joins.
+    Streaming state lives in RocksDB (off the JVM heap, so a day of open
+    windows per series does not pressure executors) with changelog
+    checkpointing, which uploads only each batch's changes.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -37,6 +40,9 @@ def build_session(master: str | None = None, app_name: str = "linkpulse",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
