@@ -70,28 +70,20 @@ def snapshot_total(entries: Column, mode: str = "sum") -> Column:
 
 
 def members(kept: Column, lcir: Column, total: Column, rate: Column) -> Column:
-    """Channel-group members: name, weight and (unscaled) MIR of kept classes."""
-    return F.transform(kept, lambda c: F.struct(
+    """Channel-group members: name, weight and (unscaled) MIR of kept classes.
+
+    The link's committed rate, total and rate reach the per-class lambda as
+    a second array (one copy per class) rather than as outer references, so
+    they are evaluated once per link instead of being re-derived inside the
+    lambda for every class.
+    """
+    link = F.struct(lcir.alias("lcir"), total.alias("total"), rate.alias("rate"))
+    return F.zip_with(kept, F.array_repeat(link, F.size(kept)), lambda c, x: F.struct(
         c["name"].alias("chan_name"),
-        class_weight(c["cir"] * F.lit(MEGA), lcir, total, rate).alias("weight"),
+        class_weight(c["cir"] * F.lit(MEGA), x["lcir"], x["total"], x["rate"]).alias("weight"),
         c["mir"].alias("mir")))
 
 
 def capped(x: Column, rate: Column) -> Column:
     return rate_cap(x, rate)
 
-
-def channel_group(link: Column, classes: Column, dscps: Column, entries: Column, total: Column) -> Column:
-    """The channel group of one link entry as a struct."""
-    kept = kept_classes(classes, F.coalesce(dscps, F.array().cast("array<string>")))
-    lcir, lmir, rate = link_cir(kept), link_mir(kept), link_rate(entries, link)
-    return F.struct(link.alias("groupname"), capped(lcir, rate).alias("cir"),
-                    capped(lmir, rate).alias("mir"), members(kept, lcir, total, rate).alias("channel_group"))
-
-
-def channel_groups(links: Column, dscps_per_link: Column, entries: Column, mode: str = "sum") -> Column:
-    """Channel groups of a whole traffic message, given each link entry's
-    routed codes (aligned with ``links``) and the snapshot entries."""
-    total = snapshot_total(entries, mode)
-    return F.transform(links, lambda l, i: channel_group(
-        l["link"], l["classes"], F.try_element_at(dscps_per_link, i + 1), entries, total))

@@ -130,10 +130,17 @@ def profile_links(spark: SparkSession, data_dir: str, total: str = "sum",
     with_routes = attach_routes(exploded, routes, bucket_seconds)
 
     entries = F.coalesce(F.col("snapshot.entries"), F.array().cast("array<struct<linkname:string,rate:double>>"))
+    return group_columns(with_routes.withColumn("has_capacity", F.col("snapshot").isNotNull())
+                         .withColumn("entries", entries), total)
+
+
+def group_columns(links: DataFrame, total: str = "sum") -> DataFrame:
+    """Add every quantity of a link entry's channel group to rows holding
+    ``link``, ``classes``, ``dscps`` (codes routed to the link) and
+    ``entries`` (the snapshot in force). Each quantity is its own column,
+    computed once per row and reused by the ones after it."""
     kept = P.kept_classes(P.with_class_pos(F.col("classes")), F.col("dscps"))
-    return (with_routes
-            .withColumn("has_capacity", F.col("snapshot").isNotNull())
-            .withColumn("entries", entries)
+    return (links
             .withColumn("kept", kept)
             .withColumn("link_cir", P.link_cir(F.col("kept")))
             .withColumn("link_mir", P.link_mir(F.col("kept")))

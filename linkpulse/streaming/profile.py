@@ -24,11 +24,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..operators import profile as P
 from ..operators.decode import (CAPACITY_ENTRY, ROUTE_LINK, TRAFFIC_CLASS, decode_capacity,
                                 decode_routes, decode_traffic)
 from ..operators.validation import accepted
-from ..plans.profile import CAPACITY_RANK, GROUP_TYPE, PROFILE_COLUMNS, ROUTES_RANK, TRAFFIC_RANK
+from ..plans.profile import CAPACITY_RANK, PROFILE_COLUMNS, ROUTES_RANK, TRAFFIC_RANK
 from ..sources.feeds import read_feed_stream, table_path
 from .runner import batch_writer, read_batches, run_to_end, start
 
@@ -108,29 +107,42 @@ def attach_site_state(key: tuple, batches: Iterator[pd.DataFrame],
                                      "entries", "dscps", "links"])
 
 
-def profile_stream(capacity: DataFrame, routes: DataFrame, traffic: DataFrame,
-                   total: str = "sum", lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Profiles emitted by the streaming job, one per accepted traffic message."""
-    emitted = (site_messages(capacity, routes, traffic, lateness)
-               .groupBy("spoke")
-               .applyInPandasWithState(attach_site_state, EMIT_SCHEMA, STATE_SCHEMA, "append",
-                                       GroupStateTimeout.NoTimeout))
-    entries = F.from_json("entries", f"array<{CAPACITY_ENTRY}>")
-    dscps = F.from_json("dscps", "array<array<string>>")
-    links = F.from_json("links", TRAFFIC_LINKS)
-    groups = P.channel_groups(links, dscps, entries, total).cast(GROUP_TYPE)
-    return emitted.select("spoke", "partition", "offset", "ts", "has_capacity", groups.alias("channel_groups"))
-
-
-def profile_sink(out_dir: str):
-    """Per micro-batch: write the profiles once, then the wire records of
-    those with a snapshot from what was written."""
+def attached_stream(capacity: DataFrame, routes: DataFrame, traffic: DataFrame,
+                    lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """One row per accepted traffic message with the snapshot and per-link
+    codes in force when it arrived (as JSON text)."""
+    return (site_messages(capacity, routes, traffic, lateness)
+            .groupBy("spoke")
+            .applyInPandasWithState(attach_site_state, EMIT_SCHEMA, STATE_SCHEMA, "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
+def profiles_of_attached(attached: DataFrame, total: str = "sum") -> DataFrame:
+    """Profiles of traffic messages whose snapshot and codes are attached,
+    by the same link-level arithmetic and nesting as the batch job."""
+    from ..plans.profile import group_columns, nest_profiles
+    parsed = attached.select(
+        "spoke", "partition", "offset", "ts", "has_capacity",
+        F.from_json("entries", f"array<{CAPACITY_ENTRY}>").alias("entries"),
+        F.arrays_zip(F.from_json("links", TRAFFIC_LINKS).alias("l"),
+                     F.from_json("dscps", "array<array<string>>").alias("d")).alias("pairs"))
+    links = (parsed.select("spoke", "partition", "offset", "ts", "has_capacity", "entries",
+                           F.posexplode_outer("pairs").alias("link_pos", "p"))
+             .select("spoke", "partition", "offset", "ts", "has_capacity", "entries", "link_pos",
+                     F.col("p.l.link").alias("link"), F.col("p.l.classes").alias("classes"),
+                     F.coalesce(F.col("p.d"), F.array().cast("array<string>")).alias("dscps")))
+    return nest_profiles(group_columns(links, total))
+
+
+def profile_sink(out_dir: str, total: str = "sum"):
+    """Per micro-batch: compute the profiles of the attached messages, write
+    them once, then the wire records of those with a snapshot."""
     from ..plans.profile import profile_wire
     rows_writer = batch_writer(f"{out_dir}/profiles")
     wire_writer = batch_writer(f"{out_dir}/wire", fmt="json")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows_writer(batch, batch_id)
+        rows_writer(profiles_of_attached(batch, total), batch_id)
         written = batch.sparkSession.read.parquet(f"{out_dir}/profiles/batch_id={batch_id}")
         wire_writer(profile_wire(written).select(F.col("wire_key").alias("key"),
                                                  F.col("wire_value").alias("value")), batch_id)
@@ -143,8 +155,8 @@ def run_profile_stream(spark: SparkSession, sources: dict[str, str], out_dir: st
     ``route_feed``, ``traffic_feed``)."""
     streams = {f: read_feed_stream(spark, sources[f], f, max_files_per_trigger)
                for f in ("capacity_feed", "route_feed", "traffic_feed")}
-    df = profile_stream(streams["capacity_feed"], streams["route_feed"], streams["traffic_feed"], total)
-    run_to_end(start(df, profile_sink(out_dir), checkpoint))
+    df = attached_stream(streams["capacity_feed"], streams["route_feed"], streams["traffic_feed"])
+    run_to_end(start(df, profile_sink(out_dir, total), checkpoint))
 
 
 def profiles_written(spark: SparkSession, out_dir: str) -> DataFrame:
