@@ -39,19 +39,24 @@ _SEED = "__scan_seed"
 
 def scan_before(df: DataFrame, by: Sequence[str], order: Sequence[str], value: Column,
                 out: str, bucket: Column, how: str = "last",
-                inclusive: bool = False) -> DataFrame:
+                inclusive: bool = False, distinct_on: Sequence[str] = ()) -> DataFrame:
     """Add column ``out``: over the rows of the same ``by`` group that precede
     each row in ``order`` (and the row itself when ``inclusive``), the last
     non-null ``value`` (``how="last"``) or the greatest (``how="max"``).
 
     ``bucket`` must never decrease along ``order`` within a group; rows with
     equal ``order`` must share a bucket. NULLs in ``by`` form one group.
+    With ``distinct_on`` (a record id), redelivered copies are dropped inside
+    the scan's own shuffle: copies share group and bucket, so the hash
+    partitioning by (group, bucket) already brings them together.
     """
     order_cols = [F.col(c) for c in order]
     base = (df.withColumn(_GROUP, F.struct(*[F.col(c) for c in by]))
             .withColumn(_BUCKET, bucket)
             .withColumn(_VALUE, value)
             .repartition(_GROUP, _BUCKET))
+    if distinct_on:
+        base = base.dropDuplicates([_GROUP, _BUCKET, *distinct_on])
 
     if how == "last":
         bucket_value = F.max_by(F.col(_VALUE),
@@ -88,28 +93,32 @@ def scan_before(df: DataFrame, by: Sequence[str], order: Sequence[str], value: C
 
 
 def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[str],
-                 fields: Sequence[str], out: str, bucket: Column) -> DataFrame:
+                 fields: Sequence[str], out: str, bucket: Column,
+                 distinct_on: Sequence[str] = ()) -> DataFrame:
     """Add struct column ``out`` holding ``fields`` of the row just before each
     row of its group in ``order`` (NULL for the group's first row)."""
     return scan_before(df, by, order, F.struct(*[F.col(c) for c in fields]), out, bucket,
-                       how="last", inclusive=False)
+                       how="last", inclusive=False, distinct_on=distinct_on)
 
 
 def asof_latest(left: DataFrame, right: DataFrame, by: Sequence[str], order: Sequence[str],
-                value: Column, out: str, bucket_of, rank_col: str = "__asof_rank") -> DataFrame:
+                value: Column, out: str, bucket_of, rank_col: str = "__asof_rank",
+                distinct_on: Sequence[str] = ()) -> DataFrame:
     """As-of join: for each ``left`` row, ``value`` of the ``right`` row of the
     same ``by`` group that is latest in ``order`` among those at or before it.
 
     Right rows win ties with left rows (``order`` equal). ``bucket_of`` maps a
     DataFrame holding the order columns to its bucket column. ``value`` is an
     expression over ``right``'s columns; ``out`` is NULL when no right row
-    precedes.
+    precedes. ``distinct_on`` drops redelivered copies of either side inside
+    the scan (see ``scan_before``).
     """
     r = right.withColumn(_VALUE + "_r", value).withColumn(rank_col, F.lit(0))
     l = left.withColumn(rank_col, F.lit(1)).withColumn("__asof_left", F.lit(True))
     both = l.unionByName(r.withColumn("__asof_left", F.lit(False)), allowMissingColumns=True)
     scanned = scan_before(both, by, [*order, rank_col], F.col(_VALUE + "_r"), out,
-                          bucket_of(both), how="last", inclusive=True)
+                          bucket_of(both), how="last", inclusive=True,
+                          distinct_on=[*distinct_on, rank_col] if distinct_on else ())
     return (scanned.where(F.col("__asof_left"))
             .drop("__asof_left", rank_col, _VALUE + "_r"))
 

@@ -17,15 +17,17 @@ from .scans import auto_bucket_seconds, previous_row, scan_before
 
 
 def sessionize(df: DataFrame, by: Sequence[str], order: Sequence[str], ts: str,
-               gap_seconds: int, bucket_seconds: int | None = None) -> DataFrame:
+               gap_seconds: int, bucket_seconds: int | None = None,
+               distinct_on: Sequence[str] = ()) -> DataFrame:
     """Add ``session_start``: the time of the first event of each event's session.
 
-    ``bucket_seconds`` defaults to a width sized from the busiest group.
+    ``bucket_seconds`` defaults to a width sized from the busiest group;
+    ``distinct_on`` (a record id) drops redelivered copies in the first scan.
     """
     if bucket_seconds is None:
         bucket_seconds = auto_bucket_seconds(df, by, ts)
     bucket = time_bucket(F.col(ts), bucket_seconds)
-    with_prev = previous_row(df, by, order, [ts], "__prev", bucket)
+    with_prev = previous_row(df, by, order, [ts], "__prev", bucket, distinct_on=distinct_on)
     gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("__prev")[ts])
     starts = with_prev.withColumn(
         "__starts", F.col("__prev").isNull() | (gap >= F.lit(gap_seconds * 1_000_000)))

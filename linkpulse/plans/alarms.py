@@ -108,11 +108,12 @@ def alarm_source_sessions(spark: SparkSession, data_dir: str,
     if bucket_seconds is None:
         from ..operators.scans import auto_bucket_seconds
         bucket_seconds = auto_bucket_seconds(read_feed(spark, data_dir, "alarm_feed"), [], "ts")
-    alarms = (distinct_within_feed(decoded_alarms(read_feed(spark, data_dir, "alarm_feed"))
-                                   .select("source", "partition", "offset", "ts", "out_topic"))
+    alarms = (decoded_alarms(read_feed(spark, data_dir, "alarm_feed"))
+              .select("source", "partition", "offset", "ts", "out_topic")
               .where(F.col("source").isNotNull())
               .withColumn("is_severe", (F.col("out_topic") == SEVERE_TOPIC).cast("int")))
-    sessions = sessionize(alarms, ["source"], ["ts", "partition", "offset"], "ts", gap_seconds, bucket_seconds)
+    sessions = sessionize(alarms, ["source"], ["ts", "partition", "offset"], "ts", gap_seconds, bucket_seconds,
+                          distinct_on=["partition", "offset"])
     return (sessions.groupBy("source", "session_start")
             .agg(F.max("ts").alias("last_ts"), F.count("*").alias("alarms"),
                  F.sum("is_severe").cast("bigint").alias("severe"))

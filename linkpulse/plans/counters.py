@@ -25,6 +25,10 @@ def counter_samples(spark: SparkSession, data_dir: str) -> DataFrame:
                                                          "counter_feed")))
 
 
+def counter_samples_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode_counters(accepted(read_feed(spark, data_dir, "counter_feed"), "counter_feed"))
+
+
 def counter_bucket_seconds(spark: SparkSession, data_dir: str) -> int:
     """Bucket width for per-series scans, sized from the busiest series.
 
@@ -36,15 +40,17 @@ def counter_bucket_seconds(spark: SparkSession, data_dir: str) -> int:
 
 
 def _with_previous(samples: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Previous sample of the series for every distinct sample; copies are
+    dropped inside the scan's shuffle rather than by a shuffle of their own."""
     return previous_row(samples, ["key"], SAMPLE_ORDER, ["ts", "bytes"], "prev",
-                        time_bucket(F.col("ts"), bucket_seconds))
+                        time_bucket(F.col("ts"), bucket_seconds), distinct_on=["partition", "offset"])
 
 
 def counter_resets(spark: SparkSession, data_dir: str,
                    bucket_seconds: int | None = None) -> DataFrame:
     """Samples whose byte count is below the series' previous sample."""
     bucket_seconds = bucket_seconds or counter_bucket_seconds(spark, data_dir)
-    s = _with_previous(counter_samples(spark, data_dir), bucket_seconds)
+    s = _with_previous(counter_samples_with_copies(spark, data_dir), bucket_seconds)
     return (s.where(F.col("bytes") < F.col("prev.bytes"))
             .select("key", "partition", "offset", "ts", F.col("prev.bytes").alias("prev_bytes"), "bytes"))
 
@@ -54,7 +60,7 @@ def counter_delta_rates(spark: SparkSession, data_dir: str,
     """Bit rate between consecutive samples of a series; a falling count is a
     restart from zero, so the new count is the growth."""
     bucket_seconds = bucket_seconds or counter_bucket_seconds(spark, data_dir)
-    s = _with_previous(counter_samples(spark, data_dir), bucket_seconds)
+    s = _with_previous(counter_samples_with_copies(spark, data_dir), bucket_seconds)
     delta = F.when(F.col("bytes") - F.col("prev.bytes") >= 0,
                    F.col("bytes") - F.col("prev.bytes")).otherwise(F.col("bytes"))
     seconds = (F.unix_micros(F.col("ts")) - F.unix_micros(F.col("prev.ts"))) / F.lit(1e6)
@@ -72,17 +78,18 @@ def latest_counter_reading(samples: DataFrame) -> DataFrame:
 
 
 def latest_counter_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_counter_reading(counter_samples(spark, data_dir))
+    return latest_counter_reading(counter_samples_with_copies(spark, data_dir))
 
 
 def label_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose key differs from ``link-class-direction-`` built from the
     payload labels (a missing label written ``null``)."""
-    s = counter_samples(spark, data_dir)
+    s = counter_samples_with_copies(spark, data_dir)
     expected = F.concat(*[F.concat(F.coalesce(F.col(c), F.lit("null")), F.lit("-"))
                           for c in ("link", "trafficClass", "direction")])
-    return (s.withColumn("expected", expected).where(F.col("key") != F.col("expected"))
-            .select("partition", "offset", "key", "expected"))
+    mismatches = (s.withColumn("expected", expected).where(F.col("key") != F.col("expected"))
+                  .select("partition", "offset", "key", "expected"))
+    return distinct_within_feed(mismatches)
 
 
 def distinct_series_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

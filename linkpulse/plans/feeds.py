@@ -93,10 +93,10 @@ def late_arrivals(spark: SparkSession, data_dir: str, offset_bucket: int = OFFSE
     computed by a bucketed scan over offset ranges so that a partition with
     most of the records still spreads over many tasks.
     """
-    env = distinct_records(all_envelopes(spark, data_dir).select("topic", "partition", "offset", "ts"))
+    env = all_envelopes(spark, data_dir).select("topic", "partition", "offset", "ts")
     bucket = F.floor(F.col("offset") / F.lit(offset_bucket))
     scanned = scan_before(env, ["topic", "partition"], ["offset"], F.col("ts"), "newest_before",
-                          bucket, how="max", inclusive=False)
+                          bucket, how="max", inclusive=False, distinct_on=["offset"])
     lateness_us = F.unix_micros(F.col("newest_before")) - F.unix_micros(F.col("ts"))
     return (scanned.where(F.col("newest_before") > F.col("ts"))
             .select("topic", "partition", "offset", "ts",

@@ -45,6 +45,12 @@ def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_routes(accepted(read_feed(spark, data_dir, "route_feed"), "route_feed"))
 
 
+def traffic_messages_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted traffic messages, decoded; redelivered copies still present
+    (the as-of scans drop them inside their own shuffle)."""
+    return decode_traffic(accepted(read_feed(spark, data_dir, "traffic_feed"), "traffic_feed"))
+
+
 def traffic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct accepted traffic messages."""
     return distinct_within_feed(decode_traffic(accepted(read_feed(spark, data_dir, "traffic_feed"),
@@ -85,7 +91,8 @@ def attach_snapshot(traffic: DataFrame, capacity: DataFrame,
                             F.struct("partition", "offset", "entries").alias("__snap"))
     left = traffic.withColumn("rank", F.lit(TRAFFIC_RANK))
     return asof_latest(left, right, ["spoke"], ["ts", "rank", "partition", "offset"],
-                       F.col("__snap"), "snapshot", _bucketer(bucket_seconds)).drop("rank", "__snap")
+                       F.col("__snap"), "snapshot", _bucketer(bucket_seconds),
+                       distinct_on=["rank", "partition", "offset"]).drop("rank", "__snap")
 
 
 def attach_routes(links: DataFrame, route_entries: DataFrame,
@@ -99,7 +106,8 @@ def attach_routes(links: DataFrame, route_entries: DataFrame,
                                  F.struct("dscps").alias("__route"))
     left = links.withColumn("rank", F.lit(TRAFFIC_RANK)).withColumn("pos", F.col("link_pos"))
     joined = asof_latest(left, right, ["spoke", "link"], ["ts", "rank", "partition", "offset", "pos"],
-                         F.col("__route"), "__found", _bucketer(bucket_seconds))
+                         F.col("__route"), "__found", _bucketer(bucket_seconds),
+                         distinct_on=["rank", "partition", "offset", "pos"])
     return (joined.withColumn("routed", F.col("__found").isNotNull())
             .withColumn("dscps", F.coalesce(F.col("__found.dscps"), F.array().cast("array<string>")))
             .drop("rank", "pos", "__route", "__found"))
@@ -109,7 +117,7 @@ def routed_links(spark: SparkSession, data_dir: str,
                  bucket_seconds: int | None = None) -> DataFrame:
     """Link entries of distinct traffic messages with their routed codes."""
     bucket_seconds = _resolve_bucket(spark, data_dir, bucket_seconds)
-    links = traffic_link_rows(traffic_messages(spark, data_dir))
+    links = traffic_link_rows(traffic_messages_with_copies(spark, data_dir))
     routes = route_entry_rows(route_messages(spark, data_dir))
     return attach_routes(links, routes, bucket_seconds)
 
@@ -120,8 +128,8 @@ def profile_links(spark: SparkSession, data_dir: str, total: str = "sum",
     quantity of its channel group; messages without links keep one row with
     NULL ``link_pos`` so that they still yield a profile."""
     bucket_seconds = _resolve_bucket(spark, data_dir, bucket_seconds)
-    traffic = attach_snapshot(traffic_messages(spark, data_dir), capacity_messages(spark, data_dir),
-                              bucket_seconds)
+    traffic = attach_snapshot(traffic_messages_with_copies(spark, data_dir),
+                              capacity_messages(spark, data_dir), bucket_seconds)
     exploded = traffic.select("spoke", "partition", "offset", "ts", "snapshot",
                               F.posexplode_outer("links").alias("link_pos", "entry")) \
         .select("spoke", "partition", "offset", "ts", "snapshot", "link_pos",
@@ -241,7 +249,7 @@ def traffic_capacity_asof(spark: SparkSession, data_dir: str,
                           bucket_seconds: int | None = None) -> DataFrame:
     """The capacity message in force for each traffic message."""
     bucket_seconds = _resolve_bucket(spark, data_dir, bucket_seconds)
-    t = attach_snapshot(traffic_messages(spark, data_dir).drop("links"),
+    t = attach_snapshot(traffic_messages_with_copies(spark, data_dir).drop("links"),
                         capacity_messages(spark, data_dir), bucket_seconds)
     return t.select("spoke", "partition", "offset", "ts",
                     F.col("snapshot.partition").alias("cap_partition"),

@@ -195,8 +195,9 @@ def class_mir_breaches(spark: SparkSession, data_dir: str, bucket_seconds: int =
     from ..operators.scans import asof_latest
     from ..functions.rates import time_bucket
     from ..operators.decode import traffic_class_rows
-    from ..plans.profile import traffic_messages
-    classes = traffic_class_rows(traffic_messages(spark, data_dir)).where(F.col("name").isNotNull())
+    from ..plans.profile import traffic_messages_with_copies
+    # Copies are harmless: the per-message grouping below keeps one row per class name.
+    classes = traffic_class_rows(traffic_messages_with_copies(spark, data_dir)).where(F.col("name").isNotNull())
     first = (classes.groupBy("partition", "offset", "ts", "link", "name")
              .agg(F.min_by("mir", F.struct("link_pos", "class_pos")).alias("mir")))
     right = first.select("link", F.col("name").alias("trafficClass"), "ts", F.lit(0).alias("rank"),
