@@ -8,8 +8,9 @@ until a job needs it unnested.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from ..functions.cache import per_context
 from ..functions.json_fields import (as_array, as_boolean, as_integer, as_string, code_text,
                                      field, lenient_double)
 
@@ -24,9 +25,13 @@ TRAFFIC_CLASS = "struct<name:string,cir:double,mir:double,expression:string>"
 def decode_alarms(df: DataFrame) -> DataFrame:
     """Alarm payload fields, each the string as sent (NULL if absent, null or
     not a string) and ``suppress`` as a boolean."""
+    return df.select("key", "value", "partition", "offset", "ts", *_alarm_columns())
+
+
+@per_context
+def _alarm_columns() -> tuple:
     P = _payload()
-    return df.select(
-        "key", "value", "partition", "offset", "ts",
+    return (
         as_string(field(P, "id")).alias("alarm_id"),
         as_string(field(P, "source")).alias("source"),
         as_string(field(P, "name")).alias("name"),
@@ -40,9 +45,13 @@ def decode_alarms(df: DataFrame) -> DataFrame:
 
 def decode_counters(df: DataFrame) -> DataFrame:
     """Counter samples: labels as sent and the cumulative byte count."""
+    return df.select("key", "partition", "offset", "ts", *_counter_columns())
+
+
+@per_context
+def _counter_columns() -> tuple:
     P = _payload()
-    return df.select(
-        "key", "partition", "offset", "ts",
+    return (
         as_string(field(P, "trafficClass")).alias("trafficClass"),
         as_string(field(P, "link")).alias("link"),
         as_string(field(P, "direction")).alias("direction"),
@@ -53,13 +62,17 @@ def decode_counters(df: DataFrame) -> DataFrame:
 
 def decode_capacity(df: DataFrame) -> DataFrame:
     """Capacity snapshots: one row per message with its entries in order."""
+    return df.select("spoke", "partition", "offset", "ts", _capacity_entries())
+
+
+@per_context
+def _capacity_entries() -> Column:
     P = _payload()
     entries = F.transform(
         as_array(P),
         lambda e: F.struct(as_string(field(e, "linkname")).alias("linkname"),
                            lenient_double(field(e, "avaiableIPrate")).alias("rate")))
-    return df.select("spoke", "partition", "offset", "ts",
-                     entries.cast(f"array<{CAPACITY_ENTRY}>").alias("entries"))
+    return entries.cast(f"array<{CAPACITY_ENTRY}>").alias("entries")
 
 
 def decode_routes(df: DataFrame) -> DataFrame:
@@ -67,19 +80,29 @@ def decode_routes(df: DataFrame) -> DataFrame:
 
     A message whose ``links`` is null names no link (empty array).
     """
+    return df.select("spoke", "partition", "offset", "ts", *_route_columns())
+
+
+@per_context
+def _route_columns() -> tuple:
     P = _payload()
     links = F.transform(
         as_array(field(P, "links")),
         lambda e: F.struct(as_string(field(e, "key")).alias("link"),
                            F.transform(as_array(field(e, "dscp_value")), code_text).alias("dscps")))
-    return df.select("spoke", "partition", "offset", "ts",
-                     as_integer(field(P, "seq")).alias("seq"),
-                     F.coalesce(links, F.array()).cast(f"array<{ROUTE_LINK}>").alias("links"))
+    return (as_integer(field(P, "seq")).alias("seq"),
+            F.coalesce(links, F.array()).cast(f"array<{ROUTE_LINK}>").alias("links"))
 
 
 def decode_traffic(df: DataFrame) -> DataFrame:
     """Traffic messages: per link entry its classes (rates in Mbit/s), in order."""
+    return df.select("spoke", "partition", "offset", "ts", _traffic_links())
+
+
+@per_context
+def _traffic_links() -> Column:
     P = _payload()
+
     def klass(c):
         return F.struct(as_string(field(c, "name")).alias("name"),
                         lenient_double(field(c, "cir")).alias("cir"),
@@ -90,9 +113,7 @@ def decode_traffic(df: DataFrame) -> DataFrame:
         as_array(P),
         lambda e: F.struct(as_string(field(e, "link")).alias("link"),
                            F.transform(as_array(field(e, "trafficclass")), klass).alias("classes")))
-    return df.select("spoke", "partition", "offset", "ts",
-                     links.cast(f"array<struct<link:string,classes:array<{TRAFFIC_CLASS}>>>")
-                     .alias("links"))
+    return links.cast(f"array<struct<link:string,classes:array<{TRAFFIC_CLASS}>>>").alias("links")
 
 
 def _explode_positions(df: DataFrame, array_col: str, pos: str, elem: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ..functions.cache import per_context
 from ..functions.json_fields import as_array, field, has_field, is_kind, parse_payload
 
 NUMERIC_KINDS = ("number", "string", "boolean")
@@ -89,11 +90,20 @@ def reject_reason(feed: str, key: Column, value: Column, payload: Column) -> Col
     return reason
 
 
+@per_context
+def _payload_column() -> Column:
+    return parse_payload(F.col("value"))
+
+
+@per_context
+def _reason_column(feed: str) -> Column:
+    return reject_reason(feed, F.col("key"), F.col("value"), F.col("payload"))
+
+
 def with_validation(df: DataFrame, feed: str) -> DataFrame:
     """Add ``payload`` (VARIANT) and ``reject_reason`` to a feed envelope."""
-    return (df.withColumn("payload", parse_payload(F.col("value")))
-              .withColumn("reject_reason",
-                          reject_reason(feed, F.col("key"), F.col("value"), F.col("payload"))))
+    return (df.withColumn("payload", _payload_column())
+              .withColumn("reject_reason", _reason_column(feed)))
 
 
 def keep_where(df: DataFrame, cond: Column) -> DataFrame:
