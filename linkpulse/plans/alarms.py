@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ..functions.json_fields import as_string, field, has_field, kind, parse_payload
+from ..functions.json_fields import as_string, field, kind, parse_payload
 from ..functions.rates import floor_time
 from ..operators.decode import decode_alarms
 from ..operators.records import distinct_within_feed

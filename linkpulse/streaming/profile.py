@@ -24,7 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..operators.decode import (CAPACITY_ENTRY, ROUTE_LINK, TRAFFIC_CLASS, decode_capacity,
+from ..operators.decode import (CAPACITY_ENTRY, TRAFFIC_CLASS, decode_capacity,
                                 decode_routes, decode_traffic)
 from ..operators.validation import accepted
 from ..plans.profile import CAPACITY_RANK, PROFILE_COLUMNS, ROUTES_RANK, TRAFFIC_RANK

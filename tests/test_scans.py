@@ -50,3 +50,13 @@ def test_asof_right_wins_ties(spark):
                       lambda df: F.floor(F.col("t") / 3))
     got = sorted((r.o, r.found) for r in out.collect())
     assert got == [(1, "x"), (2, "y"), (3, None), (4, "z")]
+
+
+def test_bucket_width_follows_busiest_group(spark):
+    from linkpulse.operators.scans import auto_bucket_seconds
+    # 600 rows per minute for one group, 6 for another, over ten minutes.
+    rows = [("hot", i * 100_000) for i in range(6000)] + [("cold", i * 10_000_000) for i in range(60)]
+    df = spark.createDataFrame(rows, "g string, us long").selectExpr("g", "timestamp_micros(us) AS ts")
+    assert auto_bucket_seconds(df, ["g"], "ts", target_rows=600) == 60
+    assert auto_bucket_seconds(df, ["g"], "ts", target_rows=100) == 10
+    assert auto_bucket_seconds(df, ["g"], "ts", target_rows=10**9) == 86400
