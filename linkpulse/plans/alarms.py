@@ -16,7 +16,7 @@ from ..functions.rates import floor_time
 from ..operators.decode import decode_alarms
 from ..operators.records import distinct_within_feed
 from ..operators.sessions import sessionize
-from ..operators.validation import accepted
+from ..operators.validation import accepted, keep_where
 from ..sources.feeds import read_feed
 from ..sources.sinks import write_partitioned
 from ..session import new_run_dir
@@ -89,7 +89,7 @@ def alarm_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def alarm_severity_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct severity value carried by alarm objects, with counts."""
     env = read_feed(spark, data_dir, "alarm_feed").withColumn("payload", parse_payload(F.col("value")))
-    objects = env.where(kind(F.col("payload")) == "object")
+    objects = keep_where(env, kind(F.col("payload")) == "object")
     sev = field(F.col("payload"), "severity")
     return (objects.select("partition", "offset", as_string(sev).alias("severity"),
                            sev.isNotNull().alias("present"))
