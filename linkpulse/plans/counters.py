@@ -128,3 +128,18 @@ def latest_counter_table(spark: SparkSession, data_dir: str, table_path: str | N
     path = table_path or new_run_dir(spark, "latest_counter_per_series") + "/table"
     upsert(latest_counter_per_series(spark, data_dir), path)
     return read_latest(spark, path, ["key"], SAMPLE_ORDER)
+
+
+def counter_silences(spark: SparkSession, data_dir: str, min_gap_seconds: int = 60,
+                     bucket_seconds: int | None = None) -> DataFrame:
+    """Spans in which a counter series sent no sample for at least
+    ``min_gap_seconds``, to tell silent links and sessions that ended from
+    idle ones. One row per gap between consecutive distinct samples of a key:
+    key, gap_start (the earlier sample's time), gap_end (the later one's),
+    gap_seconds."""
+    bucket_seconds = bucket_seconds or counter_bucket_seconds(spark, data_dir)
+    s = _with_previous(counter_samples_with_copies(spark, data_dir), bucket_seconds)
+    gap = (F.unix_micros(F.col("ts")) - F.unix_micros(F.col("prev.ts"))) / F.lit(1e6)
+    return (s.where(gap >= F.lit(float(min_gap_seconds)))
+            .select("key", F.col("prev.ts").alias("gap_start"), F.col("ts").alias("gap_end"),
+                    gap.alias("gap_seconds")))
