@@ -506,3 +506,25 @@ def capacity_rate_history_table(spark: SparkSession, data_dir: str) -> DataFrame
     """Write the capacity rate history with validity intervals as a table."""
     from ..sources.tables import materialize
     return materialize(spark, capacity_rate_history(spark, data_dir), "capacity_rate_history")
+
+
+def spoke_profile_headroom(spark: SparkSession, data_dir: str,
+                           bucket_seconds: int | None = None) -> DataFrame:
+    """Capacity left per site and UTC hour after the committed rates of the
+    channel groups, for capacity planning.
+
+    Per traffic message with a snapshot: total = the snapshot's summed rate,
+    committed = the sum of its groups' (capped) committed rates, headroom =
+    total - committed. Per site and hour of the message time: messages, and
+    the smallest, mean and largest headroom. Both steps are partial
+    aggregates, so a busy site costs one row per task before each shuffle.
+    """
+    links = profile_links(spark, data_dir, bucket_seconds=bucket_seconds).where(F.col("has_capacity"))
+    per_message = (links.groupBy("spoke", "partition", "offset", "ts")
+                   .agg(F.first("total").alias("total"),
+                        F.sum(F.coalesce(F.col("cir"), F.lit(0.0))).alias("committed")))
+    from ..functions.rates import floor_time
+    return (per_message.withColumn("headroom", F.col("total") - F.col("committed"))
+            .groupBy("spoke", floor_time(F.col("ts"), 3600).alias("hour"))
+            .agg(F.count("*").alias("messages"), F.min("headroom").alias("min_headroom"),
+                 F.avg("headroom").alias("avg_headroom"), F.max("headroom").alias("max_headroom")))
