@@ -149,7 +149,9 @@ def link_utilization(spark: SparkSession, data_dir: str, bucket_seconds: int = 3
     """Share of a link's available rate used per direction and window.
 
     The rate is an as-of look-up by link name into the capacity entries at or
-    before the window start, whichever site sent them.
+    before the window start, whichever site sent them. Rows here are window
+    totals (at most 360 per link, direction and hour), so hourly scan
+    buckets are bounded by construction.
     """
     from ..operators.scans import asof_latest
     from ..plans.profile import capacity_messages
@@ -190,7 +192,8 @@ def class_mir_breaches(spark: SparkSession, data_dir: str, bucket_seconds: int =
 
     The profile is an as-of look-up by (link, class name) into the traffic
     messages at or before the window start; within a message the first class
-    of that name on that link counts.
+    of that name on that link counts. Rows are window results (at most 360
+    per series and hour), so hourly scan buckets are bounded by construction.
     """
     from ..operators.scans import asof_latest
     from ..functions.rates import time_bucket

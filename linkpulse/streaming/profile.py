@@ -5,9 +5,12 @@ A small per-site state function walks each site's new messages in order
 ``(ts, capacity before routes before traffic, partition, offset)``: capacity
 replaces the snapshot whole, routes upsert codes link by link, and every
 traffic message is emitted once with the snapshot and codes then in force.
-The profile arithmetic itself runs afterwards as Column expressions shared
-with the batch job. State never expires and emitted profiles are never
-revised; state and read positions are checkpointed.
+The profile arithmetic itself runs in each micro-batch's sink with the batch
+job's link-level functions (one column per quantity, then re-nesting), so
+both paths compute identical profiles. State never expires and emitted
+profiles are never revised; state and read positions are checkpointed. A
+site's new messages in one micro-batch are gathered in its group, so the
+trigger size bounds that group.
 
 Copies are dropped before the state function, and a message older than the
 state it would replace is ignored, so redelivery changes nothing.
