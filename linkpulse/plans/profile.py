@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..functions.cache import per_context
 from ..functions.rates import time_bucket
 from ..operators import profile as P
 from ..operators.decode import (decode_capacity, decode_routes, decode_traffic,
@@ -147,16 +148,30 @@ def group_columns(links: DataFrame, total: str = "sum") -> DataFrame:
     ``link``, ``classes``, ``dscps`` (codes routed to the link) and
     ``entries`` (the snapshot in force). Each quantity is its own column,
     computed once per row and reused by the ones after it."""
-    kept = P.kept_classes(P.with_class_pos(F.col("classes")), F.col("dscps"))
+    e = _group_expressions(total)
     return (links
-            .withColumn("kept", kept)
-            .withColumn("link_cir", P.link_cir(F.col("kept")))
-            .withColumn("link_mir", P.link_mir(F.col("kept")))
-            .withColumn("rate", P.link_rate(F.col("entries"), F.col("link")))
-            .withColumn("total", P.snapshot_total(F.col("entries"), total))
-            .withColumn("cir", P.capped(F.col("link_cir"), F.col("rate")))
-            .withColumn("mir", P.capped(F.col("link_mir"), F.col("rate")))
-            .withColumn("members", P.members(F.col("kept"), F.col("link_cir"), F.col("total"), F.col("rate"))))
+            .withColumn("kept", e["kept"])
+            .withColumn("link_cir", e["link_cir"])
+            .withColumn("link_mir", e["link_mir"])
+            .withColumn("rate", e["rate"])
+            .withColumn("total", e["total"])
+            .withColumn("cir", e["cir"])
+            .withColumn("mir", e["mir"])
+            .withColumn("members", e["members"]))
+
+
+@per_context
+def _group_expressions(total: str) -> dict:
+    return {
+        "kept": P.kept_classes(P.with_class_pos(F.col("classes")), F.col("dscps")),
+        "link_cir": P.link_cir(F.col("kept")),
+        "link_mir": P.link_mir(F.col("kept")),
+        "rate": P.link_rate(F.col("entries"), F.col("link")),
+        "total": P.snapshot_total(F.col("entries"), total),
+        "cir": P.capped(F.col("link_cir"), F.col("rate")),
+        "mir": P.capped(F.col("link_mir"), F.col("rate")),
+        "members": P.members(F.col("kept"), F.col("link_cir"), F.col("total"), F.col("rate")),
+    }
 
 
 def nest_profiles(links: DataFrame) -> DataFrame:
