@@ -94,3 +94,16 @@ def test_empty_message_and_repeated_link(spark, table_dir):
     assert [g.groupname for g in groups] == ["Newtec_1", "Newtec_1"]
     assert [g.cir for g in groups] == pytest.approx([500000.0, 600000.0])
     assert [g.channel_group[0].weight for g in groups] == pytest.approx([100 * 83908500 / 51636000] * 2)
+
+
+def test_wire_record_writes_null_spoke_and_weights(spark, table_dir):
+    t = _example()   # NULL spoke
+    t["capacity_feed"] = [_rec(1, 1, json.dumps([{"linkname": "Newtec_2", "avaiableIPrate": 32272500}]))]
+    (r,) = profile_wire_records(spark, table_dir(t)).collect()
+    doc = json.loads(r.wire_value)
+    assert r.wire_key == "channel_group_profile"
+    (entry,) = doc["changroup_profile"]
+    assert "spoke" in entry and entry["spoke"] is None
+    groups = {g["groupname"]: g for g in entry["channel_groups"]}
+    assert all("weight" in m and m["weight"] is None for m in groups["Newtec_1"]["channel_group"])
+    assert groups["Newtec_2"]["cir"] == pytest.approx(9450000.0)
