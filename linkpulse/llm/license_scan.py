@@ -20,6 +20,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from .columns import computed_once
+
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 RARE_WORDS = 3
 
@@ -147,10 +149,10 @@ def with_licences(docs: DataFrame, total: int, frequency: dict[str, int], text:
                       F.transform("_notices", lambda s: keys[s["template"]]["label"]))
     score = F.when(F.size("_phrases") > 0, 1.0).when(
         F.size("_notices") > 0, F.array_max(F.transform("_notices", share))).otherwise(0.0)
-    return rows.withColumn("licences", F.struct(
+    return rows.withColumn("licences", computed_once(F.struct(
         F.size(own).cast("long").alias("n_words"), F.col("_phrases").alias("phrases"),
         F.col("_notices").alias("notices"), F.array_sort(F.array_distinct(labels)).alias("labels"),
-        score.alias("score"))).drop("_words", "_phrases", "_starts", "_notices")
+        score.alias("score")))).drop("_words", "_phrases", "_starts", "_notices")
 
 
 def _position(template: Template) -> int:

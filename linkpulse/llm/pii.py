@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..sources.tables import materialize
+from .columns import computed_once
 
 #: A term's share of an entity's information from which it is sanitised.
 DISCLOSURE = 0.9
@@ -132,7 +133,7 @@ def with_spans(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     plain = docs.select(whole.alias("text"))
     terms = materialize(spark, disclosing_terms(plain, **limits), "disclosing-terms")
-    bare = F.transform(entities(whole), lambda s: F.struct(s["start"], s["kind"], s["end"]))
+    bare = computed_once(F.transform(entities(whole), lambda s: F.struct(s["start"], s["kind"], s["end"])))
     if terms.isEmpty():
         return docs.withColumn("spans", bare)
 

@@ -18,6 +18,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
+from .columns import computed_once
+
 SPACE = r"[\x20\x09-\x0D]+"
 #: Labelled documents the rules are learned from, about.
 SAMPLE_ROWS = 20_000
@@ -70,7 +72,7 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
             struct(p + 3 as upto, a.n + p + 3 - greatest(a.upto, p) as n), a -> a.n)""").alias("n_repeat_words"),
         F.regexp_count(whole, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
         F.regexp_count(whole, F.lit("[!?]")).cast("long").alias("n_exclaims"))
-    return rows.withColumn("stats", stats).drop("_words", "_mask", "_windows", "_repeats", "_lines")
+    return rows.withColumn("stats", computed_once(stats)).drop("_words", "_mask", "_windows", "_repeats", "_lines")
 
 
 def base_failed(stats: Column) -> Column:
