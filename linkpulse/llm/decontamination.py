@@ -37,25 +37,30 @@ BLOCK_ITEMS = 20_000
 _SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
 
 
-def _shingles(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The shingle hashes of each text in order of place, repeats included."""
+def _shingles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For slices of texts: all shingle hashes in order of place, and each text's offsets in them."""
     data, offsets = text_bytes(pc.utf8_lower(texts))
     for i, j in slices(offsets):
         words, at = word_hashes(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], letters_only=True)
         runs = shingle_hashes(words)
-        for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
-            yield runs[a:max(a, b - SHINGLE_WORDS + 1)]
+        text = np.repeat(np.arange(j - i), np.diff(at))[:len(runs)]
+        own = np.arange(len(runs)) + SHINGLE_WORDS <= at[text + 1]
+        yield runs[own], np.searchsorted(text[own], np.arange(j - i + 1))
 
 
-def _window_minima(runs: np.ndarray, seed: np.uint64, steps: list[int]) -> dict[int, np.ndarray]:
-    """For each step: the least hash of every window of three steps' length."""
-    hashed = (runs ^ seed) * np.uint64(0x9E3779B97F4A7C15)
-    out = {}
+def _hashed(runs: np.ndarray, seed: np.uint64) -> np.ndarray:
+    return (runs ^ seed) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def _window_minima(hashed: np.ndarray, steps: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each step, ascending powers of two: the least hash of every window of three steps' length."""
+    blocks, length = hashed, 1
     for step in steps:
-        blocks = np.minimum.reduceat(hashed, np.arange(0, len(hashed), step))
+        if step > length:
+            blocks = np.minimum.reduceat(blocks, np.arange(0, len(blocks), step // length))
+            length = step
         padded = np.concatenate([blocks, np.repeat(blocks[-1:], 2)])
-        out[step] = np.minimum(np.minimum(padded[:-2], padded[1:-1]), padded[2:])
-    return out
+        yield step, np.minimum(np.minimum(padded[:-2], padded[1:-1]), padded[2:])
 
 
 class ItemIndex:
@@ -68,29 +73,36 @@ class ItemIndex:
             step = 1 << max(0, (len(shingles) - 1).bit_length() - 1)
             table = self.tables.setdefault(step, [{} for _ in _SEEDS])
             for seed, keys in zip(_SEEDS, table):
-                keys.setdefault(int(((shingles ^ seed) * np.uint64(0x9E3779B97F4A7C15)).min()), []).append(place)
+                keys.setdefault(int(_hashed(shingles, seed).min()), []).append(place)
         self.steps = sorted(self.tables)
         self.keys = {step: [np.array(sorted(keys), dtype=np.uint64) for keys in table]
                      for step, table in self.tables.items()}
 
-    def found_in(self, runs: np.ndarray, containment: float) -> Iterator[tuple[int, int, int]]:
-        """Item id, shared shingles and item shingles of each contained item."""
+    def found_in(self, runs: np.ndarray, at: np.ndarray, containment: float) -> Iterator[tuple[int, int, int, int]]:
+        """Text number, item id, shared shingles and item shingles of each contained item.
+
+        Windows run across the texts of a slice; one that touches several
+        texts proposes its items for each of them.
+        """
         if not len(runs) or not self.steps:
             return
-        hits: set[int] = set()
+        hits: set[tuple[int, int]] = set()
         for h, seed in enumerate(_SEEDS):
-            for step, minima in _window_minima(runs, seed, self.steps).items():
+            for step, minima in _window_minima(_hashed(runs, seed), self.steps):
                 keys = self.keys[step][h]
-                at = np.minimum(np.searchsorted(keys, minima), len(keys) - 1)
-                for key in minima[keys[at] == minima].tolist():
-                    hits.update(self.tables[step][h][key])
-        if hits:
-            own = np.unique(runs)
-            for place in sorted(hits):
-                item, shingles = self.items[place]
-                shared = int(np.isin(shingles, own, assume_unique=True).sum())
-                if shared >= containment * len(shingles):
-                    yield item, shared, len(shingles)
+                near = np.minimum(np.searchsorted(keys, minima), len(keys) - 1)
+                for window in np.flatnonzero(keys[near] == minima).tolist():
+                    first = int(np.searchsorted(at, window * step, side="right")) - 1
+                    last = int(np.searchsorted(at, min((window + 3) * step, len(runs)), side="left"))
+                    hits.update((t, place) for t in range(first, last) for place in self.tables[step][h][int(minima[window])])
+        text, own = -1, runs[:0]
+        for t, place in sorted(hits):
+            if t != text:
+                text, own = t, np.unique(runs[at[t]:at[t + 1]])
+            item, shingles = self.items[place]
+            shared = int(np.isin(shingles, own, assume_unique=True).sum())
+            if shared >= containment * len(shingles):
+                yield t, item, shared, len(shingles)
 
 
 def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -106,8 +118,10 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", t
         def matches(batches):
             index = ItemIndex(block.value)
             for batch in batches:
-                rows = [(doc, *hit) for doc, runs in zip(batch["doc_id"].to_pylist(), _shingles(batch["text"]))
-                        for hit in index.found_in(runs, containment)]
+                ids, rows, done = batch["doc_id"].to_pylist(), [], 0
+                for runs, at in _shingles(batch["text"]):
+                    rows += [(ids[done + t], *hit) for t, *hit in index.found_in(runs, at, containment)]
+                    done += len(at) - 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[k] for r in rows], type=pa.int64()) for k in range(4)],
                     names=["doc_id", "item_id", "shared", "item_shingles"])
@@ -118,8 +132,9 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", t
     block: list[tuple[int, str]] = []
 
     def with_block(found: DataFrame | None) -> DataFrame:
-        hashed = zip([i for i, _ in block], _shingles(pa.array([t for _, t in block], type=pa.string())))
-        more = search(spark.sparkContext.broadcast(list(hashed)))
+        parts = [runs[a:b] for runs, at in _shingles(pa.array([t for _, t in block], type=pa.string()))
+                 for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+        more = search(spark.sparkContext.broadcast([(i, s) for (i, _), s in zip(block, parts)]))
         return found.unionAll(more) if found else more
 
     for row in rows.toLocalIterator():
