@@ -118,7 +118,7 @@ def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, least_line
     if wanted <= BROADCAST_ROWS:
         terms = F.broadcast(terms)
     counts = (lines.select(F.xxhash64("line").alias("id"), F.explode(_words(F.col("line"))).alias("term"))
-              .join(terms, "term").distinct().groupBy("term").agg(F.count("*").alias("term_lines")))
+              .join(terms, "term").groupBy("term").agg(F.approx_count_distinct("id", 0.02).alias("term_lines")))
     total = float(lines.agg(F.approx_count_distinct("line")).first()[0])
     own = F.log2(F.greatest(total / F.col("value_lines"), F.lit(1.0)))
     shared = F.log2(total * F.col("both") / (F.col("term_lines") * F.col("value_lines")))
