@@ -15,7 +15,9 @@ are probed by binary search in the other set's sorted shingles.
 3. Pairs are checked by a bound from parity bitmaps, which never loses a link,
    and then exactly. Links make components.
 4. Inside lists with more members than hubs, members of different components
-   are still compared, so no link between components is missed.
+   are still compared, so no link between components is missed. Shingles that
+   no other set has bound how alike two members can be, which spares most of
+   these pairs; the sets with the fewest such shingles make the best hubs.
 
 Copies (equal sets) share one node throughout and are never paired. A node is
 a 64-bit hash of its set.
@@ -46,7 +48,7 @@ SAMPLE_EVERY, SAMPLE_SEEN = 8, 4
 LONG_LISTS = 1 << 17
 HUBS, LONG_LIST_HUBS = 8, 48
 #: Postings that one task merges in memory.
-TASK_POSTINGS = 2_000_000
+TASK_POSTINGS = 500_000
 #: Rows of two integers that may be sent to every task; larger tables are shuffled.
 BROADCAST_ROWS = 500_000
 
@@ -111,17 +113,18 @@ def _sets(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -> Dat
 
 def _merged_lists(percent: int) -> Callable:
     """Merge the postings of one task: pairs of a hub and a member (``shingle``
-    null), and the postings of lists that have members left to compare."""
+    null), the postings of lists that have members left to compare (``b``
+    null), and for sets with long lists how many short ones are theirs alone
+    (both null)."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[b[k].to_numpy() for k in range(3)] for b in batches]
+        parts = [[b[k].to_numpy(zero_copy_only=False) for k in range(4)] for b in batches]
         if not parts:
             return
-        shingle, node, size = (np.concatenate(x) for x in zip(*parts))
+        shingle, node, size, often = (np.concatenate(x) for x in zip(*parts))
+        del parts
         order = np.lexsort((node, shingle))
-        shingle, node, size = shingle[order], node[order], size[order]
-        new = np.ones(len(node), dtype=bool)
-        new[1:] = (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])
-        shingle, node, size = shingle[new], node[new], size[new]
+        order = order[np.r_[True, (np.diff(shingle[order]) != 0) | (np.diff(node[order]) != 0)]]
+        shingle, node, size, often = shingle[order], node[order], size[order], often[order]
         first = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
         length = np.diff(np.r_[first, len(shingle)])
         start, rank = np.repeat(first, length), np.arange(len(shingle)) - np.repeat(first, length)
@@ -138,7 +141,9 @@ def _merged_lists(percent: int) -> Callable:
         new = np.ones(len(a), dtype=bool)
         new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
         left = np.repeat(length > HUBS + 1, length)
-        for x, y, z, w in ((None, a[new], b[new], None), (shingle[left], node[left], None, size[left])):
+        alone, times = np.unique(node[np.repeat(length == 1, length) & often], return_counts=True)
+        for x, y, z, w in ((None, a[new], b[new], None), (shingle[left], node[left], None, size[left]),
+                           (None, alone, None, times)):
             for i in range(0, len(y), 100_000):
                 yield pa.RecordBatch.from_arrays(
                     [pa.nulls(len(y[i:i + 100_000]), t) if v is None else pa.array(v[i:i + 100_000], type=t)
@@ -243,8 +248,11 @@ def connected(edges: DataFrame) -> DataFrame:
         seen = state
 
 
-def _fits(a: Column, b: Column, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _may_link(percent: int) -> Column:
+    """Whether members ``x`` and ``y`` of a list can be similar by their sizes and lone shingles."""
+    a, b = F.col("x.size"), F.col("y.size")
+    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (
+        (100 + percent) * (F.col("x.alone") + F.col("y.alone")) <= (100 - percent) * (a + b))
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
@@ -257,33 +265,40 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        F.xxhash64(F.col(text).cast("string")).alias("text_hash"))
     sets = materialize(spark, _sets(docs, _frequent(docs, size), size, percent), "jaccard-sets")
     total = sets.agg(F.sum(F.size("short"))).first()[0] or 0
-    posted = sets.select(F.explode("short").alias("shingle"), "node", "size")
+    posted = sets.select(F.explode("short").alias("shingle"), "node", "size", (F.size("long") > 0).alias("often"))
     merged = materialize(spark, posted.repartition(max(1, -(-total // TASK_POSTINGS), spark.sparkContext.defaultParallelism),
                                                    "shingle").mapInArrow(
         _merged_lists(percent), "shingle long, a long, b long, size int"), "jaccard-lists")
 
-    # Sets of frequent shingles only: each meets the hubs of its first long list.
-    often = sets.select(F.explode("long").alias("shingle"), "node", "size").distinct()
-    counts = often.groupBy("shingle").agg(F.count("*").alias("n"))
-    draw = F.shiftrightunsigned(F.xxhash64("node"), 11) / float(1 << 53)
-    hubs = often.join(counts, "shingle").where(draw < LONG_LIST_HUBS / F.col("n"))
-    first = sets.where(F.size("long") > 0).select(F.col("long")[0].alias("shingle"), "node", "size").distinct()
-    met = first.alias("x").join(hubs.alias("h"), "shingle").where(
-        (F.col("x.node") != F.col("h.node")) & _fits(F.col("x.size"), F.col("h.size"), percent))
-    pairs = merged.where("shingle is null").select("a", "b").unionAll(met.select("x.node", "h.node"))
+    # Sets that are mostly frequent shingles: each meets the hubs of its first long list.
+    alone = merged.where("shingle is null and b is null").groupBy(F.col("a").alias("node")).agg(F.sum("size").alias("alone"))
+    often = (sets.where(F.size("long") > 0).select("node", "size", "long").dropDuplicates(["node"])
+             .join(alone, "node", "left").withColumn("alone", F.coalesce("alone", F.lit(0))))
+    often = materialize(spark, often.select(F.posexplode("long").alias("at", "shingle"), "node", "size", "alone"), "jaccard-often")
+    # Ordered by lone shingles, then at random; the quantile makes about the wanted number of hubs.
+    order = F.col("alone") + F.shiftrightunsigned(F.xxhash64("node"), 11) / float(1 << 53)
+    shares = F.array(*[F.lit(2.0 ** -k) for k in range(30)])
+    limits = often.groupBy("shingle").agg(F.count("*").alias("n"), F.percentile_approx(order, shares, 10_000).alias("limits"))
+    limits = limits.select("shingle", F.get("limits", F.least(F.lit(29), F.greatest(F.lit(0), F.floor(
+        F.log2(F.col("n") / LONG_LIST_HUBS)).cast("int")))).alias("limit"))
+    hubs = often.join(limits, "shingle").where(order <= F.col("limit"))
+    first = often.where("at = 0")
+    met = first.alias("x").join(hubs.alias("y"), "shingle").where((F.col("x.node") != F.col("y.node")) & _may_link(percent))
+    pairs = merged.where("b is not null").select("a", "b").unionAll(met.select("x.node", "y.node"))
     verifier = _Verifier(docs, sets, size, percent)
     links = materialize(spark, verifier.links(_once(pairs)), "jaccard-links")
     roots = connected(links)
 
     # What hubs have not joined: members of one list in different components.
-    members = (merged.where("shingle is not null").select("shingle", F.col("a").alias("node"), "size").unionAll(often)
+    members = (merged.where("shingle is not null").select("shingle", F.col("a").alias("node"), "size", F.lit(0).alias("alone"))
+               .unionAll(often.select("shingle", "node", "size", "alone"))
                .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     sizes = members.groupBy("shingle", "root").agg(F.count("*").alias("n"))
     main = sizes.groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("parts"))
     members = materialize(spark, members.join(main.where("parts > 1"), "shingle"), "jaccard-members")
     x, y = members.where("root <> main").alias("x"), members.alias("y")
     apart = x.join(y, "shingle").where(
-        (F.col("x.root") != F.col("y.root")) & _fits(F.col("x.size"), F.col("y.size"), percent)
+        (F.col("x.root") != F.col("y.root")) & _may_link(percent)
         & ((F.col("y.root") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))))
     more = verifier.links(_once(apart.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))))
     roots = connected(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(more))
