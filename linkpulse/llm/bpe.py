@@ -23,6 +23,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
@@ -31,6 +32,8 @@ from .shingles import slices
 
 PIECE_CHARS = 1 << 15
 WINDOW_CHARS = 64
+#: Text encoded in one call: the tokenizer needs about fifty times as much memory.
+CALL_CHARS = 1 << 18
 AGREEING_TOKENS = 4
 
 
@@ -139,10 +142,11 @@ def encoder(spark: SparkSession, path: str | None = None,
     @arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         coder = tree_encoder(definition.value, piece_chars)
-        sizes = np.cumsum([0, *(len(t) if t else 0 for t in texts.to_pylist())])
+        texts = texts.fill_null("")
+        sizes = np.concatenate([[0], np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False))])
         out = []
-        for i, j in slices(sizes):
-            out += [ids.astype("<u4").tobytes() for ids in coder.encode([t or "" for t in texts[i:j].to_pylist()])]
+        for i, j in slices(sizes, CALL_CHARS):
+            out += [ids.astype("<u4").tobytes() for ids in coder.encode(texts[i:j].to_pylist())]
         return pa.array(out, type=pa.binary())
 
     # Taken as non-deterministic, it runs once per row however many columns use the ids.
