@@ -15,9 +15,8 @@ are probed by binary search in the other set's sorted shingles.
 3. Pairs are checked by a bound from parity bitmaps, which never loses a link,
    and then exactly. Links make components.
 4. Inside lists with more members than hubs, members of different components
-   are still compared, so no link between components is missed. Shingles that
-   no other set has bound how alike two members can be, which spares most of
-   these pairs; the sets with the fewest such shingles make the best hubs.
+   are still compared, so no link between components is missed. The join
+   itself applies the bound from a short bitmap, which spares most pairs.
 
 Copies (equal sets) share one node throughout and are never paired. A node is
 a 64-bit hash of its set.
@@ -47,6 +46,8 @@ SAMPLE_EVERY, SAMPLE_SEEN = 8, 4
 #: Long lists that all tasks are told of: the most frequent ones (8 bytes each).
 LONG_LISTS = 1 << 17
 HUBS, LONG_LIST_HUBS = 8, 48
+#: Size of the bitmap that long lists carry for each member.
+SKETCH_BITS = 512
 #: Postings that one task merges in memory.
 TASK_POSTINGS = 500_000
 #: Rows of two integers that may be sent to every task; larger tables are shuffled.
@@ -73,14 +74,14 @@ def _node(shingles: np.ndarray) -> int | None:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _bitmap(shingles: np.ndarray) -> bytes:
+def _bitmap(shingles: np.ndarray, bits: int | None = None) -> bytes:
     """One parity bit per bucket; two sets differ at least where their bits do."""
-    bits = 1 << max(6, (len(shingles) - 1).bit_length())
+    bits = bits or 1 << max(6, (len(shingles) - 1).bit_length())
     return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1,
                        bitorder="little").tobytes()
 
 
-SET_COLUMNS = "doc_id long, text_hash long, node long, size int, bitmap binary, short array<long>, long array<long>"
+SET_COLUMNS = "doc_id long, text_hash long, node long, size int, bitmap binary, sketch array<long>, short array<long>, long array<long>"
 
 
 def _sets(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
@@ -90,9 +91,9 @@ def _sets(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -> Dat
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, seen = known.value, set()
         for batch in batches:
-            columns: list[list] = [[], [], [], [], []]
+            columns: list[list] = [[], [], [], [], [], []]
             for s in shingle_sets(batch["text"], size):
-                node, values = _node(s), (None, None, None)
+                node, values = _node(s), (None, None, None, None)
                 if node is not None and node not in seen:
                     seen.add(node)
                     often = np.zeros(len(s), dtype=bool)
@@ -100,31 +101,29 @@ def _sets(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -> Dat
                         often = frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s
                     merged = len(s) - math.ceil(len(s) * percent / 100) + 1
                     short = s[~often][:merged]
-                    values = (_bitmap(s), short.view(np.int64), s[often][:merged - len(short)].view(np.int64))
+                    values = (_bitmap(s), np.frombuffer(_bitmap(s, SKETCH_BITS), np.int64), short.view(np.int64), s[often][:merged - len(short)].view(np.int64))
                 for column, value in zip(columns, (node, len(s), *values)):
                     column.append(value)
-            kinds = (pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            kinds = (pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_hash"], *[pa.array(c, type=k) for c, k in zip(columns, kinds)]],
-                names=["doc_id", "text_hash", "node", "size", "bitmap", "short", "long"])
+                names=["doc_id", "text_hash", "node", "size", "bitmap", "sketch", "short", "long"])
 
     return docs.select("doc_id", "text_hash", "text").mapInArrow(rows, SET_COLUMNS)
 
 
 def _merged_lists(percent: int) -> Callable:
     """Merge the postings of one task: pairs of a hub and a member (``shingle``
-    null), the postings of lists that have members left to compare (``b``
-    null), and for sets with long lists how many short ones are theirs alone
-    (both null)."""
+    null), and the postings of lists that have members left to compare."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[b[k].to_numpy(zero_copy_only=False) for k in range(4)] for b in batches]
+        parts = [[b[k].to_numpy(zero_copy_only=False) for k in range(3)] for b in batches]
         if not parts:
             return
-        shingle, node, size, often = (np.concatenate(x) for x in zip(*parts))
+        shingle, node, size = (np.concatenate(x) for x in zip(*parts))
         del parts
         order = np.lexsort((node, shingle))
         order = order[np.r_[True, (np.diff(shingle[order]) != 0) | (np.diff(node[order]) != 0)]]
-        shingle, node, size, often = shingle[order], node[order], size[order], often[order]
+        shingle, node, size = shingle[order], node[order], size[order]
         first = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
         length = np.diff(np.r_[first, len(shingle)])
         start, rank = np.repeat(first, length), np.arange(len(shingle)) - np.repeat(first, length)
@@ -141,9 +140,7 @@ def _merged_lists(percent: int) -> Callable:
         new = np.ones(len(a), dtype=bool)
         new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
         left = np.repeat(length > HUBS + 1, length)
-        alone, times = np.unique(node[np.repeat(length == 1, length) & often], return_counts=True)
-        for x, y, z, w in ((None, a[new], b[new], None), (shingle[left], node[left], None, size[left]),
-                           (None, alone, None, times)):
+        for x, y, z, w in ((None, a[new], b[new], None), (shingle[left], node[left], None, size[left])):
             for i in range(0, len(y), 100_000):
                 yield pa.RecordBatch.from_arrays(
                     [pa.nulls(len(y[i:i + 100_000]), t) if v is None else pa.array(v[i:i + 100_000], type=t)
@@ -249,10 +246,10 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def _may_link(percent: int) -> Column:
-    """Whether members ``x`` and ``y`` of a list can be similar by their sizes and lone shingles."""
+    """Whether members ``x`` and ``y`` of a list can be similar by their sizes and sketches."""
     a, b = F.col("x.size"), F.col("y.size")
-    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (
-        (100 + percent) * (F.col("x.alone") + F.col("y.alone")) <= (100 - percent) * (a + b))
+    differing = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * differing <= (100 - percent) * (a + b))
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
@@ -265,33 +262,28 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        F.xxhash64(F.col(text).cast("string")).alias("text_hash"))
     sets = materialize(spark, _sets(docs, _frequent(docs, size), size, percent), "jaccard-sets")
     total = sets.agg(F.sum(F.size("short"))).first()[0] or 0
-    posted = sets.select(F.explode("short").alias("shingle"), "node", "size", (F.size("long") > 0).alias("often"))
+    posted = sets.select(F.explode("short").alias("shingle"), "node", "size")
     merged = materialize(spark, posted.repartition(max(1, -(-total // TASK_POSTINGS), spark.sparkContext.defaultParallelism),
                                                    "shingle").mapInArrow(
         _merged_lists(percent), "shingle long, a long, b long, size int"), "jaccard-lists")
 
-    # Sets that are mostly frequent shingles: each meets the hubs of its first long list.
-    alone = merged.where("shingle is null and b is null").groupBy(F.col("a").alias("node")).agg(F.sum("size").alias("alone"))
-    often = (sets.where(F.size("long") > 0).select("node", "size", "long").dropDuplicates(["node"])
-             .join(alone, "node", "left").withColumn("alone", F.coalesce("alone", F.lit(0))))
-    often = materialize(spark, often.select(F.posexplode("long").alias("at", "shingle"), "node", "size", "alone"), "jaccard-often")
-    # Ordered by lone shingles, then at random; the quantile makes about the wanted number of hubs.
-    order = F.col("alone") + F.shiftrightunsigned(F.xxhash64("node"), 11) / float(1 << 53)
-    shares = F.array(*[F.lit(2.0 ** -k) for k in range(30)])
-    limits = often.groupBy("shingle").agg(F.count("*").alias("n"), F.percentile_approx(order, shares, 10_000).alias("limits"))
-    limits = limits.select("shingle", F.get("limits", F.least(F.lit(29), F.greatest(F.lit(0), F.floor(
-        F.log2(F.col("n") / LONG_LIST_HUBS)).cast("int")))).alias("limit"))
-    hubs = often.join(limits, "shingle").where(order <= F.col("limit"))
-    first = often.where("at = 0")
-    met = first.alias("x").join(hubs.alias("y"), "shingle").where((F.col("x.node") != F.col("y.node")) & _may_link(percent))
+    # Sets that are mostly frequent shingles: each meets random hubs of its first long list.
+    nodes = sets.where("bitmap is not null").select("node", "size", "sketch", "long").dropDuplicates(["node"])
+    often = materialize(spark, nodes.select(F.posexplode("long").alias("at", "shingle"), "node", "size", "sketch"), "jaccard-often")
+    counts = often.groupBy("shingle").agg(F.count("*").alias("n"))
+    draw = F.shiftrightunsigned(F.xxhash64("node"), 11) / float(1 << 53)
+    hubs = often.join(counts, "shingle").where(draw < LONG_LIST_HUBS / F.col("n"))
+    met = often.where("at = 0").alias("x").join(hubs.alias("y"), "shingle").where(
+        (F.col("x.node") != F.col("y.node")) & _may_link(percent))
     pairs = merged.where("b is not null").select("a", "b").unionAll(met.select("x.node", "y.node"))
     verifier = _Verifier(docs, sets, size, percent)
     links = materialize(spark, verifier.links(_once(pairs)), "jaccard-links")
     roots = connected(links)
 
     # What hubs have not joined: members of one list in different components.
-    members = (merged.where("shingle is not null").select("shingle", F.col("a").alias("node"), "size", F.lit(0).alias("alone"))
-               .unionAll(often.select("shingle", "node", "size", "alone"))
+    members = (merged.where("b is null").select("shingle", F.col("a").alias("node"))
+               .join(nodes.drop("long"), "node").select("shingle", "node", "size", "sketch")
+               .unionAll(often.select("shingle", "node", "size", "sketch"))
                .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     sizes = members.groupBy("shingle", "root").agg(F.count("*").alias("n"))
     main = sizes.groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("parts"))
