@@ -28,6 +28,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
+from .columns import bounded_batches
 from .shingles import slices
 
 PIECE_CHARS = 1 << 15
@@ -129,6 +130,7 @@ def default_tokenizer_path() -> str:
 
 def _definition(spark: SparkSession, path: str | None):
     """The tokenizer file's content, read once here and sent to each executor once."""
+    bounded_batches(spark)
     with open(path or default_tokenizer_path(), encoding="utf-8") as f:
         return spark.sparkContext.broadcast(f.read())
 

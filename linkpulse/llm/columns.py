@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, SparkSession, functions as F
 
 
 def computed_once(value: Column) -> Column:
@@ -12,3 +12,14 @@ def computed_once(value: Column) -> Column:
     access that refers to it, but never through a generator.
     """
     return F.explode(F.array(value))
+
+
+def bounded_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send at most ``rows`` texts at once to Python workers of this session.
+
+    Spark's default of 10,000 suits narrow rows; whole texts would take
+    hundreds of megabytes in every worker.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)

@@ -39,6 +39,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import IntegerType
 
 from ..sources.tables import materialize
+from .columns import bounded_batches
 from .shingles import SHINGLE_WORDS, shingle_sets
 
 PERCENT = 80
@@ -258,6 +259,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     text), ``n_shingles``, ``component_id`` (the smallest id that links reach)
     and ``group`` (the same for all documents of a component, null without words)."""
     spark = docs.sparkSession
+    bounded_batches(spark)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"),
                        F.xxhash64(F.col(text).cast("string")).alias("text_hash"))
     sets = materialize(spark, _sets(docs, _frequent(docs, size), size, percent), "jaccard-sets")
