@@ -14,8 +14,8 @@ from pyspark.sql import Column, functions as F
 # fraction (or a bare fraction), optional exponent, white space around.
 NUMBER_TEXT = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
 
-# Characters JSON allows around values.
-JSON_WHITESPACE = " \t\n\r"
+# Stands behind a payload to show where its text ended.
+END_MARK = "end-of-payload"
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -29,16 +29,13 @@ _NUMBER_CODES = ["TI", "SM", "IN", "BI", "FL", "DO", "DE"]
 def parse_payload(value: Column) -> Column:
     """Parse payload text into a VARIANT; NULL when the text is not JSON.
 
-    The parser stops after the first complete value, so text trailing a
-    top-level object or array (``{"a": 1} xyz``) is rejected here as well.
+    The parser stops after the first complete value and ignores what follows,
+    so the text is parsed as the first of two array elements: the second is
+    only in its place if the text was exactly one value.
     """
-    parsed = F.try_parse_json(value)
-    bare = F.btrim(value, F.lit(JSON_WHITESPACE))
-    first, last = F.substring(bare, 1, 1), F.substring(bare, -1, 1)
-    trailing_ok = (F.when(first == "{", last == "}")
-                   .when(first == "[", last == "]")
-                   .otherwise(F.lit(True)))
-    return F.when(trailing_ok, parsed)
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{END_MARK}"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == END_MARK) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def type_code(v: Column) -> Column:

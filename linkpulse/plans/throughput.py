@@ -45,16 +45,21 @@ def window_aggregates(samples: DataFrame, seconds: int = WINDOW_SECONDS,
     Tumbling windows of ``seconds`` by default; with ``slide`` every record
     also lies in the ``seconds // slide`` windows that overlap it.
     """
+    window = F.window("ts", f"{seconds} seconds", f"{slide or seconds} seconds")
     if slide is None or slide == seconds:
         with_window = samples.withColumn("window_start", floor_time(F.col("ts"), seconds))
     else:
-        w = F.window("ts", f"{seconds} seconds", f"{slide} seconds")
-        with_window = samples.withColumn("window_start", w.start)
+        with_window = samples.withColumn("window_start", window.start)
     aggs = [F.min("bytes").alias("min_bytes"), F.max("bytes").alias("max_bytes"),
             _last_labels().alias("labels")]
     if count_samples:
         aggs += [F.count_distinct("partition", "offset").alias("samples"),
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
+    if samples.isStreaming:
+        # Only the window column itself carries the watermark, which drops late
+        # records and closes old windows.
+        return (samples.groupBy(group, window.alias("w")).agg(*aggs)
+                .withColumns({"window_start": F.col("w.start"), "window_end": F.col("w.end")}).drop("w"))
     return (with_window.groupBy(group, "window_start").agg(*aggs)
             .withColumn("window_end", add_seconds(F.col("window_start"), seconds)))
 

@@ -9,7 +9,7 @@ from ..operators.decode import decode_alarms
 from ..operators.validation import keep_where, with_validation
 from ..plans.alarms import SEVERE_TOPIC, out_topic
 from ..sources.feeds import read_feed_stream, table_path
-from .runner import batch_writer, latest_per_key, read_batches, run_to_end, start
+from .runner import BATCH_COL, HOUR_COL, batch_writer, latest_per_key, once_writer, read_batches, run_to_end, start
 
 DEFAULT_LATENESS = "1 day"
 
@@ -24,13 +24,13 @@ def dedup_stream(stream: DataFrame, lateness: str = DEFAULT_LATENESS,
     return stream.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(list(id_cols))
 
 
-def route_alarm_stream(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Validate and route a stream of alarm envelopes.
+def route_alarm_stream(stream: DataFrame) -> DataFrame:
+    """Validate and route a stream of alarm envelopes, copies included.
 
     Rows carry ``out_topic`` (``severealarms``/``nonseverealarms``) or, for
     records that cannot be routed, ``reason``.
     """
-    checked = with_validation(dedup_stream(stream, lateness), "alarm_feed")
+    checked = with_validation(stream, "alarm_feed")
     sev = F.col("payload")
     return checked.select(
         "partition", "offset", F.col("key").alias("record_key"), "value", "ts",
@@ -40,12 +40,11 @@ def route_alarm_stream(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> D
 
 def alarm_routing_sink(out_dir: str):
     """Per micro-batch, one write: severe, non-severe and quarantined records
-    land in the ``output`` partitions of a folder keyed by batch id."""
-    writer = batch_writer(out_dir, ["output"])
+    land in the ``output`` partitions of a folder keyed by batch id, each record once."""
+    writer = once_writer(out_dir, ["partition", "offset"], ["output"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        writer(batch.withColumn("output", F.coalesce(F.col("out_topic"), F.lit("quarantine"))).drop("ts"),
-               batch_id)
+        writer(batch.withColumn("output", F.coalesce(F.col("out_topic"), F.lit("quarantine"))), batch_id)
     return sink
 
 
@@ -103,19 +102,18 @@ def severe_alarm_minutes_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_counter_dedup_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None,
-                             lateness: str = DEFAULT_LATENESS) -> None:
-    """Pass every counter record on once into ``out_dir`` (Parquet)."""
+                             max_files_per_trigger: int | None = None) -> None:
+    """Pass every counter record on once into ``out_dir`` (Parquet), however late it comes."""
     stream = read_feed_stream(spark, source, "counter_feed", max_files_per_trigger)
-    passed = dedup_stream(stream, lateness).withColumnRenamed("key", "record_key")
-    run_to_end(start(passed, batch_writer(out_dir), checkpoint))
+    passed = stream.withColumnRenamed("key", "record_key")
+    run_to_end(start(passed, once_writer(out_dir, ["topic", "partition", "offset"]), checkpoint))
 
 
 def stream_dedup_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..session import new_run_dir
     run = new_run_dir(spark, "stream_dedup_counters")
     run_counter_dedup_stream(spark, table_path(data_dir, "counter_feed"), f"{run}/out", f"{run}/checkpoint")
-    return read_batches(spark, f"{run}/out").drop("batch_id")
+    return read_batches(spark, f"{run}/out").drop(BATCH_COL, HOUR_COL)
 
 
 SESSION_GAP = "5 minutes"

@@ -12,8 +12,9 @@ profiles are never revised; state and read positions are checkpointed. A
 site's new messages in one micro-batch are gathered in its group, so the
 trigger size bounds that group.
 
-Copies are dropped before the state function, and a message older than the
-state it would replace is ignored, so redelivery changes nothing.
+A message no newer than the state it would replace is ignored, and the sink
+writes each traffic message's profile once, so redelivery changes nothing and
+no message comes too late.
 """
 
 from __future__ import annotations
@@ -32,13 +33,12 @@ from ..operators.decode import (CAPACITY_ENTRY, TRAFFIC_CLASS, decode_capacity,
 from ..operators.validation import accepted
 from ..plans.profile import CAPACITY_RANK, PROFILE_COLUMNS, ROUTES_RANK, TRAFFIC_RANK
 from ..sources.feeds import read_feed_stream, table_path
-from .runner import batch_writer, read_batches, run_to_end, start
+from .runner import batch_writer, once_writer, read_batches, run_to_end, start
 
 # The state function is the only Python run on executors; shipping this
 # module with it means executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DEFAULT_LATENESS = "1 day"
 TRAFFIC_LINKS = f"array<struct<link:string,classes:array<{TRAFFIC_CLASS}>>>"
 
 MESSAGE_SCHEMA = ("spoke string, ts timestamp, rank int, partition int, offset bigint, body string")
@@ -47,8 +47,7 @@ EMIT_SCHEMA = ("spoke string, partition int, offset bigint, ts timestamp, has_ca
 STATE_SCHEMA = "snapshot string, routes string"
 
 
-def site_messages(capacity: DataFrame, routes: DataFrame, traffic: DataFrame,
-                  lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def site_messages(capacity: DataFrame, routes: DataFrame, traffic: DataFrame) -> DataFrame:
     """The three feeds as one stream of (spoke, order, JSON body) messages."""
     cap = decode_capacity(accepted(capacity, "capacity_feed")).select(
         "spoke", "ts", F.lit(CAPACITY_RANK).alias("rank"), "partition", "offset",
@@ -59,9 +58,7 @@ def site_messages(capacity: DataFrame, routes: DataFrame, traffic: DataFrame,
     trf = decode_traffic(accepted(traffic, "traffic_feed")).select(
         "spoke", "ts", F.lit(TRAFFIC_RANK).alias("rank"), "partition", "offset",
         F.to_json("links").alias("body"))
-    return (cap.unionByName(rts).unionByName(trf)
-            .withWatermark("ts", lateness)
-            .dropDuplicatesWithinWatermark(["rank", "partition", "offset"]))
+    return cap.unionByName(rts).unionByName(trf)
 
 
 def _order(row) -> list:
@@ -110,11 +107,10 @@ def attach_site_state(key: tuple, batches: Iterator[pd.DataFrame],
                                      "entries", "dscps", "links"])
 
 
-def attached_stream(capacity: DataFrame, routes: DataFrame, traffic: DataFrame,
-                    lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def attached_stream(capacity: DataFrame, routes: DataFrame, traffic: DataFrame) -> DataFrame:
     """One row per accepted traffic message with the snapshot and per-link
     codes in force when it arrived (as JSON text)."""
-    return (site_messages(capacity, routes, traffic, lateness)
+    return (site_messages(capacity, routes, traffic)
             .groupBy("spoke")
             .applyInPandasWithState(attach_site_state, EMIT_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.NoTimeout))
@@ -141,12 +137,13 @@ def profile_sink(out_dir: str, total: str = "sum"):
     """Per micro-batch: compute the profiles of the attached messages, write
     them once, then the wire records of those with a snapshot."""
     from ..plans.profile import profile_wire
-    rows_writer = batch_writer(f"{out_dir}/profiles")
+    rows_writer = once_writer(f"{out_dir}/profiles", ["partition", "offset"])
     wire_writer = batch_writer(f"{out_dir}/wire", fmt="json")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows_writer(profiles_of_attached(batch, total), batch_id)
-        written = batch.sparkSession.read.parquet(f"{out_dir}/profiles/batch_id={batch_id}")
+        rows = profiles_of_attached(batch.dropDuplicates(["partition", "offset"]), total)
+        rows_writer(rows, batch_id)
+        written = batch.sparkSession.read.schema(rows.schema).parquet(f"{out_dir}/profiles/batch_id={batch_id}")
         wire_writer(profile_wire(written).select(F.col("wire_key").alias("key"),
                                                  F.col("wire_value").alias("value")), batch_id)
     return sink

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,6 +52,34 @@ def batch_writer(path: str, partition_by: list[str] | None = None,
     return write
 
 
+HOUR_COL = "event_hour"
+
+
+def once_writer(path: str, ids: list[str], partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+    """A micro-batch sink that writes each record once, however late it comes.
+
+    The ids already written are the memory: a batch drops its own repeats and
+    what other batches wrote for the same hours (copies share their ``ts``).
+    The batch's own folder is left out, so a replayed batch replaces itself.
+    """
+    write = batch_writer(path, [HOUR_COL, *(partition_by or [])])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        hour = F.coalesce(F.floor(F.unix_seconds("ts") / 3600), F.lit(-1)).cast("long")
+        rows = batch.dropDuplicates(ids).withColumn(HOUR_COL, hour)
+        keys = [*ids, HOUR_COL]
+        schema = rows.select(*keys).schema.add(BATCH_COL, "long")
+        try:
+            written = batch.sparkSession.read.schema(schema).parquet(path).where(F.col(BATCH_COL) != batch_id)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            rows = rows.join(written.select(*keys), keys, "left_anti")
+        write(rows, batch_id)
+    return sink
+
+
 def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """All micro-batch outputs below ``path``, with their ``batch_id``."""
     return spark.read.format(fmt).load(path)

@@ -15,6 +15,11 @@ def test_parse_rejects_broken_and_trailing_text(spark):
     assert _eval(spark, texts, lambda j: j.isNotNull()) == [True, False, False, False, True, True, False]
 
 
+def test_only_one_whole_value_is_json(spark):
+    texts = ['{"a": 1}{"a": 2}', '{"a": 1}}', '{"a": 1} junk}', '123 abc', '1, 2', '[1]]', '[1], [2]', '', '  ', ' 123 ']
+    assert _eval(spark, texts, lambda j: j.isNotNull()) == [False] * 9 + [True]
+
+
 def test_kind(spark):
     texts = ['{"x": 1}', '{"x": "1"}', '{"x": true}', '{"x": null}', '{"x": {}}', '{"x": []}', '{}', '{"x": 1.5}']
     kinds = _eval(spark, texts, lambda j: J.kind(J.field(j, "x")))
