@@ -120,7 +120,10 @@ class TreeEncoder:
 
 
 @functools.lru_cache(maxsize=4)
-def tree_encoder(definition: str, piece_chars: int = PIECE_CHARS) -> TreeEncoder:
+def tree_encoder(definition: str, piece_chars: int) -> TreeEncoder:
+    # Every core of an executor has a task of its own; a thread per core in each
+    # of them would only cost memory.
+    os.environ.setdefault("RAYON_NUM_THREADS", "2")
     return TreeEncoder(Tokenizer.from_str(definition), piece_chars)
 
 
@@ -162,7 +165,7 @@ def decoder(spark: SparkSession, path: str | None = None) -> Callable[[Column],
 
     @arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        tokenizer = tree_encoder(definition.value).tokenizer
+        tokenizer = tree_encoder(definition.value, PIECE_CHARS).tokenizer
         lists = (np.frombuffer(x or b"", dtype="<u4").tolist() for x in ids.to_pylist())
         return pa.array([tokenizer.decode(x, skip_special_tokens=False) for x in lists], type=pa.string())
 
