@@ -28,7 +28,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-from .columns import bounded_batches
+from .columns import bounded_batches, release_memory
 from .shingles import slices
 
 PIECE_CHARS = 1 << 15
@@ -152,7 +152,10 @@ def encoder(spark: SparkSession, path: str | None = None,
         out = []
         for i, j in slices(sizes, CALL_CHARS):
             out += [ids.astype("<u4").tobytes() for ids in coder.encode(texts[i:j].to_pylist())]
-        return pa.array(out, type=pa.binary())
+        found = pa.array(out, type=pa.binary())
+        del out
+        release_memory()
+        return found
 
     # Taken as non-deterministic, it runs once per row however many columns use the ids.
     return encode.asNondeterministic()

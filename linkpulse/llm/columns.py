@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+from contextlib import suppress
+
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession, functions as F
 
 
@@ -23,3 +27,14 @@ def bounded_batches(spark: SparkSession, rows: int = 1000) -> None:
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(name)) <= rows:
         spark.conf.set(name, rows)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers stay for later tasks, and what an idle one still holds adds
+    to what the workers of the next stage need.
+    """
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError):  # not every C library has it
+        ctypes.CDLL(None).malloc_trim(0)

@@ -39,7 +39,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import IntegerType
 
 from ..sources.tables import materialize
-from .columns import bounded_batches
+from .columns import bounded_batches, release_memory
 from .shingles import SHINGLE_WORDS, shingle_sets
 
 PERCENT = 80
@@ -62,6 +62,7 @@ def _frequent(docs: DataFrame, size: int) -> np.ndarray:
             found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch["text"], size)])
             shingles, n = np.unique(found, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(n)], names=["shingle", "n"])
+        release_memory()
 
     sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE_EVERY)) == 0)
     top = (sample.mapInArrow(counts, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -109,6 +110,7 @@ def _sets(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -> Dat
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_hash"], *[pa.array(c, type=k) for c, k in zip(columns, kinds)]],
                 names=["doc_id", "text_hash", "node", "size", "bitmap", "sketch", "short", "long"])
+        release_memory()
 
     return docs.select("doc_id", "text_hash", "text").mapInArrow(rows, SET_COLUMNS)
 
@@ -138,6 +140,7 @@ def _merged_lists(percent: int) -> Callable:
         a, b = np.concatenate(pairs, axis=1)
         order = np.lexsort((b, a))
         a, b = a[order], b[order]
+        del pairs, order
         new = np.ones(len(a), dtype=bool)
         new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
         left = np.repeat(length > HUBS + 1, length)
@@ -147,6 +150,7 @@ def _merged_lists(percent: int) -> Callable:
                     [pa.nulls(len(y[i:i + 100_000]), t) if v is None else pa.array(v[i:i + 100_000], type=t)
                      for v, t in ((x, pa.int64()), (y, pa.int64()), (z, pa.int64()), (w, pa.int32()))],
                     names=["shingle", "a", "b", "size"])
+        release_memory()
 
     return merge
 
@@ -219,6 +223,7 @@ class _Verifier:
                 yield pa.RecordBatch.from_arrays(
                     [some["node"], pa.array([s.tobytes() for s in shingle_sets(some["text"], size)], type=pa.binary())],
                     names=["node", "shingles"])
+            release_memory()
 
         return (self.docs.select("text", "text_hash").join(wanted, "text_hash").select("node", "text")
                 .mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"]))

@@ -18,7 +18,7 @@ SHINGLE_WORDS = 5
 
 # Text is hashed in slices of about this many bytes, which keeps the
 # temporaries of a slice small; a longer text makes a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
