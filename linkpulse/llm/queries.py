@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..sources.tables import materialize
 from . import (bpe, decontamination, jaccard_join, language_id, license_scan, pii, quality_rules, sharding,
                token_counts)
 
@@ -58,7 +59,9 @@ def context_limit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and tokens that each context limit keeps, over all documents."""
     ids = bpe.encoder(spark)("text")
     lengths = _table(spark, data_dir, "documents").select(bpe.token_count(ids).alias("n_tokens"))
-    return token_counts.context_limits(token_counts.length_histogram(lengths, F.col("n_tokens")))
+    # Written down, as its sums read it several times and would encode all texts again.
+    histogram = materialize(spark, token_counts.length_histogram(lengths, F.col("n_tokens")), "token-lengths")
+    return token_counts.context_limits(histogram)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
