@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -138,6 +138,14 @@ def _definition(spark: SparkSession, path: str | None):
         return spark.sparkContext.broadcast(f.read())
 
 
+def _encoded(texts: pa.Array, coder: TreeEncoder) -> Iterator[np.ndarray]:
+    """The token ids of each text, encoded in calls of bounded size."""
+    texts = texts.fill_null("")
+    sizes = np.concatenate([[0], np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False))])
+    for i, j in slices(sizes, CALL_CHARS):
+        yield from coder.encode(texts[i:j].to_pylist())
+
+
 def encoder(spark: SparkSession, path: str | None = None,
             piece_chars: int = PIECE_CHARS) -> Callable[[Column], Column]:
     """A column function from text to token ids, kept as little-endian
@@ -147,13 +155,7 @@ def encoder(spark: SparkSession, path: str | None = None,
     @arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         coder = tree_encoder(definition.value, piece_chars)
-        texts = texts.fill_null("")
-        sizes = np.concatenate([[0], np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False))])
-        out = []
-        for i, j in slices(sizes, CALL_CHARS):
-            out += [ids.astype("<u4").tobytes() for ids in coder.encode(texts[i:j].to_pylist())]
-        found = pa.array(out, type=pa.binary())
-        del out
+        found = pa.array([ids.astype("<u4").tobytes() for ids in _encoded(texts, coder)], type=pa.binary())
         release_memory()
         return found
 
@@ -161,6 +163,21 @@ def encoder(spark: SparkSession, path: str | None = None,
     return encode.asNondeterministic()
 
 
+def counter(spark: SparkSession, path: str | None = None,
+            piece_chars: int = PIECE_CHARS) -> Callable[[Column], Column]:
+    """A column function from text to its number of tokens, for jobs that need no ids."""
+    definition = _definition(spark, path)
+
+    @arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        coder = tree_encoder(definition.value, piece_chars)
+        found = pa.array([len(ids) for ids in _encoded(texts, coder)], type=pa.int64())
+        release_memory()
+        return found
+
+    return count.asNondeterministic()
+
+
 def decoder(spark: SparkSession, path: str | None = None) -> Callable[[Column], Column]:
     """A column function from the token ids of :func:`encoder` back to text;
     null ids decode to an empty text."""

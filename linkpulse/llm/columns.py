@@ -18,15 +18,17 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def bounded_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Send at most ``rows`` texts at once to Python workers of this session.
+def bounded_batches(spark: SparkSession, rows: int = 1000, size: int = 8 << 20) -> None:
+    """Send at most ``rows`` texts, of about ``size`` bytes, at once to Python
+    workers of this session; a longer text goes alone.
 
-    Spark's default of 10,000 suits narrow rows; whole texts would take
-    hundreds of megabytes in every worker.
+    Spark's default of 10,000 rows of any size suits narrow rows; whole texts
+    would take hundreds of megabytes in every worker.
     """
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(name)) <= rows:
-        spark.conf.set(name, rows)
+    records = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(records)) <= rows:
+        spark.conf.set(records, rows)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
 
 
 def release_memory() -> None:

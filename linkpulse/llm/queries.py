@@ -57,8 +57,7 @@ def mixture_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataF
 
 def context_limit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and tokens that each context limit keeps, over all documents."""
-    ids = bpe.encoder(spark)("text")
-    lengths = _table(spark, data_dir, "documents").select(bpe.token_count(ids).alias("n_tokens"))
+    lengths = _table(spark, data_dir, "documents").select(bpe.counter(spark)("text").alias("n_tokens"))
     # Written down, as its sums read it several times and would encode all texts again.
     histogram = materialize(spark, token_counts.length_histogram(lengths, F.col("n_tokens")), "token-lengths")
     return token_counts.context_limits(histogram)

@@ -33,6 +33,8 @@ def test_columns_round_trip(spark, whole):
     docs = spark.createDataFrame(rows, "doc_id int, text string").withColumn("ids", bpe.encoder(spark)("text"))
     got = docs.select("text", bpe.token_count(F.col("ids")).alias("n"), bpe.decoder(spark)("ids").alias("back")).collect()
     assert all(r.back == (r.text or "") and r.n == len(whole.encode(r.text or "").ids) for r in got) and len(got) == 5
+    counts = docs.select(bpe.token_count(F.col("ids")).alias("n"), bpe.counter(spark)("text").alias("own")).collect()
+    assert all(r.n == r.own for r in counts)
 
 
 def test_context_limits_match_direct_sums(spark):
