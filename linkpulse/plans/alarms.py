@@ -64,8 +64,9 @@ def run_alarm_routing(spark: SparkSession, data_dir: str, out_dir: str) -> dict[
 def alarm_routing_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the routing job into a fresh folder and read back both outputs."""
     paths = run_alarm_routing(spark, data_dir, new_run_dir(spark, "alarm_routing"))
-    return spark.read.parquet(paths["routed"]).select(
-        "partition", "offset", "record_key", "value", "out_topic")
+    # A schema of its own lets an output without any alarm be read too.
+    return spark.read.schema(
+        "partition int, offset long, record_key string, value string, out_topic string").parquet(paths["routed"])
 
 
 def alarm_table(spark: SparkSession, data_dir: str) -> DataFrame:

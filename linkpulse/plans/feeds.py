@@ -52,7 +52,8 @@ def run_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> str:
 def feed_rejects_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rejects into a fresh folder and read them back."""
     path = run_quarantine(spark, data_dir, new_run_dir(spark, "quarantine"))
-    return spark.read.parquet(path).select("topic", "partition", "offset", "reason")
+    # A schema of its own lets a quarantine without any reject be read too.
+    return spark.read.schema("topic string, partition int, offset long, reason string").parquet(path)
 
 
 def all_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,17 +15,23 @@ shuffle keeps a hot series from overloading one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from datetime import datetime, timedelta, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..functions.rates import add_seconds, bit_rate, floor_time, series_key
 from ..operators.decode import decode_counters
 from ..operators.validation import accepted
+from ..session import new_run_dir
 from ..sources.feeds import read_feed
+from ..sources.tables import materialize, path_exists
 
 WINDOW_SECONDS = 10
 LABELS = ("trafficClass", "link", "direction")
 THROUGHPUT_COLUMNS = ["key", "window_start", "window_end", "trafficClass", "link",
                       "direction", "throughput_bps", "result_key"]
+THROUGHPUT_TABLE_DDL = ("key string, window_start timestamp, window_end timestamp, trafficClass string, link string, "
+                        "direction string, throughput_bps double, result_key string, window_hour string")
 
 
 def counter_samples_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +248,6 @@ def throughput_anomalies(spark: SparkSession, data_dir: str, threshold: float =
     The window table is written once and read by the three passes that
     need it, instead of being recomputed from the raw counters by each.
     """
-    from ..sources.tables import materialize
     t = materialize(spark, link_throughput(spark, data_dir), "throughput_anomalies")
     med = t.groupBy("key").agg(F.percentile_approx("throughput_bps", 0.5, accuracy).alias("median_bps"),
                                F.count("*").alias("windows"))
@@ -263,30 +268,51 @@ BACKFILL_FROM = "2026-03-02T06:00:00Z"
 BACKFILL_TO = "2026-03-02T12:00:00Z"
 
 
-def _hour_aligned(ts: str) -> "datetime":
-    from datetime import datetime, timezone
+def _window_bound(ts: str) -> datetime:
     t = datetime.fromisoformat(ts.replace("Z", "+00:00"))
     t = t.replace(tzinfo=t.tzinfo or timezone.utc)
-    if t.minute or t.second or t.microsecond:
-        raise ValueError(f"backfill bounds must be whole UTC hours: {ts}")
+    if t.timestamp() % WINDOW_SECONDS:
+        raise ValueError(f"backfill bounds must be multiples of {WINDOW_SECONDS} seconds: {ts}")
     return t
 
 
+def _starts_between(lo: datetime, hi: datetime) -> Column:
+    return (F.col("window_start") >= F.lit(lo)) & (F.col("window_start") < F.lit(hi))
+
+
+def read_throughput_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Rows of a result table that :func:`backfill_throughput` keeps."""
+    return (spark.read.schema(THROUGHPUT_TABLE_DDL).parquet(table_path)
+            .where(F.col("key").isNotNull()).select(*THROUGHPUT_COLUMNS))
+
+
 def backfill_throughput(spark: SparkSession, data_dir: str, table_path: str,
                         start: str = BACKFILL_FROM, end: str = BACKFILL_TO) -> None:
     """Recompute throughput for windows starting in ``[start, end)`` and
     replace exactly those rows of the result table.
 
     The table is partitioned by the UTC hour of ``window_start``; dynamic
-    partition overwrite rewrites only the hours in the range, so the job is
-    idempotent and leaves every other hour untouched. A window's records all
-    lie inside it, so the range becomes a record-time filter that reaches the
+    partition overwrite rewrites only the hours that the range touches, so the
+    job is idempotent. Rows of these hours outside the range are carried over.
+    Each rewritten hour also gets a marker row without a key, so that an hour
+    whose corrected input is empty is replaced too. A window's records all lie
+    inside it, so the range becomes a record-time filter that reaches the
     Parquet scan.
     """
-    lo, hi = _hour_aligned(start), _hour_aligned(end)
+    lo, hi = _window_bound(start), _window_bound(end)
+    first = lo.replace(minute=0, second=0)
+    hours = max(0, -int((first - hi).total_seconds() // 3600))
+    last = first + timedelta(hours=hours)
     samples = counter_samples_with_copies(spark, data_dir).where(
         (F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
-    rows = throughput_from_samples(samples).withColumn(
+    rows = throughput_from_samples(samples)
+    if (first, last) != (lo, hi) and path_exists(spark, table_path):
+        edges = read_throughput_table(spark, table_path).where(_starts_between(first, lo) | _starts_between(hi, last))
+        # Written down first, as the hours they come from are about to be replaced.
+        rows = rows.unionByName(materialize(spark, edges, "throughput-edges"))
+    markers = spark.range(hours).select(
+        F.timestamp_seconds(F.col("id") * 3600 + int(first.timestamp())).alias("window_start"))
+    rows = rows.unionByName(markers, allowMissingColumns=True).withColumn(
         "window_hour", F.date_format(floor_time(F.col("window_start"), 3600), "yyyy-MM-dd'T'HH"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("window_hour").parquet(table_path))
@@ -296,10 +322,6 @@ def throughput_backfill(spark: SparkSession, data_dir: str, table_path: str | No
                         start: str = BACKFILL_FROM, end: str = BACKFILL_TO) -> DataFrame:
     """Backfill the range into the result table and return the table's rows
     in that range."""
-    from ..session import new_run_dir
     path = table_path or new_run_dir(spark, "throughput_backfill") + "/table"
     backfill_throughput(spark, data_dir, path, start, end)
-    lo, hi = _hour_aligned(start), _hour_aligned(end)
-    return (spark.read.parquet(path)
-            .where((F.col("window_start") >= F.lit(lo)) & (F.col("window_start") < F.lit(hi)))
-            .select(*THROUGHPUT_COLUMNS))
+    return read_throughput_table(spark, path).where(_starts_between(_window_bound(start), _window_bound(end)))

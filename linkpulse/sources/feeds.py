@@ -41,8 +41,14 @@ def feed_schema(feed: str) -> str:
     return SPOKE_ENVELOPE_DDL if feed in SPOKE_FEEDS else ENVELOPE_DDL
 
 
+def _accept_repeated_fields(spark: SparkSession) -> None:
+    """Parse JSON objects that repeat a field, the last one winning, as other JSON readers do."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Read a feed table with its envelope schema (no inference)."""
+    _accept_repeated_fields(spark)
     return spark.read.schema(feed_schema(feed)).parquet(table_path(data_dir, feed))
 
 
@@ -53,6 +59,7 @@ def read_feed_stream(spark: SparkSession, path: str, feed: str,
     New files dropped into the folder are picked up by later micro-batches;
     ``max_files_per_trigger`` bounds the size of one micro-batch.
     """
+    _accept_repeated_fields(spark)
     reader = spark.readStream.schema(feed_schema(feed))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -43,3 +43,9 @@ def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(spark, job) + "/table"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    there = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return there.getFileSystem(spark._jsc.hadoopConfiguration()).exists(there)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from linkpulse.plans import feeds, throughput
+from linkpulse.plans import alarms, feeds, throughput
 from linkpulse.sources.tables import read_latest, upsert
 
 
@@ -40,3 +40,28 @@ def test_upsert_keeps_newest_per_key(spark, tmp_path):
     upsert(spark.createDataFrame([("a", 3, "new"), ("b", 2, "stale")], "k string, ts int, v string"), path, "r2")
     got = sorted(tuple(r) for r in read_latest(spark, path, ["k"], ["ts"]).collect())
     assert got == [("a", 3, "new"), ("b", 5, "b1")]
+
+
+def test_backfill_replaces_exactly_its_range(spark, table_dir, tmp_path):
+    def samples(times):
+        return table_dir({"counter_feed": [
+            {"key": "k", "value": '{"bytes": 1, "bytes": 5}', "offset": i, "ts": f"2026-03-02T{t}Z"} for i, t in enumerate(times)]})
+
+    def starts():
+        return sorted(r.window_start for r in throughput.read_throughput_table(spark, path).collect())
+
+    path = str(tmp_path / "result")
+    day = ("2026-03-02T00:00:00Z", "2026-03-03T00:00:00Z")
+    throughput.backfill_throughput(spark, samples(["01:00:00", "01:30:00", "02:10:00", "03:00:00", "03:00:10"]), path, *day)
+    before = starts()
+    assert len(before) == 5
+    throughput.backfill_throughput(spark, samples(["01:00:20", "01:40:00"]), path, "2026-03-02T01:30:00Z", "2026-03-02T03:00:10Z")
+    after = starts()
+    assert [x in after for x in before] == [True, False, False, False, True] and len(after) == 3
+
+
+def test_clean_and_empty_feeds_can_be_read_back(spark, table_dir):
+    d = table_dir({"counter_feed": [{"key": "k", "value": '{"bytes": 1}', "offset": 1, "ts": "2026-03-02T00:00:00Z"}]})
+    assert feeds.feed_rejects_quarantined(spark, d).count() == 0
+    assert alarms.alarm_routing_outputs(spark, d).count() == 0
+    assert throughput.throughput_backfill(spark, d).count() == 0
