@@ -1,5 +1,6 @@
 """Reject reasons per feed, on hand-built records (some deliberately broken)."""
 
+from linkpulse.plans.counters import counter_samples
 from linkpulse.plans.feeds import feed_rejects
 
 T0 = "2026-03-02T00:00:00Z"
@@ -37,3 +38,9 @@ def test_reasons(spark, table_dir):
         ("wan_op_db", 1): "missing_field", ("wan_op_db", 3): "missing_field", ("wan_op_db", 5): "missing_field",
         ("traffic", 3): "missing_field", ("traffic", 5): "missing_field",
     }
+
+
+def test_last_of_repeated_fields_counts(spark, table_dir):
+    d = table_dir({"counter_feed": [_rec(1, '{"bytes": 1, "link": "a", "bytes": 7}')]})
+    assert feed_rejects(spark, d).count() == 0
+    assert [r["bytes"] for r in counter_samples(spark, d).collect()] == [7.0]
