@@ -53,7 +53,8 @@ def feed_rejects_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rejects into a fresh folder and read them back."""
     path = run_quarantine(spark, data_dir, new_run_dir(spark, "quarantine"))
     # A schema of its own lets a quarantine without any reject be read too.
-    return spark.read.schema("topic string, partition int, offset long, reason string").parquet(path)
+    written = spark.read.schema("topic string, partition int, offset long, reason string").parquet(path)
+    return written.select("topic", "partition", "offset", "reason")
 
 
 def all_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

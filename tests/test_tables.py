@@ -62,6 +62,7 @@ def test_backfill_replaces_exactly_its_range(spark, table_dir, tmp_path):
 
 def test_clean_and_empty_feeds_can_be_read_back(spark, table_dir):
     d = table_dir({"counter_feed": [{"key": "k", "value": '{"bytes": 1}', "offset": 1, "ts": "2026-03-02T00:00:00Z"}]})
-    assert feeds.feed_rejects_quarantined(spark, d).count() == 0
+    rejects = feeds.feed_rejects_quarantined(spark, d)
+    assert rejects.columns == ["topic", "partition", "offset", "reason"] and rejects.count() == 0
     assert alarms.alarm_routing_outputs(spark, d).count() == 0
     assert throughput.throughput_backfill(spark, d).count() == 0
