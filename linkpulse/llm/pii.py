@@ -5,8 +5,10 @@ them out is not enough when the words beside them name the same person, so
 corpus co-occurrence measures what a term discloses: the pointwise mutual
 information of the term and the entity over the distinct lines of the corpus,
 as a share of the entity's own information. A share of 1 means that the term
-never appears without the entity. Terms at or above the threshold are marked
-wherever they share a line with their entity, and are generalised with it.
+never appears without the entity. Every entity is scored, also one that occurs
+once; counts are smoothed towards chance, so that little evidence weighs less.
+Terms at or above the threshold are marked wherever they share a line with
+their entity, and are generalised with it.
 
 Copies of a line count once, so a text copied often discloses no more than
 its original. Everything is DataFrame expressions; only lines with an entity
@@ -26,10 +28,10 @@ from .columns import computed_once
 
 #: A term's share of an entity's information from which it is sanitised.
 DISCLOSURE = 0.9
-#: Distinct lines a term and an entity must share; fewer prove nothing.
-LEAST_LINES = 3
-#: Rows of one short term that may be sent to every task; more are shuffled.
-BROADCAST_ROWS = 200_000
+#: Lines without evidence that each term is taken to occur on besides its own.
+SMOOTHING = 0.4
+#: Terms whose hashes may be sent to every task; more are shuffled.
+BROADCAST_ROWS = 1_000_000
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -98,31 +100,36 @@ def _words(line: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(line), r"[^\p{L}]+"), lambda w: F.length(w) > 2))
 
 
-def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, least_lines: int = LEAST_LINES) -> DataFrame:
-    """Pairs (``value``, ``term``) of an entity in ``docs.text`` and a term that gives it away."""
+def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, least_lines: int = 1) -> DataFrame:
+    """Pairs (``value``, ``term``) of an entity in ``docs.text`` and a term that gives it away.
+
+    Callers may ask for pairs that share at least ``least_lines`` distinct lines.
+    """
     lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
     held = (lines.where(F.rlike("line", F.lit(_ANY))).groupBy(F.xxhash64("line").alias("id"))
             .agg(F.first("line").alias("line")).withColumn("value", F.explode(F.array_distinct(
                 F.transform(entities(F.col("line")), lambda s: s["value"])))))
     held = materialize(docs.sparkSession, held, "entity-lines")
-    often = held.groupBy("value").agg(F.count("*").alias("value_lines")).where(F.col("value_lines") >= least_lines)
+    own_lines = held.groupBy("value").agg(F.count("*").alias("value_lines"))
     beside = _words(F.replace(F.col("line"), F.col("value"), F.lit(" ")))
     pairs = materialize(docs.sparkSession, (
-        held.join(often, "value").select("value", "value_lines", F.explode(beside).alias("term"))
-        .groupBy("value", "value_lines", "term").agg(F.count("*").alias("both"))
-        .where(F.col("both") >= least_lines)), "entity-terms")
-    terms = pairs.select("term").distinct()
-    wanted = terms.count()
+        held.select("value", F.explode(beside).alias("term")).groupBy("value", "term").agg(F.count("*").alias("both"))
+        .where(F.col("both") >= least_lines).join(own_lines, "value").withColumn("word", F.xxhash64("term"))), "entity-terms")
+    words = pairs.select("word").distinct()
+    wanted = words.count()
     if not wanted:
         return pairs.select("value", "term")
     if wanted <= BROADCAST_ROWS:
-        terms = F.broadcast(terms)
+        words = F.broadcast(words)
+    # The score takes the logarithm of these counts, so a few per cent do not matter.
     counts = (lines.select(F.xxhash64("line").alias("id"), F.explode(_words(F.col("line"))).alias("term"))
-              .join(terms, "term").groupBy("term").agg(F.approx_count_distinct("id", 0.02).alias("term_lines")))
+              .select("id", F.xxhash64("term").alias("word")).join(words, "word")
+              .groupBy("word").agg(F.approx_count_distinct("id", 0.05).alias("term_lines")))
     total = float(lines.agg(F.approx_count_distinct("line")).first()[0])
-    own = F.log2(F.greatest(total / F.col("value_lines"), F.lit(1.0)))
-    shared = F.log2(total * F.col("both") / (F.col("term_lines") * F.col("value_lines")))
-    return pairs.join(counts, "term").where(shared >= disclosure * own).select("value", "term")
+    chance = F.least(F.col("value_lines") / total, F.lit(1.0))
+    given_term = (F.col("both") + SMOOTHING * chance) / (F.greatest("term_lines", "both") + SMOOTHING)
+    return pairs.join(counts, "word").where(
+        (chance < 1) & (F.log2(given_term / chance) >= -disclosure * F.log2(chance))).select("value", "term")
 
 
 def with_spans(docs: DataFrame, text: str = "text", **limits) -> DataFrame:

@@ -60,6 +60,13 @@ def test_terms_that_give_an_entity_away(spark):
     assert all(r.listed == "" for r in rows[4:])
 
 
+def test_an_entity_that_occurs_once_is_scored(spark):
+    texts = ["Write to Zanthor at zed@host.example today"] + [f"We write at noon, part {i}, to you today" for i in range(40)]
+    rows = found(spark, texts)
+    assert rows[0].clean == "Write to [TERM] at [EMAIL] today"
+    assert all(r.listed == "" for r in rows[1:])
+
+
 def test_copied_lines_prove_nothing(spark):
     rows = found(spark, ["Ask Zanthor at zed@host.example"] * 9)
     assert {r.clean for r in rows} == {"Ask Zanthor at [EMAIL]"}
