@@ -3,15 +3,17 @@
 Emails, IP addresses, card and phone numbers are located by patterns. Taking
 them out is not enough when the words beside them name the same person, so
 corpus co-occurrence measures what a term discloses: the pointwise mutual
-information of the term and the entity over the distinct lines of the corpus,
+information of the term and the entity over the distinct texts of the corpus,
 as a share of the entity's own information. A share of 1 means that the term
 never appears without the entity. Every entity is scored, also one that occurs
 once; counts are smoothed towards chance, so that little evidence weighs less.
-Terms at or above the threshold are marked wherever they share a line with
-their entity, and are generalised with it.
 
-Copies of a line count once, so a text copied often discloses no more than
-its original. Everything is DataFrame expressions; only lines with an entity
+Terms are the words on an entity's line and on the written lines before and
+after it. One at or above the threshold is marked everywhere in each text that
+holds the entity, and is generalised with it.
+
+Copies of a text count once, so a text copied often discloses no more than
+its original. Everything is DataFrame expressions; only texts with an entity
 are taken apart.
 
 Defined results: a null text has no spans; positions count code points from 0
@@ -28,9 +30,9 @@ from .columns import computed_once
 
 #: A term's share of an entity's information from which it is sanitised.
 DISCLOSURE = 0.9
-#: Lines without evidence that each term is taken to occur on besides its own.
+#: Texts without evidence that each term is taken to occur in besides its own.
 SMOOTHING = 0.4
-#: Terms whose hashes may be sent to every task; more are shuffled.
+#: Hashes of terms or texts that may be sent to every task; more are shuffled.
 BROADCAST_ROWS = 1_000_000
 
 KINDS = ("email", "ip", "card", "phone")
@@ -100,68 +102,80 @@ def _words(line: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(line), r"[^\p{L}]+"), lambda w: F.length(w) > 2))
 
 
+def _key(text: Column) -> Column:
+    """Tells texts apart; equal texts count once."""
+    return F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("length"))
+
+
+def _surroundings(docs: DataFrame) -> DataFrame:
+    """Each entity (``value``) of each text (``key``), with the words beside it on its and the next written lines."""
+    written = F.filter(F.split("text", "\n"), lambda line: F.rlike(line, F.lit(r"[\p{L}\p{N}]")))
+    lines = docs.select(_key(F.col("text")).alias("key"), computed_once(written).alias("lines"))
+    near = F.transform("lines", lambda line, i: F.when(F.rlike(line, F.lit(_ANY)), F.struct(
+        line.alias("line"), F.concat_ws("\n", F.get("lines", i - 1), line, F.get("lines", i + 1)).alias("near"))))
+    # An array that goes straight into explode would be computed again by the filter for empty ones.
+    held = lines.select("key", computed_once(F.filter(near, lambda n: n.isNotNull())).alias("near")).select(
+        "key", F.explode("near").alias("at")).select("key", "at.near", computed_once(F.array_distinct(F.transform(
+            entities(F.col("at.line")), lambda s: s["value"]))).alias("values")).select("key", "near", F.explode("values").alias("value"))
+    return held.select("key", "value", _words(F.replace(F.col("near"), F.col("value"), F.lit(" "))).alias("beside")).distinct()
+
+
+def _text_words(docs: DataFrame) -> DataFrame:
+    """Each word (``term``) of each text (``key``)."""
+    return docs.select(_key(F.col("text")).alias("key"), computed_once(_words(F.col("text"))).alias("terms")).select(
+        "key", F.explode("terms").alias("term"))
+
+
+def _sent(rows: DataFrame) -> DataFrame:
+    """Short rows, sent to every task of a join if they are few enough."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, least_lines: int = 1) -> DataFrame:
-    """Pairs (``value``, ``term``) of an entity in ``docs.text`` and a term that gives it away.
+    """For each text (``key``) of ``docs.text``, the ``terms`` in it that give one of its entities away.
 
-    Callers may ask for pairs that share at least ``least_lines`` distinct lines.
+    Callers may ask for terms that stand beside their entity at ``least_lines`` places or more.
     """
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
-    held = (lines.where(F.rlike("line", F.lit(_ANY))).groupBy(F.xxhash64("line").alias("id"))
-            .agg(F.first("line").alias("line")).withColumn("value", F.explode(F.array_distinct(
-                F.transform(entities(F.col("line")), lambda s: s["value"])))))
-    held = materialize(docs.sparkSession, held, "entity-lines")
-    own_lines = held.groupBy("value").agg(F.count("*").alias("value_lines"))
-    beside = _words(F.replace(F.col("line"), F.col("value"), F.lit(" ")))
-    pairs = materialize(docs.sparkSession, (
-        held.select("value", F.explode(beside).alias("term")).groupBy("value", "term").agg(F.count("*").alias("both"))
-        .where(F.col("both") >= least_lines).join(own_lines, "value").withColumn("word", F.xxhash64("term"))), "entity-terms")
-    words = pairs.select("word").distinct()
-    wanted = words.count()
-    if not wanted:
-        return pairs.select("value", "term")
-    if wanted <= BROADCAST_ROWS:
-        words = F.broadcast(words)
+    spark = docs.sparkSession
+    held = materialize(spark, _surroundings(docs), "entity-lines")
+    holders = held.select("key", "value").distinct()
+    pairs = materialize(spark, (
+        held.select("value", F.explode("beside").alias("term")).groupBy("value", "term").agg(F.count("*").alias("lines"))
+        .where(F.col("lines") >= least_lines).join(holders.groupBy("value").agg(F.count("*").alias("value_texts")), "value")
+        .select("value", "term", "value_texts", F.xxhash64("term").alias("word"))), "entity-terms")
+    words = _sent(pairs.select("word").distinct())
     # The score takes the logarithm of these counts, so a few per cent do not matter.
-    counts = (lines.select(F.xxhash64("line").alias("id"), F.explode(_words(F.col("line"))).alias("term"))
-              .select("id", F.xxhash64("term").alias("word")).join(words, "word")
-              .groupBy("word").agg(F.approx_count_distinct("id", 0.05).alias("term_lines")))
-    total = float(lines.agg(F.approx_count_distinct("line")).first()[0])
-    chance = F.least(F.col("value_lines") / total, F.lit(1.0))
-    given_term = (F.col("both") + SMOOTHING * chance) / (F.greatest("term_lines", "both") + SMOOTHING)
-    return pairs.join(counts, "word").where(
-        (chance < 1) & (F.log2(given_term / chance) >= -disclosure * F.log2(chance))).select("value", "term")
+    counts = (_text_words(docs).select("key.hash", F.xxhash64("term").alias("word")).join(words, "word")
+              .groupBy("word").agg(F.approx_count_distinct("hash", 0.05).alias("term_texts")))
+    total = float(max(1, docs.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]))
+    chance = F.least(F.col("value_texts") / total, F.lit(1.0))
+
+    def discloses(both: Column) -> Column:
+        given_term = (both + SMOOTHING * chance) / (F.greatest("term_texts", both) + SMOOTHING)
+        return (chance < 1) & (F.log2(given_term / chance) >= -disclosure * F.log2(chance))
+
+    # Most words are too common to disclose anything even if each text with the entity had them.
+    rare = materialize(spark, pairs.join(counts, "word").where(discloses(F.least("value_texts", "term_texts"))), "rare-terms")
+    holding = docs.join(_sent(holders.select(F.col("key").alias("_key")).distinct()), _key(F.col("text")) == F.col("_key"), "left_semi")
+    found = (_text_words(holding).join(rare, "term").join(holders, ["key", "value"]).select("key", *rare.columns).distinct())
+    found = materialize(spark, found, "shared-terms")
+    sure = (found.groupBy(*rare.columns).agg(F.count("*").alias("both")).where(discloses(F.col("both"))).select("value", "term"))
+    return found.join(sure, ["value", "term"]).groupBy("key").agg(F.collect_set("term").alias("terms"))
 
 
 def with_spans(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
     """``docs`` with ``spans``: all (start, kind number, end) of entities and of
     the terms that disclose them, sorted. Kind numbers index ``KINDS``; the
     next one is a term."""
-    spark = docs.sparkSession
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    plain = docs.select(whole.alias("text"))
-    terms = materialize(spark, disclosing_terms(plain, **limits), "disclosing-terms")
+    terms = materialize(docs.sparkSession, disclosing_terms(docs.select(whole.alias("text")), **limits), "disclosing-terms")
     bare = computed_once(F.transform(entities(whole), lambda s: F.struct(s["start"], s["kind"], s["end"])))
-    if terms.isEmpty():
-        return docs.withColumn("spans", bare)
-
-    # Lines that hold such an entity, with their places; equal texts count once.
-    key = F.struct(F.xxhash64(whole), F.length(whole))
-    at = F.aggregate(F.split("text", "\n"), F.struct(F.lit(0).alias("at"), F.array().cast(_PLACES).alias("lines")),
-                     lambda a, line: F.struct((a["at"] + F.length(line) + 1).alias("at"), F.when(
-                         F.rlike(line, F.lit(_ANY)), F.array_append(a["lines"], F.struct(
-                             a["at"].alias("start"), F.length(line).alias("end"), line.alias("value"))))
-                         .otherwise(a["lines"]).alias("lines")), lambda a: a["lines"])
-    lines = (docs.select(whole.alias("text"), key.alias("key")).where(F.rlike("text", F.lit(_ANY)))
-             .select("key", F.explode(at).alias("line")).select("key", "line.start", F.col("line.value").alias("line")))
-    named = lines.withColumn("value", F.explode(F.array_distinct(
-        F.transform(entities(F.col("line")), lambda s: s["value"])))).join(terms, "value")
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})"), F.col("term"), F.lit(r"(?!\p{L})"))
-    found = named.select("key", "start", F.explode(_places(F.col("line"), pattern)).alias("p")).select(
-        "key", F.struct((F.col("start") + F.col("p.start")).alias("start"), F.lit(len(KINDS)).alias("kind"),
-                        (F.col("start") + F.col("p.end")).alias("end")).alias("span"))
-    found = found.groupBy("key").agg(F.collect_set("span").alias("_terms"))
-    spans = F.array_sort(F.concat("spans", F.coalesce("_terms", F.array().cast("array<struct<start:int,kind:int,end:int>>"))))
-    return (docs.withColumn("spans", bare).withColumn("key", key).join(found, "key", "left")
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
+    named = F.transform(_places(whole, pattern), lambda p: F.struct(
+        p["start"].alias("start"), F.lit(len(KINDS)).alias("kind"), p["end"].alias("end")))
+    spans = F.when(F.col("_terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", named)))
+    return (docs.withColumn("spans", bare).withColumn("_key", _key(whole))
+            .join(terms.select(F.col("key").alias("_key"), F.col("terms").alias("_terms")), "_key", "left")
             .withColumn("spans", spans).select(*docs.columns, "spans"))
 
 

@@ -67,6 +67,14 @@ def test_an_entity_that_occurs_once_is_scored(spark):
     assert all(r.listed == "" for r in rows[1:])
 
 
+def test_terms_are_marked_in_the_whole_text_of_their_entity(spark):
+    texts = ["We asked Zanthor.\nIt is noon.\nZANTHOR\n\nzed@host.example\nIt is noon.\nBye, Zanthor"]
+    texts += [f"We asked you, part {i}.\nIt is noon.\nBye" for i in range(40)]
+    rows = found(spark, texts)
+    assert rows[0].clean == "We asked [TERM].\nIt is noon.\n[TERM]\n\n[EMAIL]\nIt is noon.\nBye, [TERM]"
+    assert all(r.listed == "" for r in rows[1:])
+
+
 def test_copied_lines_prove_nothing(spark):
     rows = found(spark, ["Ask Zanthor at zed@host.example"] * 9)
     assert {r.clean for r in rows} == {"Ask Zanthor at [EMAIL]"}
