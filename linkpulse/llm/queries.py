@@ -6,11 +6,14 @@ whole texts of its tables.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import materialize
-from . import (bpe, decontamination, jaccard_join, language_id, license_scan, pii, quality_rules, sharding,
-               token_counts)
+from . import (bpe, decontamination, jaccard_join, language_id, license_scan, pii, quality_rules, sharding, simhash,
+               token_counts, vector_codes, whitening)
+from .jaccard_join import BROADCAST_ROWS
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,3 +107,35 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[count(k).alias(f"n_{kind}") for k, kind in enumerate(pii.KINDS)],
         F.sha2(pii.listed(F.col("spans"), len(pii.KINDS)), 256).alias("base_sha256"),
         pii.listed(F.col("spans")).alias("spans"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's four one-byte codes and what they lose, also summed per label."""
+    coded, codebooks = vector_codes.compressed(_table(spark, data_dir, "embeddings"))
+    rows = coded.select("row.vec_id", "row.label", F.array_join(F.transform(
+        "codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"), "error")
+    labels = materialize(spark, rows.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    if labels.count() <= BROADCAST_ROWS:
+        labels = F.broadcast(labels)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return rows.join(labels.withColumnRenamed("label", "_label"), F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and its group of near duplicates."""
+    found = simhash.near_groups(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the four strongest components, one row each.
+
+    ``deviation`` is null where it exceeds a long.
+    """
+    found, model, error = whitening.whitened(_table(spark, data_dir, "embeddings"))
+    shares = [] if model is None else (model.eigenvalues / model.trace).tolist()
+    rows = found.select("row.vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
+                       "deviation", "whitened", F.get(F.array(*[F.lit(s) for s in shares]).cast("array<double>"), "at").alias("explained"),
+                       F.lit(error).cast("double").alias("identity_error"))
