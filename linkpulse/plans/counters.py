@@ -124,10 +124,9 @@ def latest_counter_table(spark: SparkSession, data_dir: str, table_path: str | N
     """Merge the newest reading of every series into a table keyed by series
     and return the table's current rows."""
     from ..session import new_run_dir
-    from ..sources.tables import read_latest, upsert
+    from ..sources.keyed import merged
     path = table_path or new_run_dir(spark, "latest_counter_per_series") + "/table"
-    upsert(latest_counter_per_series(spark, data_dir), path)
-    return read_latest(spark, path, ["key"], SAMPLE_ORDER)
+    return merged(latest_counter_per_series(spark, data_dir), path, ["key"], SAMPLE_ORDER)
 
 
 def counter_silences(spark: SparkSession, data_dir: str, min_gap_seconds: int = 60,

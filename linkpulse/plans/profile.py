@@ -128,14 +128,18 @@ def profile_links(spark: SparkSession, data_dir: str, total: str = "sum",
     """One row per link entry of each distinct traffic message with every
     quantity of its channel group; messages without links keep one row with
     NULL ``link_pos`` so that they still yield a profile."""
-    bucket_seconds = _resolve_bucket(spark, data_dir, bucket_seconds)
-    traffic = attach_snapshot(traffic_messages_with_copies(spark, data_dir),
-                              capacity_messages(spark, data_dir), bucket_seconds)
+    return linked_profiles(traffic_messages_with_copies(spark, data_dir), capacity_messages(spark, data_dir),
+                           route_entry_rows(route_messages(spark, data_dir)), total,
+                           _resolve_bucket(spark, data_dir, bucket_seconds))
+
+
+def linked_profiles(traffic: DataFrame, capacity: DataFrame, routes: DataFrame, total: str, bucket_seconds: int) -> DataFrame:
+    """``profile_links`` of decoded traffic messages, capacity snapshots and route entries."""
+    traffic = attach_snapshot(traffic, capacity, bucket_seconds)
     exploded = traffic.select("spoke", "partition", "offset", "ts", "snapshot",
                               F.posexplode_outer("links").alias("link_pos", "entry")) \
         .select("spoke", "partition", "offset", "ts", "snapshot", "link_pos",
                 F.col("entry.link").alias("link"), F.col("entry.classes").alias("classes"))
-    routes = route_entry_rows(route_messages(spark, data_dir))
     with_routes = attach_routes(exploded, routes, bucket_seconds)
 
     entries = F.coalesce(F.col("snapshot.entries"), F.array().cast("array<struct<linkname:string,rate:double>>"))
@@ -479,10 +483,8 @@ def capacity_rate_history(spark: SparkSession, data_dir: str,
 def _upserted(spark: SparkSession, df: DataFrame, job: str, keys: list[str], order: list[str],
               table_path: str | None) -> DataFrame:
     from ..session import new_run_dir
-    from ..sources.tables import read_latest, upsert
-    path = table_path or new_run_dir(spark, job) + "/table"
-    upsert(df, path)
-    return read_latest(spark, path, keys, order).select(*df.columns)
+    from ..sources.keyed import merged
+    return merged(df, table_path or new_run_dir(spark, job) + "/table", keys, order)
 
 
 def latest_capacity_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
@@ -493,16 +495,9 @@ def latest_capacity_table(spark: SparkSession, data_dir: str, table_path: str |
 
 def latest_routes_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Keep the current codes per spoke and link in a table upserted per link."""
-    entries = route_entry_rows(route_messages(spark, data_dir)).select(
-        "spoke", "link", "dscps", "partition", "offset", "ts", "pos")
-    from ..session import new_run_dir
-    from ..sources.tables import read_latest, upsert
-    path = table_path or new_run_dir(spark, "latest_routes") + "/table"
-    upsert(entries.groupBy("spoke", "link").agg(
-        F.max_by(F.struct("dscps", "partition", "offset", "ts", "pos"),
-                 F.struct("ts", "partition", "offset", "pos")).alias("r")).select("spoke", "link", "r.*"), path)
-    return read_latest(spark, path, ["spoke", "link"], ["ts", "partition", "offset", "pos"]).select(
-        "spoke", "link", "dscps", "partition", "offset", "ts")
+    entries = route_entry_rows(route_messages(spark, data_dir)).drop("seq")
+    return _upserted(spark, entries, "latest_routes", ["spoke", "link"], ["ts", "partition", "offset", "pos"],
+                     table_path).select("spoke", "link", "dscps", "partition", "offset", "ts")
 
 
 def current_profile_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:

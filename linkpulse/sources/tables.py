@@ -1,41 +1,11 @@
-"""Result tables kept as folders of Parquet files.
-
-``upsert`` keeps a keyed table as a merge-on-read log: each run writes its
-rows to its own sub-folder (rewritten whole if the run is repeated), and
-``read_latest`` returns, per key, the row that is greatest in the table's
-order, so a newer reading replaces an older one whichever run brought it.
-Old runs can be compacted by writing ``read_latest`` to a fresh table.
-"""
+"""Result tables kept as folders of Parquet files."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ..session import new_run_dir
 
-RUN_COL = "run_id"
-
-
-def upsert(df: DataFrame, path: str, run_id: str | None = None) -> str:
-    """Add ``df``'s rows to the keyed table at ``path`` as one run."""
-    run = run_id or uuid.uuid4().hex
-    df.write.mode("overwrite").parquet(f"{path}/{RUN_COL}={run}")
-    return run
-
-
-def read_latest(spark: SparkSession, path: str, keys: list[str], order: list[str]) -> DataFrame:
-    """Current rows of a keyed table: per key the row greatest in ``order``.
-
-    A partial aggregate, so a key with many versions is never gathered in
-    one task.
-    """
-    rows = spark.read.parquet(path).drop(RUN_COL)
-    rest = [c for c in rows.columns if c not in keys]
-    latest = F.max_by(F.struct(*rest), F.struct(*[F.col(c) for c in order]))
-    return rows.groupBy(*keys).agg(latest.alias("__r")).select(*keys, "__r.*")
-
 
 def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as a table below the checkpoint root and read it back,
@@ -45,7 +15,18 @@ def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Spark can reach."""
+def _located(spark: SparkSession, path: str):
+    """A path and its file system, whichever Spark can reach."""
     there = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return there.getFileSystem(spark._jsc.hadoopConfiguration()).exists(there)
+    return there, there.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    there, files = _located(spark, path)
+    return files.exists(there)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself in this run."""
+    there, files = _located(spark, path)
+    files.delete(there, True)

@@ -1,162 +1,109 @@
 """Streaming channel-group profiles.
 
-Capacity, route and traffic streams are decoded, unioned and grouped by site.
-A small per-site state function walks each site's new messages in order
-``(ts, capacity before routes before traffic, partition, offset)``: capacity
-replaces the snapshot whole, routes upsert codes link by link, and every
-traffic message is emitted once with the snapshot and codes then in force.
-The profile arithmetic itself runs in each micro-batch's sink with the batch
-job's link-level functions (one column per quantity, then re-nesting), so
-both paths compute identical profiles. State never expires and emitted
-profiles are never revised; state and read positions are checkpointed. A
-site's new messages in one micro-batch are gathered in its group, so the
-trigger size bounds that group.
-
-A message no newer than the state it would replace is ignored, and the sink
-writes each traffic message's profile once, so redelivery changes nothing and
-no message comes too late.
+The state is two keyed tables: each site's latest capacity snapshot, and the
+latest service codes of each site and link. A micro-batch joins its traffic
+messages to this state and to its own capacity and route messages with the
+batch job's as-of scans, in order ``(ts, capacity before routes before traffic,
+partition, offset)``, so a busy site spreads over several tasks and both jobs
+compute identical profiles. Then its newest snapshots and codes are merged into
+the tables.
+
+State never expires and emitted profiles are never revised. What earlier
+batches left applies to all traffic of a batch that nothing in the batch itself
+precedes. A capacity or route message no newer than the state is ignored, and
+the sink writes each traffic message's profile once, so redelivery changes
+nothing and no message comes too late. A replayed batch reads the state that
+the batch before it left.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import reduce
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.decode import (CAPACITY_ENTRY, TRAFFIC_CLASS, decode_capacity,
-                                decode_routes, decode_traffic)
+from ..operators.decode import CAPACITY_ENTRY, decode_capacity, decode_routes, decode_traffic, route_entry_rows
+from ..operators.scans import auto_bucket_seconds
 from ..operators.validation import accepted
-from ..plans.profile import CAPACITY_RANK, PROFILE_COLUMNS, ROUTES_RANK, TRAFFIC_RANK
-from ..sources.feeds import read_feed_stream, table_path
+from ..plans.profile import PROFILE_COLUMNS, linked_profiles, nest_profiles, profile_wire
+from ..sources.feeds import SPOKE_FEEDS, read_feed_stream, table_path
+from ..sources.keyed import KeyedTable
 from .runner import batch_writer, once_writer, read_batches, run_to_end, start
 
-# The state function is the only Python run on executors; shipping this
-# module with it means executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-TRAFFIC_LINKS = f"array<struct<link:string,classes:array<{TRAFFIC_CLASS}>>>"
-
-MESSAGE_SCHEMA = ("spoke string, ts timestamp, rank int, partition int, offset bigint, body string")
-EMIT_SCHEMA = ("spoke string, partition int, offset bigint, ts timestamp, has_capacity boolean, "
-               "entries string, dscps string, links string")
-STATE_SCHEMA = "snapshot string, routes string"
-
-
-def site_messages(capacity: DataFrame, routes: DataFrame, traffic: DataFrame) -> DataFrame:
-    """The three feeds as one stream of (spoke, order, JSON body) messages."""
-    cap = decode_capacity(accepted(capacity, "capacity_feed")).select(
-        "spoke", "ts", F.lit(CAPACITY_RANK).alias("rank"), "partition", "offset",
-        F.to_json("entries").alias("body"))
-    rts = decode_routes(accepted(routes, "route_feed")).select(
-        "spoke", "ts", F.lit(ROUTES_RANK).alias("rank"), "partition", "offset",
-        F.to_json("links").alias("body"))
-    trf = decode_traffic(accepted(traffic, "traffic_feed")).select(
-        "spoke", "ts", F.lit(TRAFFIC_RANK).alias("rank"), "partition", "offset",
-        F.to_json("links").alias("body"))
-    return cap.unionByName(rts).unionByName(trf)
-
-
-def _order(row) -> list:
-    return [int(row.ts_us), int(row.rank), int(row.partition), int(row.offset)]
-
-
-def attach_site_state(key: tuple, batches: Iterator[pd.DataFrame],
-                      state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one site's new messages in order; emit each traffic message with
-    its snapshot and the codes of each of its link entries."""
-    spoke = key[0]
-    if state.exists:
-        snap_text, routes_text = state.get
-        snapshot = json.loads(snap_text) if snap_text else None
-        routes = json.loads(routes_text) if routes_text else {}
-    else:
-        snapshot, routes = None, {}
-
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows["ts_us"] = rows["ts"].astype("datetime64[us, UTC]").astype("int64") if rows["ts"].dt.tz is not None \
-        else rows["ts"].astype("datetime64[us]").astype("int64")
-    rows = rows.sort_values(["ts_us", "rank", "partition", "offset"], kind="stable")
-
-    out = []
-    for row in rows.itertuples(index=False):
-        order = _order(row)
-        body = json.loads(row.body) if row.body is not None else []
-        if row.rank == CAPACITY_RANK:
-            if snapshot is None or order > snapshot["order"]:
-                snapshot = {"order": order, "entries": body}
-        elif row.rank == ROUTES_RANK:
-            for pos, entry in enumerate(body):
-                current = routes.get(entry["link"])
-                if current is None or order + [pos] > current["order"]:
-                    routes[entry["link"]] = {"order": order + [pos], "dscps": entry["dscps"]}
-        else:
-            dscps = [routes.get(link["link"], {}).get("dscps", []) for link in body]
-            out.append({
-                "spoke": spoke, "partition": int(row.partition), "offset": int(row.offset), "ts": row.ts,
-                "has_capacity": snapshot is not None,
-                "entries": json.dumps(snapshot["entries"] if snapshot else []),
-                "dscps": json.dumps(dscps), "links": row.body,
-            })
-    state.update((json.dumps(snapshot) if snapshot else None, json.dumps(routes)))
-    yield pd.DataFrame(out, columns=["spoke", "partition", "offset", "ts", "has_capacity",
-                                     "entries", "dscps", "links"])
-
-
-def attached_stream(capacity: DataFrame, routes: DataFrame, traffic: DataFrame) -> DataFrame:
-    """One row per accepted traffic message with the snapshot and per-link
-    codes in force when it arrived (as JSON text)."""
-    return (site_messages(capacity, routes, traffic)
-            .groupBy("spoke")
-            .applyInPandasWithState(attach_site_state, EMIT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
-
-
-def profiles_of_attached(attached: DataFrame, total: str = "sum") -> DataFrame:
-    """Profiles of traffic messages whose snapshot and codes are attached,
-    by the same link-level arithmetic and nesting as the batch job."""
-    from ..plans.profile import group_columns, nest_profiles
-    parsed = attached.select(
-        "spoke", "partition", "offset", "ts", "has_capacity",
-        F.from_json("entries", f"array<{CAPACITY_ENTRY}>").alias("entries"),
-        F.arrays_zip(F.from_json("links", TRAFFIC_LINKS).alias("l"),
-                     F.from_json("dscps", "array<array<string>>").alias("d")).alias("pairs"))
-    links = (parsed.select("spoke", "partition", "offset", "ts", "has_capacity", "entries",
-                           F.posexplode_outer("pairs").alias("link_pos", "p"))
-             .select("spoke", "partition", "offset", "ts", "has_capacity", "entries", "link_pos",
-                     F.col("p.l.link").alias("link"), F.col("p.l.classes").alias("classes"),
-                     F.coalesce(F.col("p.d"), F.array().cast("array<string>")).alias("dscps")))
-    return nest_profiles(group_columns(links, total))
-
-
-def profile_sink(out_dir: str, total: str = "sum"):
-    """Per micro-batch: compute the profiles of the attached messages, write
-    them once, then the wire records of those with a snapshot."""
-    from ..plans.profile import profile_wire
-    rows_writer = once_writer(f"{out_dir}/profiles", ["partition", "offset"])
-    wire_writer = batch_writer(f"{out_dir}/wire", fmt="json")
+SNAPSHOT_SCHEMA = f"spoke string, partition int, offset bigint, ts timestamp, entries array<{CAPACITY_ENTRY}>"
+SNAPSHOT_ORDER = ["ts", "partition", "offset"]
+CODES_SCHEMA = "spoke string, partition int, offset bigint, ts timestamp, pos int, link string, dscps array<string>"
+CODES_ORDER = [*SNAPSHOT_ORDER, "pos"]
+#: State of earlier batches precedes everything in a batch.
+BEFORE_ALL = "0001-01-02 00:00:00"
+
+
+def site_messages(streams: dict[str, DataFrame]) -> DataFrame:
+    """The capacity, route and traffic feeds as one stream of envelopes with their ``feed``."""
+    return reduce(DataFrame.unionByName, [streams[f].withColumn("feed", F.lit(f)) for f in SPOKE_FEEDS])
+
+
+def _with_state(new: DataFrame, known: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """State rows, followed by those of ``new`` that are newer."""
+    seen = known.select(*[F.col(k).alias(f"__{k}") for k in keys], F.struct(*order).alias("__seen"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    newer = (new.join(seen, same, "left").where(F.col("__seen").isNull() | (F.struct(*order) > F.col("__seen")))
+             .select(*new.columns))
+    return newer.unionByName(known.withColumn("ts", F.lit(BEFORE_ALL).cast("timestamp")))
+
+
+def profile_sink(out_dir: str, state_dir: str, total: str = "sum",
+                 publish: Callable[[DataFrame, int], None] | None = None) -> Callable[[DataFrame, int], None]:
+    """Per micro-batch: profiles of its traffic messages, their wire records, then the new state.
+
+    ``publish`` gets the profiles written by the batch.
+    """
+    write = once_writer(f"{out_dir}/profiles", ["partition", "offset"])
+    write_wire = batch_writer(f"{out_dir}/wire", fmt="json")
+    tables: dict[str, KeyedTable] = {}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = profiles_of_attached(batch.dropDuplicates(["partition", "offset"]), total)
-        rows_writer(rows, batch_id)
-        written = batch.sparkSession.read.schema(rows.schema).parquet(f"{out_dir}/profiles/batch_id={batch_id}")
-        wire_writer(profile_wire(written).select(F.col("wire_key").alias("key"),
-                                                 F.col("wire_value").alias("value")), batch_id)
+        spark = batch.sparkSession
+        if not tables:
+            tables["snapshots"] = KeyedTable(spark, f"{state_dir}/snapshots", SNAPSHOT_SCHEMA, ["spoke"])
+            tables["codes"] = KeyedTable(spark, f"{state_dir}/codes", CODES_SCHEMA, ["spoke", "link"])
+        snapshots, codes = tables["snapshots"], tables["codes"]
+        batch = batch.persist()
+        try:
+            def of(feed: str) -> DataFrame:
+                return accepted(batch.where(F.col("feed") == feed), feed)
+
+            capacity = decode_capacity(of("capacity_feed")).select(*snapshots.schema.names)
+            routes = route_entry_rows(decode_routes(of("route_feed"))).select(*codes.schema.names)
+            profiles = nest_profiles(linked_profiles(
+                decode_traffic(of("traffic_feed")),
+                _with_state(capacity, snapshots.read(before=batch_id), ["spoke"], SNAPSHOT_ORDER),
+                _with_state(routes, codes.read(before=batch_id), ["spoke", "link"], CODES_ORDER),
+                total, auto_bucket_seconds(batch, ["spoke"], "ts")))
+            written = write(profiles, batch_id)
+            write_wire(profile_wire(written).select(F.col("wire_key").alias("key"), F.col("wire_value").alias("value")), batch_id)
+            if publish:
+                publish(written, batch_id)
+            snapshots.merge(capacity, SNAPSHOT_ORDER, batch_id)
+            codes.merge(routes, CODES_ORDER, batch_id)
+        finally:
+            batch.unpersist()
     return sink
 
 
+def start_profiles(streams: dict[str, DataFrame], out_dir: str, checkpoint: str, total: str = "sum",
+                   publish: Callable[[DataFrame, int], None] | None = None, **trigger) -> StreamingQuery:
+    """Start the profile job on streams of the capacity, route and traffic feeds."""
+    return start(site_messages(streams), profile_sink(out_dir, f"{checkpoint}/tables", total, publish), checkpoint, **trigger)
+
+
 def run_profile_stream(spark: SparkSession, sources: dict[str, str], out_dir: str, checkpoint: str,
                        total: str = "sum", max_files_per_trigger: int | None = None) -> None:
-    """Run the profile job over three feed folders (keys ``capacity_feed``,
-    ``route_feed``, ``traffic_feed``)."""
-    streams = {f: read_feed_stream(spark, sources[f], f, max_files_per_trigger)
-               for f in ("capacity_feed", "route_feed", "traffic_feed")}
-    df = attached_stream(streams["capacity_feed"], streams["route_feed"], streams["traffic_feed"])
-    run_to_end(start(df, profile_sink(out_dir, total), checkpoint))
+    """Run the profile job to the end of three feed folders."""
+    streams = {f: read_feed_stream(spark, sources[f], f, max_files_per_trigger) for f in SPOKE_FEEDS}
+    run_to_end(start_profiles(streams, out_dir, checkpoint, total))
 
 
 def profiles_written(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -166,6 +113,5 @@ def profiles_written(spark: SparkSession, out_dir: str) -> DataFrame:
 def channel_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..session import new_run_dir
     run = new_run_dir(spark, "channel_profile_stream")
-    sources = {f: table_path(data_dir, f) for f in ("capacity_feed", "route_feed", "traffic_feed")}
-    run_profile_stream(spark, sources, f"{run}/out", f"{run}/checkpoint")
+    run_profile_stream(spark, {f: table_path(data_dir, f) for f in SPOKE_FEEDS}, f"{run}/out", f"{run}/checkpoint")
     return profiles_written(spark, f"{run}/out")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..sources.tables import path_exists
+
 BATCH_COL = "batch_id"
 
 
@@ -55,28 +56,36 @@ def batch_writer(path: str, partition_by: list[str] | None = None,
 HOUR_COL = "event_hour"
 
 
-def once_writer(path: str, ids: list[str], partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
-    """A micro-batch sink that writes each record once, however late it comes.
+def once_writer(path: str, ids: list[str], partition_by: list[str] | None = None) -> Callable[[DataFrame, int], DataFrame]:
+    """A micro-batch sink that writes each record once, however late it comes,
+    and returns what it wrote.
 
-    The ids already written are the memory: a batch drops its own repeats and
+    The rows already written are the memory: a batch drops its own repeats and
     what other batches wrote for the same hours (copies share their ``ts``).
-    The batch's own folder is left out, so a replayed batch replaces itself.
+    Folders are laid out by hour first, so only the hours of the batch are
+    listed and read, however long the history is. The batch's own rows don't
+    count as memory, so a replayed batch replaces itself.
     """
-    write = batch_writer(path, [HOUR_COL, *(partition_by or [])])
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def sink(batch: DataFrame, batch_id: int) -> DataFrame:
+        spark = batch.sparkSession
         hour = F.coalesce(F.floor(F.unix_seconds("ts") / 3600), F.lit(-1)).cast("long")
-        rows = batch.dropDuplicates(ids).withColumn(HOUR_COL, hour)
-        keys = [*ids, HOUR_COL]
-        schema = rows.select(*keys).schema.add(BATCH_COL, "long")
+        rows = batch.dropDuplicates(ids).withColumns({HOUR_COL: hour, BATCH_COL: F.lit(batch_id).cast("long")}).persist()
         try:
-            written = batch.sparkSession.read.schema(schema).parquet(path).where(F.col(BATCH_COL) != batch_id)
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-        else:
-            rows = rows.join(written.select(*keys), keys, "left_anti")
-        write(rows, batch_id)
+            hours = [f"{path}/{HOUR_COL}={r[0]}" for r in rows.select(HOUR_COL).distinct().collect()]
+            earlier = [h for h in hours if path_exists(spark, h)]
+            new = rows
+            if earlier:
+                written = (spark.read.option("basePath", path).schema(rows.select(*ids, HOUR_COL, BATCH_COL).schema)
+                           .parquet(*earlier).where(F.col(BATCH_COL) != batch_id))
+                new = rows.join(written.select(*ids, HOUR_COL), [*ids, HOUR_COL], "left_anti")
+            (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(HOUR_COL, BATCH_COL, *(partition_by or [])).parquet(path))
+            own = [h for h in (f"{h}/{BATCH_COL}={batch_id}" for h in hours) if path_exists(spark, h)]
+            if not own:
+                return spark.createDataFrame([], rows.schema)
+            return spark.read.option("basePath", path).schema(rows.schema).parquet(*own)
+        finally:
+            rows.unpersist()
     return sink
 
 

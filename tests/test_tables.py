@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from linkpulse.plans import alarms, feeds, throughput
-from linkpulse.sources.tables import read_latest, upsert
 
 
 def test_archive_rerun_adds_nothing(spark, data_root, tmp_path):
@@ -33,15 +32,6 @@ def test_backfill_replaces_only_its_hours(spark, data_root, tmp_path):
     assert after.count() == total
 
 
-def test_upsert_keeps_newest_per_key(spark, tmp_path):
-    path = str(tmp_path / "t")
-    upsert(spark.createDataFrame([("a", 1, "old"), ("b", 5, "b1")], "k string, ts int, v string"), path, "r1")
-    upsert(spark.createDataFrame([("a", 3, "new"), ("b", 2, "stale")], "k string, ts int, v string"), path, "r2")
-    upsert(spark.createDataFrame([("a", 3, "new"), ("b", 2, "stale")], "k string, ts int, v string"), path, "r2")
-    got = sorted(tuple(r) for r in read_latest(spark, path, ["k"], ["ts"]).collect())
-    assert got == [("a", 3, "new"), ("b", 5, "b1")]
-
-
 def test_backfill_replaces_exactly_its_range(spark, table_dir, tmp_path):
     def samples(times):
         return table_dir({"counter_feed": [
