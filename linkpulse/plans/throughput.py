@@ -57,7 +57,7 @@ def window_aggregates(samples: DataFrame, seconds: int = WINDOW_SECONDS,
     else:
         with_window = samples.withColumn("window_start", window.start)
     aggs = [F.min("bytes").alias("min_bytes"), F.max("bytes").alias("max_bytes"),
-            _last_labels().alias("labels")]
+            _last_labels().alias("labels"), F.max(F.struct("partition", "offset")).alias("last_record")]
     if count_samples:
         aggs += [F.count_distinct("partition", "offset").alias("samples"),
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
@@ -90,12 +90,12 @@ def link_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return throughput_from_samples(counter_samples_with_copies(spark, data_dir))
 
 
-def throughput_wire(throughput: DataFrame) -> DataFrame:
+def throughput_wire(throughput: DataFrame, *more: str) -> DataFrame:
     """The keyed JSON record the throughput output topic carries; nulls are
-    written out rather than dropped."""
+    written out rather than dropped. ``more`` names further columns to keep."""
     value = F.to_json(F.struct(*[F.col(c) for c in (*LABELS, "throughput_bps")]),
                       {"ignoreNullFields": "false"})
-    return throughput.select("key", "window_start", F.col("result_key").alias("wire_key"),
+    return throughput.select("key", "window_start", *more, F.col("result_key").alias("wire_key"),
                              value.alias("wire_value"))
 
 

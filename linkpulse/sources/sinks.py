@@ -27,20 +27,10 @@ def write_wire_records(df: DataFrame, path: str, key: str = "wire_key",
     df.select(F.col(key).alias("key"), F.col(value).alias("value")).write.mode("overwrite").format(fmt).save(path)
 
 
-def kafka_sink_options(bootstrap_servers: str, topic: str | None = None) -> dict[str, str]:
-    """Options for writing keyed records to Kafka (``key``/``value`` columns;
-    a ``topic`` column routes each record when no topic is given)."""
-    opts = {"kafka.bootstrap.servers": bootstrap_servers}
-    if topic:
-        opts["topic"] = topic
-    return opts
-
-
-def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str | None = None,
-                key: str = "wire_key", value: str = "wire_value") -> None:
-    """Send keyed records to Kafka. Without ``topic`` each row's ``topic``
-    column chooses its topic (as routed alarms do)."""
-    cols = [F.col(key).alias("key"), F.col(value).alias("value")]
-    if topic is None:
-        cols.append(F.col("topic"))
-    df.select(*cols).write.format("kafka").options(**kafka_sink_options(bootstrap_servers, topic)).save()
+def write_kafka(records: DataFrame, bootstrap_servers: str, options: dict[str, str] | None = None) -> None:
+    """Send published records (``topic``, ``record_key``, ``value``) to their Kafka topics.
+
+    Needs the Spark Kafka connector on the classpath.
+    """
+    (records.select("topic", F.col("record_key").alias("key"), "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).options(**(options or {})).save())

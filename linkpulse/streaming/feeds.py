@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.json_fields import as_string, field
 from ..operators.decode import decode_alarms
@@ -38,20 +41,29 @@ def route_alarm_stream(stream: DataFrame) -> DataFrame:
         F.col("reject_reason").alias("reason"))
 
 
-def alarm_routing_sink(out_dir: str):
+def alarm_routing_sink(out_dir: str, publish: Callable[[DataFrame, int], None] | None = None):
     """Per micro-batch, one write: severe, non-severe and quarantined records
-    land in the ``output`` partitions of a folder keyed by batch id, each record once."""
+    land in ``output`` partitions, each record once. ``publish`` gets the
+    routed ones."""
     writer = once_writer(out_dir, ["partition", "offset"], ["output"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        writer(batch.withColumn("output", F.coalesce(F.col("out_topic"), F.lit("quarantine"))), batch_id)
+        written = writer(batch.withColumn("output", F.coalesce(F.col("out_topic"), F.lit("quarantine"))), batch_id)
+        if publish:
+            publish(written.where(F.col("output") != "quarantine"), batch_id)
     return sink
 
 
+def start_alarm_routing(stream: DataFrame, out_dir: str, checkpoint: str,
+                        publish: Callable[[DataFrame, int], None] | None = None, **trigger) -> StreamingQuery:
+    """Start the routing job on a stream of the alarm feed."""
+    return start(route_alarm_stream(stream), alarm_routing_sink(out_dir, publish), checkpoint, **trigger)
+
+
 def run_alarm_routing_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                              max_files_per_trigger: int | None = None) -> None:
     stream = read_feed_stream(spark, source, "alarm_feed", max_files_per_trigger)
-    run_to_end(start(route_alarm_stream(stream), alarm_routing_sink(out_dir), checkpoint))
+    run_to_end(start_alarm_routing(stream, out_dir, checkpoint))
 
 
 def routed_alarms_written(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -10,7 +10,10 @@ restarts, so a resumed job continues each window from its saved min and max.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.decode import decode_counters
 from ..operators.validation import accepted
@@ -33,12 +36,17 @@ def throughput_stream(stream: DataFrame, lateness: str = DEFAULT_LATENESS,
         F.col("labels.trafficClass").alias("trafficClass"), F.col("labels.link").alias("link"),
         F.col("labels.direction").alias("direction"),
         bit_rate(F.col("min_bytes"), F.col("max_bytes"), seconds).alias("throughput_bps"),
-        series_key(F.col("labels.link"), F.col("labels.trafficClass"), F.col("labels.direction")).alias("result_key"))
+        series_key(F.col("labels.link"), F.col("labels.trafficClass"), F.col("labels.direction")).alias("result_key"),
+        "last_record.partition", "last_record.offset")
 
 
-def throughput_sink(out_dir: str):
+def throughput_sink(out_dir: str, publish: Callable[[DataFrame, int], None] | None = None):
     """Per micro-batch: write the changed rows once, then their wire records
-    from what was written (the stateful plan is not run twice)."""
+    from what was written (the stateful plan is not run twice).
+
+    ``partition`` and ``offset`` name each window's last record. ``publish``
+    gets the rows written by the batch.
+    """
     rows_writer = batch_writer(f"{out_dir}/updates")
     wire_writer = batch_writer(f"{out_dir}/wire", fmt="json")
 
@@ -47,15 +55,23 @@ def throughput_sink(out_dir: str):
         written = batch.sparkSession.read.parquet(f"{out_dir}/updates/batch_id={batch_id}")
         wire_writer(throughput_wire(written).select(F.col("wire_key").alias("key"),
                                                     F.col("wire_value").alias("value")), batch_id)
+        if publish:
+            publish(written, batch_id)
     return sink
 
 
+def start_throughput(stream: DataFrame, out_dir: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
+                     publish: Callable[[DataFrame, int], None] | None = None, **trigger) -> StreamingQuery:
+    """Start the throughput job on a stream of the counter feed."""
+    return start(throughput_stream(stream, lateness), throughput_sink(out_dir, publish), checkpoint,
+                 output_mode="update", **trigger)
+
+
 def run_throughput_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                           lateness: str = DEFAULT_LATENESS,
                           max_files_per_trigger: int | None = None) -> None:
     stream = read_feed_stream(spark, source, "counter_feed", max_files_per_trigger)
-    run_to_end(start(throughput_stream(stream, lateness), throughput_sink(out_dir), checkpoint,
-                     output_mode="update"))
+    run_to_end(start_throughput(stream, out_dir, checkpoint, lateness))
 
 
 def throughput_updates(spark: SparkSession, out_dir: str) -> DataFrame:
