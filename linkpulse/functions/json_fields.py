@@ -108,6 +108,24 @@ def lenient_double(v: Column) -> Column:
             .otherwise(F.lit(0.0)))
 
 
-def code_text(v: Column) -> Column:
-    """A service code as text: a string's content, anything else its JSON text."""
-    return F.when(is_kind(v, "string"), F.variant_get(v, "$", "string")).otherwise(F.to_json(v))
+def parse_number_texts(value: Column) -> Column:
+    """Payload text parsed with each number as a string of its own characters.
+
+    VARIANT keeps the value of a number but not how it was written (``21.50``
+    becomes 21.5). NULL for texts whose numbers are all plain integers, which
+    keep their form anyway.
+    """
+    pieces = F.regexp_extract_all(value, F.lit(r'"(?:[^"\\]|\\.)*"|[^"]+'), F.lit(0))
+    quoted = F.transform(pieces, lambda p: F.when(p.startswith('"'), p).otherwise(
+        F.regexp_replace(p, r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?", '"$0"')))
+    return F.when(value.rlike("[0-9][.eE]|-0|[0-9]{18}"), F.try_parse_json(F.array_join(quoted, "")))
+
+
+def code_text(v: Column, number_text: Column) -> Column:
+    """A service code as text: a string's content, anything else its JSON text.
+
+    ``number_text`` is the same value from ``parse_number_texts``.
+    """
+    return (F.when(is_kind(v, "string"), F.variant_get(v, "$", "string"))
+            .when(is_kind(v, "number"), F.coalesce(as_string(number_text), F.to_json(v)))
+            .otherwise(F.to_json(v)))

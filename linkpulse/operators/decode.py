@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.cache import per_context
 from ..functions.json_fields import (as_array, as_boolean, as_integer, as_string, code_text,
-                                     field, lenient_double)
+                                     field, lenient_double, parse_number_texts)
 
 def _payload():
     return F.col("payload")
@@ -80,16 +80,21 @@ def decode_routes(df: DataFrame) -> DataFrame:
 
     A message whose ``links`` is null names no link (empty array).
     """
-    return df.select("spoke", "partition", "offset", "ts", *_route_columns())
+    return (df.withColumn("number_texts", parse_number_texts(F.col("value")))
+            .select("spoke", "partition", "offset", "ts", *_route_columns()))
 
 
 @per_context
 def _route_columns() -> tuple:
-    P = _payload()
+    P, texts = _payload(), F.col("number_texts")
+
+    def codes(entry, place):
+        written = as_array(field(F.get(as_array(field(texts, "links")), place), "dscp_value"))
+        return F.transform(as_array(field(entry, "dscp_value")), lambda c, i: code_text(c, F.get(written, i)))
+
     links = F.transform(
         as_array(field(P, "links")),
-        lambda e: F.struct(as_string(field(e, "key")).alias("link"),
-                           F.transform(as_array(field(e, "dscp_value")), code_text).alias("dscps")))
+        lambda e, i: F.struct(as_string(field(e, "key")).alias("link"), codes(e, i).alias("dscps")))
     return (as_integer(field(P, "seq")).alias("seq"),
             F.coalesce(links, F.array()).cast(f"array<{ROUTE_LINK}>").alias("links"))
 

@@ -42,5 +42,5 @@ def test_field_names_are_exact(spark):
 
 def test_code_text(spark):
     texts = ['[21, "12", " 22"]']
-    got = _eval(spark, texts, lambda j: F.transform(J.as_array(j), J.code_text))
+    got = _eval(spark, texts, lambda j: F.transform(J.as_array(j), lambda c: J.code_text(c, c)))
     assert got == [["21", "12", " 22"]]

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from linkpulse.plans.profile import channel_profile, channel_profile_first_total, profile_wire_records
+from linkpulse.plans.profile import channel_profile, channel_profile_first_total, profile_wire_records, route_entries
 
 T = "2026-03-02T00:00:{:02d}Z"
 CLASSES = {
@@ -107,3 +107,11 @@ def test_wire_record_writes_null_spoke_and_weights(spark, table_dir):
     groups = {g["groupname"]: g for g in entry["channel_groups"]}
     assert all("weight" in m and m["weight"] is None for m in groups["SAT_A"]["channel_group"])
     assert groups["SAT_B"]["cir"] == pytest.approx(10000000.0)
+
+
+def test_codes_keep_the_text_of_their_numbers(spark, table_dir):
+    codes = r'21, 21.0, 21.50, 1e1, -0, 12345678901234567890123, "7.50", "a\"1.5", null, true'
+    value = '{"seq": 1.50, "links": [{"key": "x1.0", "dscp_value": []}, {"key": "L", "dscp_value": [' + codes + "]}]}"
+    d = table_dir({"route_feed": [{"value": value, "offset": 1, "ts": "2026-03-02T00:00:00Z", "spoke": "s"}]})
+    rows = {r.link: r.dscps for r in route_entries(spark, d).collect()}
+    assert rows == {"x1.0": [], "L": ["21", "21.0", "21.50", "1e1", "-0", "12345678901234567890123", "7.50", 'a"1.5', "null", "true"]}

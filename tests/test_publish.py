@@ -10,7 +10,7 @@ from linkpulse.plans import alarms, feeds, profile, throughput
 from linkpulse.sources.feeds import FEED_TOPICS, read_feed, read_feed_stream
 from linkpulse.streaming.publish import OutputJob, output_topics_stream, published, quarantined
 
-from .compare import diff, rows_of_spark
+from .compare import close, diff, rows_of_spark
 
 
 def parsed(df):
@@ -39,13 +39,8 @@ def test_publishes_all_results(spark, data_root):
     found, want = output_topics_stream(spark, d), expected(spark, d)
     assert found.columns == ["topic", "partition", "offset", "record_key", "value"]
     assert found.count() == len(want) and set(parsed(found)) == set(want)
-    for record, (key, value) in parsed(found).items():
-        if record[0] == "throughput_result":
-            assert value == pytest.approx(want[record][1])
-        elif record[0] == "profile_result":
-            assert json.dumps(value)[:40] == json.dumps(want[record][1])[:40] and key == want[record][0]
-        else:
-            assert (key, value) == want[record]
+    for record, row in parsed(found).items():
+        assert close(list(row), list(want[record])), record
 
 
 def test_stops_and_resumes(spark, data_root, tmp_path):
