@@ -93,6 +93,13 @@ def as_integer(v: Column) -> Column:
                   F.variant_get(v, "$", "bigint"))
 
 
+def number(v: Column) -> Column:
+    """A JSON number, or text holding a decimal number, as a double; NULL for anything else."""
+    text = F.regexp_extract(F.variant_get(v, "$", "string"), NUMBER_TEXT, 1)
+    return (F.when(is_kind(v, "number"), F.variant_get(v, "$", "double"))
+            .when(is_kind(v, "string") & (text != ""), text.try_cast("double")))
+
+
 def lenient_double(v: Column) -> Column:
     """Read a numeric field the way the telemetry jobs always have.
 

@@ -34,3 +34,23 @@ def sessionize(df: DataFrame, by: Sequence[str], order: Sequence[str], ts: str,
     return (scan_before(starts, by, order, F.when(F.col("__starts"), F.col(ts)), "session_start",
                         time_bucket(F.col(ts), bucket_seconds), how="last", inclusive=True)
             .drop("__prev", "__starts"))
+
+
+def merge_sessions(sessions: DataFrame, by: Sequence[str], gap_seconds: int, bucket_seconds: int | None = None) -> DataFrame:
+    """Join sessions of a group that lie less than ``gap_seconds`` apart.
+
+    Rows have ``by``, ``session_start``, ``last_ts`` and counts, which are
+    added up; a single event is a session of its own length zero.
+    """
+    bucket_seconds = bucket_seconds or auto_bucket_seconds(sessions, by, "session_start")
+    bucket = time_bucket(F.col("session_start"), bucket_seconds)
+    counts = [c for c in sessions.columns if c not in (*by, "session_start", "last_ts")]
+    order = ["session_start", "last_ts"]
+    # Rows of one start and end are alike, so their order does not matter.
+    alike = sessions.groupBy(*by, *order).agg(*[F.sum(c).alias(c) for c in counts])
+    reached = scan_before(alike, by, order, F.col("last_ts"), "__reached", bucket, how="max")
+    starts = F.col("__reached").isNull() | (
+        F.unix_micros("session_start") - F.unix_micros("__reached") >= gap_seconds * 1_000_000)
+    joined = scan_before(reached, by, order, F.when(starts, F.col("session_start")), "__start", bucket, inclusive=True)
+    return (joined.groupBy(*by, F.col("__start").alias("session_start"))
+            .agg(F.max("last_ts").alias("last_ts"), *[F.sum(c).alias(c) for c in counts]))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from ..functions.json_fields import as_string, field, kind, parse_payload
 from ..functions.rates import floor_time
 from ..operators.decode import decode_alarms
+from ..operators.hold_off import notifications
 from ..operators.records import distinct_within_feed
 from ..operators.sessions import sessionize
 from ..operators.validation import accepted, keep_where
@@ -25,6 +26,7 @@ SEVERE_TOPIC = "severealarms"
 NON_SEVERE_TOPIC = "nonseverealarms"
 SEVERE_VALUE = "Critical"
 SESSION_GAP_SECONDS = 300
+HOLD_OFF_SECONDS = 900
 
 
 def out_topic(severity: Column) -> Column:
@@ -121,3 +123,14 @@ def alarm_source_sessions(spark: SparkSession, data_dir: str,
             .select("source", "session_start",
                     (F.col("last_ts") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
                     "alarms", "severe"))
+
+
+def severe_alarm_notifications(spark: SparkSession, data_dir: str, hold_off_seconds: int = HOLD_OFF_SECONDS,
+                               bucket_seconds: int | None = None) -> DataFrame:
+    """Severe alarms as notifications, at most one per source and fault name in ``hold_off_seconds``.
+
+    Repeats don't extend the hold-off, so an endless series of alarms notifies
+    again and again.
+    """
+    severe = decoded_alarms(read_feed(spark, data_dir, "alarm_feed")).where(F.col("out_topic") == SEVERE_TOPIC)
+    return notifications(severe, ["source", "name"], hold_off_seconds, bucket_seconds)

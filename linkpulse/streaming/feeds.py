@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.json_fields import as_string, field
+from ..functions.rates import add_seconds
 from ..operators.decode import decode_alarms
-from ..operators.validation import keep_where, with_validation
-from ..plans.alarms import SEVERE_TOPIC, out_topic
+from ..operators.sessions import merge_sessions
+from ..operators.validation import accepted, keep_where, with_validation
+from ..plans.alarms import SESSION_GAP_SECONDS, SEVERE_VALUE, out_topic
 from ..sources.feeds import read_feed_stream, table_path
+from ..sources.keyed import KeyedTable
 from .runner import BATCH_COL, HOUR_COL, batch_writer, latest_per_key, once_writer, read_batches, run_to_end, start
 
 DEFAULT_LATENESS = "1 day"
@@ -128,35 +131,45 @@ def stream_dedup_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, f"{run}/out").drop(BATCH_COL, HOUR_COL)
 
 
-SESSION_GAP = "5 minutes"
+SESSIONS_SCHEMA = "source string, session_start timestamp, last_ts timestamp, alarms bigint, severe bigint"
 
 
-def alarm_sessions(stream: DataFrame, gap: str = SESSION_GAP, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Running alarm bursts per source: session windows that close after
-    ``gap`` of quiet, updated as alarms arrive."""
-    checked = keep_where(with_validation(dedup_stream(stream, lateness), "alarm_feed"),
-                         F.col("reject_reason").isNull()).drop("reject_reason")
-    alarms = (decode_alarms(checked).where(F.col("source").isNotNull())
-              .withColumn("is_severe", (out_topic(F.col("severity")) == SEVERE_TOPIC).cast("long")))
-    return (alarms.groupBy("source", F.session_window("ts", gap).alias("s"))
-            .agg(F.count("*").alias("alarms"), F.sum("is_severe").alias("severe"))
-            .select("source", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                    "alarms", "severe"))
+def alarm_sessions_sink(out_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> Callable[[DataFrame, int], None]:
+    """Keeps a table of each source's alarm bursts that every micro-batch revises.
+
+    New alarms extend, join or open bursts wherever they fall in time, so none
+    comes too late, and bursts are there before they end.
+    """
+    write = once_writer(f"{out_dir}/alarms", ["partition", "offset"])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = write(batch, batch_id)
+        single = new.select("source", F.col("ts").alias("session_start"), F.col("ts").alias("last_ts"),
+                            F.lit(1).cast("long").alias("alarms"), "severe")
+        table = sessions_table(batch.sparkSession, out_dir)
+        table.update(single, lambda rows: merge_sessions(rows, ["source"], gap_seconds), batch_id)
+    return sink
+
+
+def sessions_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out_dir}/sessions", SESSIONS_SCHEMA, ["source"])
+
+
+def start_alarm_sessions(stream: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Start the session job on a stream of the alarm feed."""
+    alarms = decode_alarms(accepted(stream, "alarm_feed")).select(
+        "source", "partition", "offset", "ts", (F.col("severity") == SEVERE_VALUE).cast("long").alias("severe"))
+    known = alarms.where(F.col("source").isNotNull()).withColumn("severe", F.coalesce("severe", F.lit(0)))
+    return start(known, alarm_sessions_sink(out_dir), checkpoint, **trigger)
 
 
 def run_alarm_sessions_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                              lateness: str = DEFAULT_LATENESS,
                               max_files_per_trigger: int | None = None) -> None:
-    """Write each alarm burst once, when the lateness bound has closed it.
-
-    Session windows are emitted in append mode: a burst appears after no
-    alarm of its source can still extend it, i.e. ``lateness`` after it ends.
-    """
     stream = read_feed_stream(spark, source, "alarm_feed", max_files_per_trigger)
-    run_to_end(start(alarm_sessions(stream, lateness=lateness), batch_writer(out_dir), checkpoint,
-                     output_mode="append"))
+    run_to_end(start_alarm_sessions(stream, out_dir, checkpoint))
 
 
-def alarm_sessions_written(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every closed burst written so far."""
-    return read_batches(spark, out_dir).select("source", "session_start", "session_end", "alarms", "severe")
+def alarm_sessions_written(spark: SparkSession, out_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The bursts of all alarms seen so far."""
+    return sessions_table(spark, out_dir).read().select(
+        "source", "session_start", add_seconds(F.col("last_ts"), gap_seconds).alias("session_end"), "alarms", "severe")
