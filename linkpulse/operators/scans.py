@@ -33,6 +33,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 _GROUP = "__scan_group"
 _BUCKET = "__scan_bucket"
 _VALUE = "__scan_value"
+_ROW = "__scan_row"
+_COPY = "__scan_copy"
 _LOCAL = "__scan_local"
 _SEED = "__scan_seed"
 
@@ -44,19 +46,20 @@ def scan_before(df: DataFrame, by: Sequence[str], order: Sequence[str], value: C
     each row in ``order`` (and the row itself when ``inclusive``), the last
     non-null ``value`` (``how="last"``) or the greatest (``how="max"``).
 
+    All columns of ``df`` are shuffled, so leave out those not needed.
     ``bucket`` must never decrease along ``order`` within a group; rows with
     equal ``order`` must share a bucket. NULLs in ``by`` form one group.
-    With ``distinct_on`` (a record id), redelivered copies are dropped inside
-    the scan's own shuffle: copies share group and bucket, so the hash
-    partitioning by (group, bucket) already brings them together.
+    With ``distinct_on`` (a record id, part of ``order``), redelivered copies
+    are dropped inside the scan: they are equal in ``order`` and follow each other.
     """
     order_cols = [F.col(c) for c in order]
-    base = (df.withColumn(_GROUP, F.struct(*[F.col(c) for c in by]))
-            .withColumn(_BUCKET, bucket)
-            .withColumn(_VALUE, value)
-            .repartition(_GROUP, _BUCKET))
-    if distinct_on:
-        base = base.dropDuplicates([_GROUP, _BUCKET, *distinct_on])
+    # Both steps that read the shuffle ask for the same whole rows. If each had
+    # its own columns, Spark would compute and shuffle the input once for each.
+    whole = F.struct(*dict.fromkeys([*df.columns, _VALUE]))
+    moved = (df.withColumn(_VALUE, value)
+             .select(F.struct(*[F.col(c) for c in by]).alias(_GROUP), bucket.alias(_BUCKET), whole.alias(_ROW))
+             .repartition(_GROUP, _BUCKET))
+    base = moved.select(_GROUP, _BUCKET, F.inline(F.array(_ROW)))
 
     if how == "last":
         bucket_value = F.max_by(F.col(_VALUE),
@@ -87,6 +90,11 @@ def scan_before(df: DataFrame, by: Sequence[str], order: Sequence[str], value: C
     frame = (Window.partitionBy(_GROUP, _BUCKET).orderBy(*order_cols)
              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     local = base.withColumn(_LOCAL, carry(F.col(_VALUE), frame))
+    if distinct_on:
+        # Copies stand side by side, and no earlier value depends on them.
+        record = F.struct(*distinct_on)
+        before = F.lag(record).over(Window.partitionBy(_GROUP, _BUCKET).orderBy(*order_cols))
+        local = local.withColumn(_COPY, record.eqNullSafe(before)).where(~F.col(_COPY)).drop(_COPY)
     return (local.join(seeds, [_GROUP, _BUCKET], "left")
             .withColumn(out, combine(F.col(_LOCAL), F.col(_SEED)))
             .drop(_GROUP, _BUCKET, _VALUE, _LOCAL, _SEED))

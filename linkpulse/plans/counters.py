@@ -42,7 +42,7 @@ def counter_bucket_seconds(spark: SparkSession, data_dir: str) -> int:
 def _with_previous(samples: DataFrame, bucket_seconds: int) -> DataFrame:
     """Previous sample of the series for every distinct sample; copies are
     dropped inside the scan's shuffle rather than by a shuffle of their own."""
-    return previous_row(samples, ["key"], SAMPLE_ORDER, ["ts", "bytes"], "prev",
+    return previous_row(samples.select("key", *SAMPLE_ORDER, "bytes"), ["key"], SAMPLE_ORDER, ["ts", "bytes"], "prev",
                         time_bucket(F.col("ts"), bucket_seconds), distinct_on=["partition", "offset"])
 
 

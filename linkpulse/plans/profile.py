@@ -465,11 +465,10 @@ def capacity_rate_history(spark: SparkSession, data_dir: str,
     first_named = (caps.select("spoke", "ts", "partition", "offset",
                                F.explode(F.array_distinct(F.transform("entries", lambda e: e["linkname"])))
                                .alias("linkname"))
-                   .groupBy("spoke", "linkname")
+                   .groupBy(F.col("spoke").alias("of_spoke"), F.col("linkname").alias("of_link"))
                    .agg(F.min(F.struct("ts", "partition", "offset")).alias("first")))
-    cand = cand.join(first_named, [cand.spoke.eqNullSafe(first_named.spoke),
-                                   cand.linkname == first_named.linkname], "inner") \
-        .drop(first_named.spoke).drop(first_named.linkname)
+    cand = cand.join(first_named, F.col("spoke").eqNullSafe(F.col("of_spoke")) & (F.col("linkname") == F.col("of_link"))) \
+        .drop("of_spoke", "of_link")
     is_first = (F.col("first.ts") == F.col("ts")) & (F.col("first.partition") == F.col("partition")) \
         & (F.col("first.offset") == F.col("offset"))
     tracked = F.struct("ts", "partition", "offset") > F.col("first")
