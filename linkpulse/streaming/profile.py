@@ -41,8 +41,14 @@ BEFORE_ALL = "0001-01-02 00:00:00"
 
 
 def site_messages(streams: dict[str, DataFrame]) -> DataFrame:
-    """The capacity, route and traffic feeds as one stream of envelopes with their ``feed``."""
-    return reduce(DataFrame.unionByName, [streams[f].withColumn("feed", F.lit(f)) for f in SPOKE_FEEDS])
+    """The usable messages of the capacity, route and traffic feeds, decoded, as one stream.
+
+    Each fills its own column: ``entries``, ``codes`` or ``links``.
+    """
+    decoded = [decode_capacity(accepted(streams["capacity_feed"], "capacity_feed")),
+               decode_routes(accepted(streams["route_feed"], "route_feed")).withColumnRenamed("links", "codes"),
+               decode_traffic(accepted(streams["traffic_feed"], "traffic_feed"))]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), decoded)
 
 
 def _with_state(new: DataFrame, known: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -72,13 +78,11 @@ def profile_sink(out_dir: str, state_dir: str, total: str = "sum",
         snapshots, codes = tables["snapshots"], tables["codes"]
         batch = batch.persist()
         try:
-            def of(feed: str) -> DataFrame:
-                return accepted(batch.where(F.col("feed") == feed), feed)
-
-            capacity = decode_capacity(of("capacity_feed")).select(*snapshots.schema.names)
-            routes = route_entry_rows(decode_routes(of("route_feed"))).select(*codes.schema.names)
+            capacity = batch.where(F.col("entries").isNotNull()).select(*snapshots.schema.names)
+            routes = batch.where(F.col("codes").isNotNull()).drop("links").withColumnRenamed("codes", "links")
+            routes = route_entry_rows(routes).select(*codes.schema.names)
             profiles = nest_profiles(linked_profiles(
-                decode_traffic(of("traffic_feed")),
+                batch.where(F.col("links").isNotNull()).select("spoke", "partition", "offset", "ts", "links"),
                 _with_state(capacity, snapshots.read(before=batch_id), ["spoke"], SNAPSHOT_ORDER),
                 _with_state(routes, codes.read(before=batch_id), ["spoke", "link"], CODES_ORDER),
                 total, auto_bucket_seconds(batch, ["spoke"], "ts")))
