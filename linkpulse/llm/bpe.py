@@ -192,6 +192,28 @@ def decoder(spark: SparkSession, path: str | None = None) -> Callable[[Column],
     return decode
 
 
+def round_trip(spark: SparkSession, path: str | None = None, piece_chars: int = PIECE_CHARS) -> Callable[[Column], Column]:
+    """A column function from text to its token ids (``ids``, as :func:`encoder`
+    has them) and whether these decode to the same text (``same``).
+
+    One worker does both; separate functions take a worker each, with a tokenizer of its own.
+    """
+    definition = _definition(spark, path)
+
+    @arrow_udf("struct<ids: binary, same: boolean>")
+    def tripped(texts: pa.Array) -> pa.Array:
+        coder = tree_encoder(definition.value, piece_chars)
+        ids, same = [], []
+        for text, own in zip(texts.fill_null(""), _encoded(texts, coder)):
+            ids.append(own.astype("<u4").tobytes())
+            same.append(coder.tokenizer.decode(own.tolist(), skip_special_tokens=False) == text.as_py())
+        found = pa.StructArray.from_arrays([pa.array(ids, type=pa.binary()), pa.array(same, type=pa.bool_())], names=["ids", "same"])
+        release_memory()
+        return found
+
+    return tripped.asNondeterministic()
+
+
 def token_count(ids: Column) -> Column:
     """Number of tokens in an :func:`encoder` value."""
     from pyspark.sql import functions as F

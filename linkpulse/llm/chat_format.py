@@ -17,6 +17,7 @@ repeated message rows stay repeated.
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
 
 import pyarrow as pa
@@ -26,8 +27,27 @@ from pyspark.sql.functions import arrow_udf
 _TYPES = {"string": str, "object": dict, "array": list, "boolean": bool, "null": type(None)}
 
 
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _refused(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _parsed(text: str) -> Any:
+    """The value of a JSON text. Raises ``ValueError`` for anything else, ``NaN`` and endless nesting included."""
+    try:
+        value = json.loads(text, parse_constant=_refused)
+        canonical(value)
+        return value
+    except RecursionError as e:
+        raise ValueError("nested too deeply") from e
+
+
 def canonical(value: Any) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no spaces. Halves of characters, which no text can hold, become U+FFFD."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return _LONE_SURROGATE.sub("\ufffd", text)
 
 
 def _is_type(value: Any, name: str) -> bool:
@@ -57,7 +77,7 @@ def _calls(text: str | None, schemas: dict[str, dict]) -> list[dict]:
     if text is None:
         return []
     try:
-        calls = json.loads(text)
+        calls = _parsed(text)
     except ValueError:
         calls = None
     if not isinstance(calls, list):
@@ -68,12 +88,12 @@ def _calls(text: str | None, schemas: dict[str, dict]) -> list[dict]:
         arguments = call.get("arguments")
         if isinstance(arguments, str):  # often sent as JSON inside a string
             try:
-                arguments = json.loads(arguments)
+                arguments = _parsed(arguments)
             except ValueError:
                 arguments = None
         name, own = call.get("name"), call.get("id")
         valid = isinstance(name, str) and name in schemas and isinstance(arguments, dict) and satisfies(arguments, schemas[name])
-        out.append({"id": own if isinstance(own, str) else None, "valid": valid,
+        out.append({"id": _LONE_SURROGATE.sub("\ufffd", own) if isinstance(own, str) else None, "valid": valid,
                     "call": canonical(call | ({"arguments": arguments} if arguments is not None else {}))})
     return out
 

@@ -144,9 +144,9 @@ def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, least_line
         .where(F.col("lines") >= least_lines).join(holders.groupBy("value").agg(F.count("*").alias("value_texts")), "value")
         .select("value", "term", "value_texts", F.xxhash64("term").alias("word"))), "entity-terms")
     words = _sent(pairs.select("word").distinct())
-    # The score takes the logarithm of these counts, so a few per cent do not matter.
+    # The score takes the logarithm of these counts, so a tenth does not matter.
     counts = (_text_words(docs).select("key.hash", F.xxhash64("term").alias("word")).join(words, "word")
-              .groupBy("word").agg(F.approx_count_distinct("hash", 0.05).alias("term_texts")))
+              .groupBy("word").agg(F.approx_count_distinct("hash", 0.1).alias("term_texts")))
     total = float(max(1, docs.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]))
     chance = F.least(F.col("value_texts") / total, F.lit(1.0))
 
@@ -174,9 +174,11 @@ def with_spans(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
     named = F.transform(_places(whole, pattern), lambda p: F.struct(
         p["start"].alias("start"), F.lit(len(KINDS)).alias("kind"), p["end"].alias("end")))
     spans = F.when(F.col("_terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", named)))
-    return (docs.withColumn("spans", bare).withColumn("_key", _key(whole))
-            .join(terms.select(F.col("key").alias("_key"), F.col("terms").alias("_terms")), "_key", "left")
-            .withColumn("spans", spans).select(*docs.columns, "spans"))
+    spotted = docs.withColumn("spans", bare)
+    # Only texts with an entity can have such terms, so the others need not be shuffled.
+    holding = (spotted.where(F.size("spans") > 0).withColumn("_key", _key(whole))
+               .join(terms.select(F.col("key").alias("_key"), F.col("terms").alias("_terms")), "_key", "left"))
+    return holding.withColumn("spans", spans).select(*spotted.columns).unionAll(spotted.where(F.size("spans") == 0))
 
 
 def sanitised(text: Column, spans: Column) -> Column:

@@ -48,3 +48,10 @@ def test_context_limits_match_direct_sums(spark):
         assert (r.docs_from, r.tokens_from) == (sum(x >= k for x in own), sum(x for x in own if x >= k))
     assert token_counts.length_quantile(limits, 0.5).first()[0] == 3
     assert token_counts.context_limits(token_counts.length_histogram(rows.limit(0), F.col("n"))).count() == 0
+
+
+def test_round_trip_in_one_step(spark):
+    texts = [None, "", "plain words", "ü 漢字\n\n x" * 50]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = rows.select(bpe.encoder(spark)("text").alias("ids"), bpe.round_trip(spark)("text").alias("both")).collect()
+    assert [r.ids for r in found] == [r.both.ids for r in found] and all(r.both.same for r in found)

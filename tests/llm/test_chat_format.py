@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from linkpulse.llm.chat_format import canonical, format_chats, satisfies
 
 SCHEMAS = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}}}
@@ -47,3 +49,12 @@ def test_schema_rules():
     good = [{}, {"n": 1.5}, {"n": 2}, {"e": None}, {"l": [1, 2.0]}, {"l": None}]
     bad = [[], {"n": True}, {"n": "1"}, {"e": "y"}, {"l": [1.5]}, {"z": 1}]
     assert all(satisfies(v, schema) for v in good) and not any(satisfies(v, schema) for v in bad)
+
+
+@pytest.mark.parametrize("calls", ["[" * 100_000 + "]" * 100_000, '[{"id": "a", "name": "f", "arguments": {"x": NaN}}]',
+                                   '[{"id": "a", "name": "f", "arguments": {"x": 1e999}}]',
+                                   r'[{"id": "\ud800", "name": "f", "arguments": "{\"x\": \"\\ud800\"}"}]'])
+def test_odd_calls_stop_nothing(spark, calls):
+    found = chats(spark, [(1, 1, "assistant", "made up", calls, None)])[1]
+    chat = json.loads(found.chat, parse_constant=lambda name: pytest.fail(name))
+    assert found.n_calls == found.n_invalid == 1 and chat[0]["content"] == "made up"
