@@ -6,7 +6,12 @@ replaced in the rest, which is finally encoded to token ids.
 
 Every stage takes ``(spark, docs, data_dir)``. Stages are written as Parquet
 and read again, so a lost executor repeats one stage at most. All but the last
-return the columns of ``docs``.
+return the columns of ``docs``, whatever further columns it has; the last one
+replaces any ``token_ids``, ``n_tokens`` and ``round_trip``.
+
+Defined results: texts that are null, empty or without words fail the fixed
+limits of quality; rows without an id and repeated rows are treated by their
+text; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -17,39 +22,44 @@ from linkpulse.llm import bpe, decontamination, jaccard_join, pii, quality_rules
 from linkpulse.session import new_run_dir
 
 
+def packed(docs: DataFrame, *more: str) -> DataFrame:
+    """``docs`` as one column ``doc`` beside its text, so that no column can clash with what a stage adds."""
+    return docs.select(F.struct("*").alias("doc"), "text", *more)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents within the fixed limits that no learned rule rejects."""
     rules = quality_rules.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     stats = F.col("stats")
     good = ~quality_rules.base_failed(stats) & quality_rules.decision(rules, stats).isNull()
-    return quality_rules.with_statistics(docs).where(good).select(*docs.columns)
+    return quality_rules.with_statistics(packed(docs)).where(good).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return jaccard_join.one_of_each_group(docs)
+    return jaccard_join.one_of_each_group(packed(docs, "doc_id")).select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item. Texts are told apart by a hash, so ids may be null or repeat."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    hashed = docs.withColumn("_hash", F.xxhash64("text"))
-    leaks = decontamination.contained_items(hashed, items, doc_id="_hash").select(F.col("doc_id").alias("_hash"))
-    return hashed.join(leaks.distinct(), "_hash", "left_anti").select(*docs.columns)
+    hashed = packed(docs).withColumn("hash", F.xxhash64("text"))
+    leaks = decontamination.contained_items(hashed, items, doc_id="hash").select(F.col("doc_id").alias("hash"))
+    return hashed.join(leaks.distinct(), "hash", "left_anti").select("doc.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data and what gives it away replaced in their texts."""
-    clean = pii.with_spans(docs).withColumn("text", pii.sanitised(F.col("text"), F.col("spans")))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    clean = pii.with_spans(packed(docs)).select("doc", pii.sanitised(F.col("text"), F.col("spans")).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return clean.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents with their token ids, and whether these decode to the same text."""
-    encoded = docs.withColumn("token_ids", bpe.encoder(spark)("text"))
-    return encoded.withColumns({
-        "n_tokens": bpe.token_count(F.col("token_ids")),
-        "round_trip": bpe.decoder(spark)("token_ids") == F.coalesce("text", F.lit(""))})
+    encoded = packed(docs).select("doc", bpe.round_trip(spark)("text").alias("trip"))
+    new = {"token_ids": F.col("trip.ids"), "n_tokens": bpe.token_count(F.col("trip.ids")), "round_trip": F.col("trip.same")}
+    return encoded.select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns if c not in new], *[v.alias(c) for c, v in new.items()])
 
 
 STAGES = [
