@@ -10,8 +10,8 @@ def prose(seed, n=120):
 
 
 def write(spark, folder, docs):
-    schema = "doc_id long, text string, source string, lang string, n_chars long, rank int"
-    spark.createDataFrame([(i, t, "web", "en", len(t or ""), 7) for i, t in docs], schema).write.parquet(f"{folder}/documents.parquet")
+    schema = "doc_id long, text string, source string, lang string, n_chars long, rank int, stats string, spans int, doc string"
+    spark.createDataFrame([(i, t, "web", "en", len(t or ""), 7, "own", 8, "own") for i, t in docs], schema).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, 1), (22, 0), (None, 0), (2, None)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, prose(77, 40))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return folder
@@ -26,7 +26,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     rows = {r.doc_id: r for r in result.collect()}
     assert set(rows) == {*range(1, 9), 26}
     assert "jane@example.org" not in rows[26].text
-    assert all(r.round_trip and r.n_tokens > 0 and r["rank"] == 7 for r in rows.values())
+    assert all(r.round_trip and r.n_tokens > 0 and (r["rank"], r.stats, r.spans, r.doc) == (7, "own", 8, "own") for r in rows.values())
 
 
 def test_an_empty_table_stays_empty(spark, tmp_path):
