@@ -18,8 +18,8 @@ order (a time bucket of the leading timestamp, or an offset range):
    an equi-join on (group, bucket) that AQE broadcasts when the summary is
    small.
 
-Steps 2 and 3 read the same shuffle output, so the input is computed and
-moved once, in partitions as small as the buckets. The result is exactly
+Steps 2 and 3 ask for the same rows of the same shuffle, so the input is computed
+and moved once, in partitions as small as the buckets. The result is exactly
 the unbucketed scan. The group is carried as one struct column, which
 compares NULL fields as equal, so a NULL group is a group like any other.
 """

@@ -120,9 +120,8 @@ def archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_to_archive(spark: SparkSession, rows: DataFrame, archive_path: str) -> None:
     """Append the records the archive does not hold yet.
 
-    The anti-join reads only the archive partitions (topic, hour) that the new
-    rows touch, so re-running on the same input adds nothing and late
-    records land in their own hour.
+    Records are compared by topic, hour and id, so re-running on the same input
+    adds nothing and late records land in their own hour.
     """
     try:
         existing = spark.read.parquet(archive_path).select(
