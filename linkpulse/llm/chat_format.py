@@ -2,16 +2,19 @@
 
 Messages carry tool calls as a JSON list of ``{"id", "name", "arguments"}``;
 a result message names the call it answers. Calls and results are joined by
-conversation and identifier. A message then takes its place by the order that
-links imply: a result never precedes its call, and otherwise turns keep their
-order. Arguments are validated against the tool's JSON schema, and each
-conversation becomes one JSON text with sorted keys and no spaces.
+conversation and identifier. Links then order the messages topologically: a
+result that is stored ahead of its call moves behind the message that makes
+it, wherever that one has moved itself, and all else keeps its turn. Arguments
+are validated against the tool's JSON schema, and each message becomes one
+JSON text with sorted keys and no spaces, numbered within its conversation. A
+conversation is never gathered in one row, so it may have any length.
 
 Defined results: a null turn comes last; of several calls with one identifier
-the first counts, further ones are marked ``duplicate``; a result without a
-call is an ``orphan`` and stays at its own turn; calls that are not valid JSON
-count as one invalid call; a null conversation is a conversation of its own;
-repeated message rows stay repeated.
+the first counts, and its results are marked ``duplicate``; a result without a
+call is an ``orphan`` and stays at its own turn, as do messages whose links
+form a circle or hang on one; calls that are not valid JSON count as one
+invalid call; a null conversation is a conversation of its own; repeated
+message rows stay repeated.
 """
 
 from __future__ import annotations
@@ -21,9 +24,16 @@ import re
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.functions import arrow_udf
 
+from ..sources.tables import materialize
+
+#: Messages of one conversation that a task orders together, on average; longer ones are cut into ranges of turns.
+RANGE_MESSAGES = 1_000_000
+#: Ranges of one conversation at most.
+RANGES = 1000
+
 _TYPES = {"string": str, "object": dict, "array": list, "boolean": bool, "null": type(None)}
 
 
@@ -98,9 +108,56 @@ def _calls(text: str | None, schemas: dict[str, dict]) -> list[dict]:
     return out
 
 
-def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row per conversation: ``conv_id``, ``chat`` (canonical JSON list of
-    messages) and the numbers of messages, calls, linked, orphan and invalid ones.
+def _places(links: DataFrame) -> DataFrame:
+    """Where each answering message stands: ``top``, the latest turn among itself and
+    the messages it depends on, and ``steps``, how far behind that turn's message.
+
+    ``links`` has ``chat``, ``key`` and ``turn`` of the message, and ``up`` and
+    ``up_turn`` of the one that makes its call. Each round looks twice as far
+    up the links as the one before.
+    """
+    spark = links.sparkSession
+    most = links.groupBy("chat").count().agg(F.max("count")).first()[0] or 0
+    seen = links.select("chat", "key", "turn", "up", "up_turn", F.col("turn").alias("top"), F.lit(0).cast("long").alias("steps"),
+                        F.lit(1).cast("long").alias("length"))
+    for _ in range(most.bit_length() + 1):
+        upper = seen.select("chat", F.col("key").alias("up"), F.struct("up", "up_turn", "top", "steps", "length").alias("u"))
+        higher = F.col("u.top") >= F.col("top")
+        seen = materialize(spark, seen.join(upper, ["chat", "up"], "left").select(
+            "chat", "key", "turn", F.coalesce("u.up", "up").alias("up"), F.coalesce("u.up_turn", "up_turn").alias("up_turn"),
+            F.when(higher, F.col("u.top")).otherwise(F.col("top")).alias("top"),
+            F.when(higher, F.col("length") + F.col("u.steps")).otherwise(F.col("steps")).alias("steps"),
+            (F.col("length") + F.coalesce("u.length", F.lit(0))).alias("length"), F.col("u").isNotNull().alias("going_on")), "chat-links")
+        if seen.where("going_on").isEmpty():
+            break
+    behind = F.col("up_turn") >= F.col("top")
+    return seen.select("chat", "key", F.when(F.col("going_on"), F.col("turn")).when(behind, F.col("up_turn")).otherwise(F.col("top")).alias("top"),
+                       F.when(F.col("going_on"), 0).when(behind, F.col("length")).otherwise(F.col("steps")).alias("steps"))
+
+
+def _numbered(rows: DataFrame, order: list[str], range_messages: int) -> DataFrame:
+    """``rows`` with ``position``, from 0 within each ``chat``, by ``order``, which starts with ``top``."""
+    sizes = rows.groupBy("chat").count().where(F.col("count") > range_messages)
+    largest = sizes.agg(F.max("count")).first()[0]
+    if not largest:
+        return rows.withColumn("position", F.row_number().over(Window.partitionBy("chat").orderBy(*order)).cast("long") - 1)
+    ranges = min(RANGES, -(-largest // range_messages))
+    limits = rows.join(sizes, "chat", "left_semi").groupBy("chat").agg(
+        F.percentile_approx("top", [k / ranges for k in range(1, ranges)]).alias("limits"))
+    dealt = rows.join(limits, "chat", "left").withColumn(
+        "part", F.coalesce(F.size(F.filter("limits", lambda x: x < F.col("top"))), F.lit(-1))).drop("limits")
+    earlier = Window.partitionBy("chat").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.where("part >= 0").groupBy("chat", "part").count().select(
+        "chat", "part", F.sum("count").over(earlier).alias("start"))
+    own = F.row_number().over(Window.partitionBy("chat", "part").orderBy(*order)).cast("long") - 1
+    return dealt.withColumn("own", own).join(starts, ["chat", "part"], "left").withColumn(
+        "position", F.col("own") + F.coalesce("start", F.lit(0)))
+
+
+def format_chats(messages: DataFrame, schemas: dict[str, dict], range_messages: int = RANGE_MESSAGES) -> DataFrame:
+    """One row per message: ``conv_id``, ``position`` (from 0), ``message``
+    (canonical JSON), ``link`` (of a result: ``call``, ``duplicate`` or
+    ``orphan``) and the numbers of its calls and invalid calls.
 
     ``messages`` has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls``
     and ``tool_call_id``; other columns are ignored. ``schemas`` maps a tool's
@@ -115,32 +172,34 @@ def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     def quoted(texts: pa.Array) -> pa.Array:
         return pa.array([canonical(t) for t in texts.to_pylist()], type=pa.string())
 
-    rows = messages.select("conv_id", F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1)).alias("turn"),
-                           "role", "text", "tool_call_id", parsed.asNondeterministic()("tool_calls").alias("calls"))
-    made = rows.select("conv_id", "turn", F.posexplode("calls").alias("at", "call")).where("call.id is not null")
-    first = made.groupBy(F.col("conv_id").alias("c"), F.col("call.id").alias("id")).agg(
-        F.min(F.struct("turn", "at")).alias("made"), F.count("*").alias("times"))
-    linked = rows.join(first, rows.conv_id.eqNullSafe(first.c) & (rows.tool_call_id == first.id), "left")
+    # A struct of a null equals itself, so messages without a conversation join like any others.
+    rows = messages.select(F.struct("conv_id").alias("chat"), F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1)).alias("turn"),
+                           "role", "text", "tool_call_id", "tool_calls",
+                           F.xxhash64("turn", "role", "text", "tool_calls", "tool_call_id").alias("key"))
+    made = (rows.where("tool_calls is not null").select("chat", "turn", "key", parsed.asNondeterministic()("tool_calls").alias("calls"))
+            .select("chat", "turn", "key", F.posexplode("calls").alias("at", "call")).where("call.id is not null"))
+    first = made.groupBy("chat", F.col("call.id").alias("tool_call_id")).agg(
+        F.min(F.struct("turn", "at", "key")).alias("made"), F.count("*").alias("times"))
+    links = materialize(messages.sparkSession, rows.select("chat", "key", "turn", "tool_call_id").distinct().join(first, ["chat", "tool_call_id"]).select(
+        "chat", "key", "turn", F.col("made.key").alias("up"), F.col("made.turn").alias("up_turn"), "made.at",
+        F.when(F.col("times") > 1, "duplicate").otherwise("call").alias("link")), "chat-calls")
+    placed = links.select("chat", "key", "at", "link").join(_places(links.where("up <> key")), ["chat", "key"], "left")
+
     answers = F.col("tool_call_id").isNotNull()
-    # A result stands at its own turn, or right behind its call if that came later.
-    after = F.when(F.col("made.turn") >= F.col("turn"), F.struct(
-        F.col("made.turn").alias("turn"), F.lit(1).alias("behind"), F.col("made.at").alias("at"))).otherwise(
-        F.struct(F.col("turn").alias("turn"), F.lit(0).alias("behind"), F.lit(0).alias("at")))
+    link = F.when(answers, F.coalesce("link", F.lit("orphan")))
     body = F.concat(
         F.lit("{"), F.when(F.size("calls") > 0, F.concat(
             F.lit('"calls":['), F.array_join(F.transform("calls", lambda c: F.concat(
                 F.lit('{"call":'), c["call"], F.lit(',"valid":'), c["valid"].cast("string"), F.lit("}"))), ","),
             F.lit("],"))).otherwise(""),
         F.lit('"content":'), quoted("text"),
-        F.when(answers, F.concat(F.lit(',"link":'), F.when(F.col("made").isNull(), '"orphan"').when(
-            F.col("times") > 1, '"duplicate"').otherwise('"call"'))).otherwise(""),
+        F.when(answers, F.concat(F.lit(',"link":"'), link, F.lit('"'))).otherwise(""),
         F.lit(',"role":'), quoted("role"),
         F.when(answers, F.concat(F.lit(',"tool_call_id":'), quoted("tool_call_id"))).otherwise(""), F.lit("}"))
-    placed = linked.select("conv_id", "calls", F.struct(after.alias("place"), "turn", body.alias("body")).alias("m"),
-                           (answers & F.col("made").isNotNull()).alias("joined"), (answers & F.col("made").isNull()).alias("orphan"))
-    wrong = F.size(F.filter("calls", lambda c: ~c["valid"]))
-    return placed.groupBy("conv_id").agg(
-        F.concat(F.lit("["), F.array_join(F.transform(F.array_sort(F.collect_list("m")), lambda m: m["body"]), ","),
-                 F.lit("]")).alias("chat"),
-        F.count("*").alias("n_messages"), F.sum(F.size("calls")).alias("n_calls"),
-        F.count_if("joined").alias("n_linked"), F.count_if("orphan").alias("n_orphans"), F.sum(wrong).alias("n_invalid"))
+    steps = F.coalesce("steps", F.lit(0))
+    written = (rows.withColumn("calls", parsed.asNondeterministic()("tool_calls")).join(placed, ["chat", "key"], "left").select(
+        "chat", F.coalesce("top", "turn").alias("top"), steps.alias("steps"), F.when(steps > 0, F.col("at")).otherwise(0).alias("at"),
+        "turn", "key", body.alias("message"), link.alias("link"), F.size("calls").alias("n_calls"),
+        F.size(F.filter("calls", lambda c: ~c["valid"])).alias("n_invalid")))
+    return _numbered(written, ["top", "steps", "at", "turn", "key"], range_messages).select(
+        "chat.conv_id", "position", "message", "link", "n_calls", "n_invalid")
