@@ -10,17 +10,20 @@ missed about once in 50,000 times in the worst case, usually never). Each hit
 is then verified with the exact share of the item's shingles in the document.
 
 Words are runs of letters and digits in lower case, so quoting, line breaks
-and punctuation do not hide a passage. A passage counts when at least
-``containment`` of the item's five-word shingles occur.
-
-Items travel to the executors in blocks of bounded size; documents are never
-shuffled. Defined results: null or empty texts and items of fewer than five
-words match nothing; a repeated document or item row matches like any other.
+and punctuation do not hide a passage; in scripts without spaces each character
+is a word. A passage counts when at least ``containment`` of the item's
+five-word shingles occur. An item of fewer words is one shingle of its own
+length, which is looked up exactly.
+
+Items are hashed in Spark and travel to the executors in blocks of bounded
+size; documents are never shuffled. Defined results: texts without words match
+nothing; a repeated document or item row matches like any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,21 +34,38 @@ from .shingles import SHINGLE_WORDS, mix, shingle_hashes, slices, text_bytes, wo
 
 CONTAINMENT = 0.8
 HASHES = 40
-#: Items sent to the executors at once; more are handled in further blocks.
-BLOCK_ITEMS = 20_000
+#: Items, and shingles of items, sent to the executors at once; more are handled in further blocks.
+BLOCK_ITEMS, BLOCK_SHINGLES = 20_000, 4_000_000
 
 _SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
 
 
-def _shingles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For slices of texts: all shingle hashes in order of place, and each text's offsets in them."""
+def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For slices of texts: all word hashes in order of place, and each text's offsets in them."""
     data, offsets = text_bytes(pc.utf8_lower(texts))
     for i, j in slices(offsets):
-        words, at = word_hashes(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], letters_only=True)
-        runs = shingle_hashes(words)
-        text = np.repeat(np.arange(j - i), np.diff(at))[:len(runs)]
-        own = np.arange(len(runs)) + SHINGLE_WORDS <= at[text + 1]
-        yield runs[own], np.searchsorted(text[own], np.arange(j - i + 1))
+        yield word_hashes(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], letters_only=True)
+
+
+def _shingles(words: np.ndarray, at: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all runs of ``size`` words within one text, and each text's offsets in them."""
+    runs = shingle_hashes(words, size)
+    text = np.repeat(np.arange(len(at) - 1), np.diff(at))[:len(runs)]
+    own = np.arange(len(runs)) + size <= at[text + 1]
+    return runs[own], np.searchsorted(text[own], np.arange(len(at)))
+
+
+def _hashed_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``item_id``, ``words`` (of a shingle) and the distinct ``shingles`` of each item that has words."""
+    for batch in batches:
+        sizes, shingles = [], []
+        for words, at in _words(batch["text"]):
+            for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
+                sizes.append(min(b - a, SHINGLE_WORDS))
+                shingles.append(np.unique(shingle_hashes(words[a:b], sizes[-1])).tobytes() if b > a else b"")
+        rows = pa.RecordBatch.from_arrays([batch["item_id"], pa.array(sizes, pa.int32()), pa.array(shingles, pa.binary())],
+                                          names=["item_id", "words", "shingles"])
+        yield rows.filter(pc.greater(rows["words"], 0))
 
 
 def _hashed(runs: np.ndarray, seed: np.uint64) -> np.ndarray:
@@ -64,10 +84,17 @@ def _window_minima(hashed: np.ndarray, steps: list[int]) -> Iterator[tuple[int,
 
 
 class ItemIndex:
-    """Minimum hashes of a block of items, by size partition."""
+    """Minimum hashes of a block of items, by size partition, and the short items by their words.
+
+    An item is its id, the words of its shingles and these, sorted and distinct.
+    """
 
-    def __init__(self, items: list[tuple[int, np.ndarray]]):
-        self.items = [(i, np.unique(s)) for i, s in items if len(s)]
+    def __init__(self, items: list[tuple[int, int, np.ndarray]]):
+        self.items = [(i, s) for i, words, s in items if words == SHINGLE_WORDS]
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, words, s in items:
+            if words < SHINGLE_WORDS:
+                self.short.setdefault(words, {}).setdefault(int(s[0]), []).append(i)
         self.tables: dict[int, list[dict[int, list[int]]]] = {}
         for place, (_, shingles) in enumerate(self.items):
             step = 1 << max(0, (len(shingles) - 1).bit_length() - 1)
@@ -78,6 +105,15 @@ class ItemIndex:
         self.keys = {step: [np.array(sorted(keys), dtype=np.uint64) for keys in table]
                      for step, table in self.tables.items()}
 
+    def short_in(self, words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The same as ``found_in`` for items of fewer words than a shingle, from the words of texts."""
+        for size, items in self.short.items():
+            runs, first = _shingles(words, at, size)
+            place = np.flatnonzero(np.isin(runs, np.array(list(items), dtype=np.uint64)))
+            text = np.searchsorted(first, place, side="right") - 1
+            for t, run in sorted(set(zip(text.tolist(), runs[place].tolist()))):
+                yield from ((t, item, 1, 1) for item in items[run])
+
     def found_in(self, runs: np.ndarray, at: np.ndarray, containment: float) -> Iterator[tuple[int, int, int, int]]:
         """Text number, item id, shared shingles and item shingles of each contained item.
 
@@ -107,9 +143,13 @@ class ItemIndex:
 
 def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     item_id: str = "item_id", item_text: str = "text", containment: float = CONTAINMENT,
-                    block_items: int = BLOCK_ITEMS) -> DataFrame:
+                    block_items: int = BLOCK_ITEMS, least_words: int = 1) -> DataFrame:
     """One row per document row and item found in it: ``doc_id``, ``item_id``,
-    ``shared`` and ``item_shingles`` (distinct shingles found and in all)."""
+    ``shared`` and ``item_shingles`` (distinct shingles found and in all).
+
+    An item of very few words also stands in texts that never saw the
+    benchmark; ``least_words``, up to five, leaves out those with fewer.
+    """
     spark = docs.sparkSession
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     schema = "doc_id long, item_id long, shared long, item_shingles long"
@@ -119,26 +159,26 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", t
             index = ItemIndex(block.value)
             for batch in batches:
                 ids, rows, done = batch["doc_id"].to_pylist(), [], 0
-                for runs, at in _shingles(batch["text"]):
-                    rows += [(ids[done + t], *hit) for t, *hit in index.found_in(runs, at, containment)]
+                for words, at in _words(batch["text"]):
+                    hits = [*index.short_in(words, at), *index.found_in(*_shingles(words, at), containment)]
+                    rows += [(ids[done + t], *hit) for t, *hit in hits]
                     done += len(at) - 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[k] for r in rows], type=pa.int64()) for k in range(4)],
                     names=["doc_id", "item_id", "shared", "item_shingles"])
         return source.mapInArrow(matches, schema)
 
-    found: DataFrame | None = None
-    rows = items.select(F.col(item_id).cast("long"), F.col(item_text).cast("string")).where(F.col(item_text).isNotNull())
-    block: list[tuple[int, str]] = []
-
-    def with_block(found: DataFrame | None) -> DataFrame:
-        parts = [runs[a:b] for runs, at in _shingles(pa.array([t for _, t in block], type=pa.string()))
-                 for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-        more = search(spark.sparkContext.broadcast([(i, s) for (i, _), s in zip(block, parts)]))
-        return found.unionAll(more) if found else more
-
-    for row in rows.toLocalIterator():
-        block.append((row[0], row[1]))
-        if len(block) == block_items:
-            found, block = with_block(found), []
-    return with_block(found) if block or not found else found
+    hashed = (items.select(F.col(item_id).cast("long").alias("item_id"), F.col(item_text).cast("string").alias("text"))
+              .mapInArrow(_hashed_items, "item_id long, words int, shingles binary").where(F.col("words") >= least_words))
+    found: list[DataFrame] = []
+    block: list[tuple[int, int, np.ndarray]] = []
+    held = 0
+    for row in hashed.toLocalIterator():
+        block.append((row.item_id, row.words, np.frombuffer(row.shingles, np.uint64)))
+        held += len(block[-1][2])
+        if len(block) == block_items or held >= BLOCK_SHINGLES:
+            found.append(search(spark.sparkContext.broadcast(block)))
+            block, held = [], 0
+    if block or not found:
+        found.append(search(spark.sparkContext.broadcast(block)))
+    return reduce(DataFrame.unionAll, found)

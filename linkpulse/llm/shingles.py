@@ -25,6 +25,8 @@ _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.
 _WHITESPACE = np.zeros(256, dtype=bool)
 _WHITESPACE[[0x20, *range(0x09, 0x0E)]] = True
 _PUNCTUATION = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
+# First bytes of the three-byte characters from U+3000 to U+9FFF: kana and Chinese characters.
+_EAST_ASIAN = np.array([0xE3 <= b <= 0xE9 for b in range(256)])
 
 
 def _lower_ascii(values: np.ndarray) -> np.ndarray:
@@ -79,19 +81,37 @@ def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         i = min(j, n)
 
 
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where characters of scripts without spaces start (Chinese, Japanese, Thai
+    and Lao), and where their punctuation (U+3000 to U+303F) does."""
+    east = _EAST_ASIAN[data]
+    second = np.r_[data[1:], np.uint8(0)]
+    marks = (data == 0xE3) & (second == 0x80)
+    thai = (data == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+    return np.flatnonzero((east & ~marks) | thai), np.flatnonzero(marks)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, letters_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, A-Z taken as a-z, and each text's offsets in them.
 
     Words are separated by white space, or with ``letters_only`` by any ASCII
-    character that is neither a letter nor a digit.
+    character that is neither a letter nor a digit; each character of a script
+    without spaces is then a word.
     """
     n = len(data)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     inside = ~(_PUNCTUATION if letters_only else _WHITESPACE)[data]
+    single, marks = _unspaced(data) if letters_only else (np.zeros(0, np.int64),) * 2
+    for k in range(3):
+        inside[marks + k] = False
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
+    if len(single):
+        after, before = single[single + 3 < n] + 3, single[single > 0] - 1
+        first[single] = last[single + 2] = True
+        first[after], last[before] = inside[after], inside[before]
     edges = offsets[(offsets > 0) & (offsets < n)]
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
