@@ -41,10 +41,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item. Texts are told apart by a hash, so ids may be null or repeat."""
+    """Documents that hold no benchmark item of five words or more; fewer also stand in texts that never saw it.
+
+    Texts are told apart by a hash, so ids may be null or repeat.
+    """
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     hashed = packed(docs).withColumn("hash", F.xxhash64("text"))
-    leaks = decontamination.contained_items(hashed, items, doc_id="hash").select(F.col("doc_id").alias("hash"))
+    leaks = decontamination.contained_items(hashed, items, doc_id="hash", least_words=5).select(F.col("doc_id").alias("hash"))
     return hashed.join(leaks.distinct(), "hash", "left_anti").select("doc.*")
 
 
