@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from ..functions.json_fields import as_string, field, kind, parse_payload
 from ..functions.rates import floor_time
 from ..operators.decode import decode_alarms
+from ..operators.followups import follow_counts
 from ..operators.hold_off import notifications
 from ..operators.records import distinct_within_feed
 from ..operators.sessions import sessionize
@@ -27,6 +28,7 @@ NON_SEVERE_TOPIC = "nonseverealarms"
 SEVERE_VALUE = "Critical"
 SESSION_GAP_SECONDS = 300
 HOLD_OFF_SECONDS = 900
+FOLLOW_SECONDS = 300
 
 
 def out_topic(severity: Column) -> Column:
@@ -134,3 +136,12 @@ def severe_alarm_notifications(spark: SparkSession, data_dir: str, hold_off_seco
     """
     severe = decoded_alarms(read_feed(spark, data_dir, "alarm_feed")).where(F.col("out_topic") == SEVERE_TOPIC)
     return notifications(severe, ["source", "name"], hold_off_seconds, bucket_seconds)
+
+
+def alarm_followups(spark: SparkSession, data_dir: str, within_seconds: int = FOLLOW_SECONDS) -> DataFrame:
+    """How often each kind of fault is followed by each other kind at the same source.
+
+    Of a pair of faults, the one that is followed far more often than it is
+    preceded comes first and may cause the other.
+    """
+    return follow_counts(alarm_table(spark, data_dir), within_seconds)
