@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,6 +29,16 @@ def test_pieces_give_the_tokens_of_the_whole_text(whole, piece, window):
         assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids, text[:200]
 
 
+def test_decoded_tokens_are_those_of_the_tokenizer(whole):
+    coder = bpe.TreeEncoder(Tokenizer.from_file(bpe.default_tokenizer_path()))
+    rng = np.random.default_rng(5)
+    size = whole.get_vocab_size()
+    # Random tokens seldom join to valid UTF-8; the last ids are unknown.
+    lists = [np.arange(size, dtype=np.uint32), np.array([], dtype=np.uint32), *(rng.integers(0, top, 400, dtype=np.uint32) for top in (256, size, size + 9) for _ in range(300))]
+    for ids in [*([i] for i in range(size)), *lists]:
+        assert coder.decode(np.array(ids, dtype=np.uint32)) == whole.decode(list(map(int, ids)), skip_special_tokens=False)
+
+
 def test_columns_round_trip(spark, whole):
     rows = [(1, "Hello  world 😀"), (2, None), (3, ""), (1, "Hello  world 😀"), (None, "long word " * 9000)]
     docs = spark.createDataFrame(rows, "doc_id int, text string").withColumn("ids", bpe.encoder(spark)("text"))
