@@ -85,7 +85,7 @@ def profile_sink(out_dir: str, state_dir: str, total: str = "sum",
                 batch.where(F.col("links").isNotNull()).select("spoke", "partition", "offset", "ts", "links"),
                 _with_state(capacity, snapshots.read(before=batch_id), ["spoke"], SNAPSHOT_ORDER),
                 _with_state(routes, codes.read(before=batch_id), ["spoke", "link"], CODES_ORDER),
-                total, auto_bucket_seconds(batch, ["spoke"], "ts")))
+                total, auto_bucket_seconds(batch, ["spoke"], "ts"), cached=True))
             written = write(profiles, batch_id)
             write_wire(profile_wire(written).select(F.col("wire_key").alias("key"), F.col("wire_value").alias("value")), batch_id)
             if publish:

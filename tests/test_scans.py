@@ -52,6 +52,22 @@ def test_asof_right_wins_ties(spark):
     assert got == [(1, "x"), (2, "y"), (3, None), (4, "z")]
 
 
+def test_asof_from_cached_rows(spark):
+    """The same rows, repeated ones, a NULL group and buckets of one side included, and one shuffle of whole rows."""
+    rows = _data(spark, seed=1).withColumn("is_left", F.col("o") % 6 > 0)
+    rows = rows.union(rows.where("o % 5 = 0")).persist()
+    left, right = rows.where("is_left").select("g", "t", "o"), rows.where("NOT is_left").drop("is_left")
+
+    def joined(**options):
+        return asof_latest(left, right, ["g"], ["t", "o"], F.col("v"), "found", lambda df: F.floor(F.col("t") / 997), **options)
+    try:
+        found = joined(places=left.select("g", "t"))
+        assert _pairs(joined(), "found") == _pairs(found, "found")
+        assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") == 1
+    finally:
+        rows.unpersist()
+
+
 def test_bucket_width_follows_busiest_group(spark):
     from linkpulse.operators.scans import auto_bucket_seconds
     # 600 rows per minute for one group, 6 for another, over ten minutes.
