label_mismatches: parse each payload once

Symptom: finding the records whose key disagrees with their labels took several times the CPU of reading and checking the counter feed.
Evidence: Spark pushed the comparison below the step that parses the payload, so the filter parsed each payload again for every use of a label.
Fix: the comparison uses keep_where, which stays above the parsed payload, as the check for usable records does.
Effect: at 1 GB of input CPU 1259 -> 289 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 108 -> 21 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 7229 -> 974 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 262 -> 39 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1393 -> 320 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 135 -> 22 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -87,8 +87,7 @@ def label_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     s = counter_samples_with_copies(spark, data_dir)
     expected = F.concat(*[F.concat(F.coalesce(F.col(c), F.lit("null")), F.lit("-"))
                           for c in ("link", "trafficClass", "direction")])
-    mismatches = (s.withColumn("expected", expected).where(F.col("key") != F.col("expected"))
-                  .select("partition", "offset", "key", "expected"))
+    mismatches = keep_where(s.select("partition", "offset", "key", expected.alias("expected")), F.col("key") != F.col("expected"))
     return distinct_within_feed(mismatches)
 
 
