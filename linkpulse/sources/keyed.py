@@ -60,7 +60,8 @@ class KeyedTable:
 
     def _rows(self, folders: dict[int, str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], self.schema)
+            # Spark drops joins and unions with what a limit of 0 shows to be empty.
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(
             *[f"{self.path}/rows/{folder}/{_BUCKET}={bucket}" for bucket, folder in folders.items()])
 
@@ -69,8 +70,12 @@ class KeyedTable:
         return self._rows(self._folders(before)[1])
 
     def merge(self, rows: DataFrame, order: Sequence[str], version: int | None = None) -> None:
-        """Put ``rows`` in place of those with the same key, unless these are newer in ``order``."""
-        self.update(rows, newest(self.keys, order), version)
+        """Put ``rows`` in place of those with the same key, unless these are newer in ``order``.
+
+        Only each key's newest row is written down and compared with the table.
+        """
+        latest = newest(self.keys, order)
+        self.update(latest(rows), latest, version)
 
     def update(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None) -> None:
         """Replace the buckets that ``rows`` fall into by ``combine`` of their old rows and the new ones.

@@ -30,6 +30,20 @@ def test_merge_keeps_the_newest_row_of_each_key(spark, tmp_path):
         assert contents(found) == sorted(newest.values(), key=str)
 
 
+def test_merge_takes_one_row_of_each_key(spark, tmp_path, monkeypatch):
+    taken = []
+    monkeypatch.setattr(KeyedTable, "update", lambda self, rows, *_: taken.extend(contents(rows)))
+    KeyedTable(spark, str(tmp_path / "t"), SCHEMA, ["k"]).merge(
+        frame(spark, [("a", 1, "x"), ("a", 2, None), ("a", 2, None), (None, 1, "y"), (None, 0, "z")]), ["ts"])
+    assert taken == sorted([("a", 2, None), (None, 1, "y")], key=str)
+
+
+def test_joins_with_a_new_table_cost_nothing(spark, tmp_path):
+    rows = frame(spark, [("a", 1, "x")])
+    joined = rows.join(KeyedTable(spark, str(tmp_path / "t"), SCHEMA, ["k"]).read().select("k"), "k", "left")
+    assert contents(joined) == [("a", 1, "x")] and "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_untouched_buckets_keep_their_files(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), SCHEMA, ["k"], buckets=4)
     table.merge(frame(spark, [(c, 1, "old") for c in ["a", *map(str, range(50))]]), ["ts"])
